@@ -14,7 +14,7 @@ documents and elements of the wrong type (quoted ids, for example).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -36,6 +36,18 @@ _STRING_KINDS = ("STRING", "VOID")
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+def evaluate_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` holding ``value`` computed exactly once per row.
+
+    Catalyst copies a projected expression into every filter and projection
+    that reads one of its fields, so a parsed document read five times would
+    be parsed five times.  A generator output is an attribute that nothing
+    can be pushed through, so emitting the value as the single row of an
+    ``inline`` pins its evaluation to one place.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def utf8_text(data: Column) -> Column:
     """Bytes as text when they are valid UTF-8, else null."""
     text = data.cast("string")
@@ -56,8 +68,18 @@ def _variant_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def parse_order(text: Column) -> Column:
+    """The raw parse of an order document (input of :func:`typed_order`)."""
+    return F.from_json(text, ORDER_JSON_SCHEMA, PARSE_OPTIONS)
+
+
 def decode_order(text: Column) -> Column:
-    """Parse an order document.
+    """Parse an order document; see :func:`typed_order`."""
+    return typed_order(parse_order(text))
+
+
+def typed_order(j: Column) -> Column:
+    """Type a parsed order document.
 
     Returns STRUCT<order_id STRING, product_ids ARRAY<BIGINT>, malformed BOOLEAN>.
     malformed is true for null or empty text, unparseable JSON, JSON that is
@@ -66,7 +88,6 @@ def decode_order(text: Column) -> Column:
     null order_id and product_ids; otherwise both are kept exactly (absent
     or JSON null fields give SQL null, an empty list stays empty).
     """
-    j = F.from_json(text, ORDER_JSON_SCHEMA, PARSE_OPTIONS)
     malformed = (
         j.isNull()
         | j[CORRUPT].isNotNull()
@@ -109,8 +130,18 @@ def _typed_product(p: Column) -> Column:
     )
 
 
+def parse_enriched(text: Column) -> Column:
+    """The raw parse of an enriched order document (input of :func:`typed_enriched`)."""
+    return F.from_json(text, ENRICHED_JSON_SCHEMA, PARSE_OPTIONS)
+
+
 def decode_enriched(text: Column) -> Column:
-    """Parse an enriched order document.
+    """Parse an enriched order document; see :func:`typed_enriched`."""
+    return typed_enriched(parse_enriched(text))
+
+
+def typed_enriched(j: Column) -> Column:
+    """Type a parsed enriched order document.
 
     Returns STRUCT<order_id STRING, products ARRAY<STRUCT<id, name, price>>,
     malformed BOOLEAN>.  malformed is true for null or unparseable text,
@@ -118,7 +149,6 @@ def decode_enriched(text: Column) -> Column:
     then order_id and products are null.  Otherwise null elements and null
     fields are kept, and prices are exact DECIMAL(18,2) values.
     """
-    j = F.from_json(text, ENRICHED_JSON_SCHEMA, PARSE_OPTIONS)
     products = j["products"]
     malformed = (
         j.isNull()

@@ -408,3 +408,46 @@ SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", time
        TRY(decode(key)) AS customer_id, TRY(decode(value)) AS payload
 FROM (SELECT * FROM order_topic UNION ALL SELECT * FROM enriched_topic)
 """
+
+ACCEPTED_SUBMISSIONS_SQL = f"""
+WITH {_SUBMISSION_ORDERS.strip()}
+SELECT seq, customer_id, order_id, product_ids, ts FROM sub_checked WHERE reject_reason IS NULL
+"""
+
+_ENRICHED_ORDERS = f"""
+WITH {_TOPIC_ORDERS.strip()}, {_FIRST_LISTINGS.strip()}, {_TOPIC_FIRST_BAD.strip()},
+enriched AS (
+  SELECT o.topic, o.partition, o."offset", o.customer_id, o.order_id, o.timestamp, o.key,
+         coalesce(list(CASE WHEN l.id IS NOT NULL THEN {{'id': l.id, 'name': l.name, 'price': l.price}} END
+                       ORDER BY i.pos) FILTER (WHERE i.pos IS NOT NULL), []) AS products
+  FROM ot_checked o
+  LEFT JOIN ot_items i USING (topic, partition, "offset")
+  LEFT JOIN listing l ON l.id = i.product_id
+  WHERE o.reject_reason IS NULL
+  GROUP BY ALL
+)"""
+
+ENRICHED_ORDERS_SQL = f"""
+{_ENRICHED_ORDERS}
+SELECT partition, "offset", customer_id, order_id, products, timestamp FROM enriched
+"""
+
+ACCEPTED_ENRICHMENT_SQL = f"""
+{_ENRICHED_ORDERS}
+SELECT customer_id, order_id, products, partition, "offset", timestamp FROM enriched e
+WHERE NOT EXISTS (SELECT 1 FROM ot_withheld w
+                  WHERE w.topic = e.topic AND w.partition = e.partition AND w."offset" = e."offset")
+"""
+
+TOPIC_ENRICHED_SQL = f"""
+WITH {_ENRICHED.strip()}
+SELECT partition, "offset", timestamp, TRY(decode(key)) AS customer_id,
+       CASE WHEN NOT malformed THEN json_extract_string(txt, '$.orderId') END AS order_id,
+       CASE WHEN NOT malformed THEN list_transform(elems, lambda e:
+            CASE WHEN json_type(e) = 'OBJECT' THEN
+              {{'id': TRY_CAST(json_extract_string(e, '$.id') AS BIGINT),
+                'name': json_extract_string(e, '$.name'),
+                'price': TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(18, 2))}} END) END AS products,
+       malformed
+FROM en_checked
+"""

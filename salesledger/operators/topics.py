@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.functions.json import decode_enriched, decode_order, utf8_text, utf8_text_replacing
+from salesledger.functions.json import (
+    evaluate_once,
+    parse_enriched,
+    parse_order,
+    typed_enriched,
+    typed_order,
+    utf8_text,
+    utf8_text_replacing,
+)
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -17,14 +25,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def decoded_orders(records: DataFrame) -> DataFrame:
     """Order topic rows with the key as text and the value decoded (copies not yet removed)."""
-    return records.select(
+    rows = records.select("topic", "partition", "offset", "timestamp", "key", "value")
+    rows = evaluate_once(rows, parse_order(utf8_text(F.col("value"))), "_json")
+    return rows.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "key",
         utf8_text_replacing(F.col("key")).alias("customer_id"),
-        decode_order(utf8_text(F.col("value"))).alias("_order"),
+        typed_order(F.col("_json")).alias("_order"),
     ).select(
         "topic",
         "partition",
@@ -40,21 +50,16 @@ def decoded_orders(records: DataFrame) -> DataFrame:
 
 def decoded_enriched(records: DataFrame) -> DataFrame:
     """Enriched topic rows with the value decoded (copies not yet removed)."""
-    return records.select(
+    rows = records.select("topic", "partition", "offset", "timestamp", "key", "value")
+    rows = evaluate_once(rows, parse_enriched(utf8_text(F.col("value"))), "_json")
+    rows = evaluate_once(rows.drop("value"), typed_enriched(F.col("_json")), "_order")
+    return rows.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "key",
         utf8_text_replacing(F.col("key")).alias("customer_id"),
-        decode_enriched(utf8_text(F.col("value"))).alias("_order"),
-    ).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        "customer_id",
         F.col("_order.order_id").alias("order_id"),
         F.col("_order.products").alias("products"),
         F.col("_order.malformed").alias("malformed"),

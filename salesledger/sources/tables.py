@@ -62,12 +62,26 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over all cores before CPU-heavy decoding.
+
+    A large input is read in many splits and is left alone.  A table stored
+    as a few unsplittable files (one row group each) would otherwise be
+    decoded by a handful of tasks; a round-robin exchange of the raw rows
+    is far cheaper than JSON parsing on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, SUBMISSION_SCHEMA)
+    return spread(_read(spark, path, SUBMISSION_SCHEMA))
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, TOPIC_SCHEMA)
+    return spread(_read(spark, path, TOPIC_SCHEMA))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -78,13 +92,23 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, REQUEST_SCHEMA)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A growing directory (or file) of Parquet rows as a streaming DataFrame."""
+    """A growing directory of Parquet files (or one file) as a streaming DataFrame."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

@@ -1,0 +1,102 @@
+"""The hourly sales table kept by streaming jobs, on plain Parquet.
+
+Layout under the table folder:
+
+* ``deltas/batch_id=<n>/``  - what micro-batch n adds per (window_start,
+  product_id): items, exact price sum, and the latest price with its
+  arrival key.
+* ``clock/batch_id=<n>/``   - per topic partition, the greatest offset and
+  the stream time after micro-batch n (cumulative, one row per partition).
+* ``quarantine/batch_id=<n>/`` - refused records with their reason.
+
+Every micro-batch overwrites its own folders, so a retried batch replaces
+its earlier attempt and never counts twice.  The table is the fold of all
+deltas: quantities and totals add up, the latest price is the one with the
+greatest arrival key.  Deltas are additive, so a micro-batch never has to
+read the table it updates; only the tiny clock is carried forward.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesledger.config import DEFAULT, LedgerConfig
+from salesledger.functions.time import window_end
+from salesledger.sources.sinks import write_batch
+
+DELTA_COLUMNS = ["window_start", "product_id", "quantity", "total_price_paid", "latest_key", "latest_price"]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def fold_deltas(items: DataFrame, order_key) -> DataFrame:
+    """Deltas of one micro-batch from its counted items (window_start, product_id, price)."""
+    return items.groupBy("window_start", "product_id").agg(
+        F.count(F.lit(1)).alias("quantity"),
+        F.sum("price").alias("total_price_paid"),
+        F.max(order_key).alias("latest_key"),
+        F.max_by(F.col("price"), order_key).alias("latest_price"),
+    )
+
+
+def write_deltas(deltas: DataFrame, table_dir: str, batch_id: int) -> None:
+    write_batch(deltas.select(*DELTA_COLUMNS), f"{table_dir}/deltas", batch_id)
+
+
+def write_quarantine(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    write_batch(rows, f"{table_dir}/quarantine", batch_id)
+
+
+def read_clock(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame | None:
+    """Per partition (max_offset, stream_time) as left by the latest batch before ``before_batch``."""
+    path = f"{table_dir}/clock"
+    if not _exists(spark, path):
+        return None
+    clock = spark.read.parquet(path).filter(F.col("batch_id") < before_batch)
+    last = clock.agg(F.max("batch_id").alias("_last"))
+    return clock.join(last, clock["batch_id"] == last["_last"]).select("partition", "max_offset", "stream_time")
+
+
+def write_clock(
+    spark: SparkSession, previous: DataFrame | None, counted: DataFrame, table_dir: str, batch_id: int
+) -> None:
+    """Carry the clock forward: greatest offset and stream time per partition so far."""
+    now = counted.groupBy("partition").agg(
+        F.max("offset").alias("max_offset"), F.max("timestamp").alias("stream_time")
+    )
+    if previous is not None:
+        now = now.unionByName(previous).groupBy("partition").agg(
+            F.max("max_offset").alias("max_offset"), F.max("stream_time").alias("stream_time")
+        )
+    write_batch(now.coalesce(1), f"{table_dir}/clock", batch_id)
+
+
+def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """The hourly sales table: the fold of every written micro-batch's deltas."""
+    deltas = spark.read.parquet(f"{table_dir}/deltas")
+    folded = deltas.groupBy("window_start", "product_id").agg(
+        F.max_by(F.col("latest_price"), F.col("latest_key")).alias("latest_price"),
+        F.sum("total_price_paid").cast("decimal(28,2)").alias("total_price_paid"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+    )
+    return folded.select(
+        "window_start",
+        window_end(F.col("window_start"), cfg.window_ms).alias("window_end"),
+        "product_id",
+        "latest_price",
+        "total_price_paid",
+        "quantity",
+    )
+
+
+def compact(spark: SparkSession, table_dir: str, snapshot_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """Write the folded table to ``snapshot_dir`` (a batch job for readers that want one file set)."""
+    table = read_hourly_sales(spark, table_dir, cfg)
+    table.write.mode("overwrite").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)
