@@ -90,32 +90,46 @@ def with_stream_time(
 
     A running maximum over a whole topic partition would put that partition
     (and the hot customer's) on one task.  Instead offsets are cut into
-    slices of ``cfg.offset_slice``: one shuffle on (partition, slice) both
-    removes copies and orders each slice on its own task, while the maximum
-    of all earlier slices comes from a small per-slice table (one row per
-    slice) joined back on the same keys.
+    slices of ``cfg.offset_slice`` and rows go through one shuffle on
+    (partition, slice).  After it, a single sorted window per slice yields
+    both the running maximum and whether a row repeats the one before it (a
+    copy, dropped); copies share their timestamp, so they never change a
+    maximum.  The maximum of all earlier slices comes from a per-slice table
+    (one row per slice) computed from the same shuffle output and joined
+    back on the same keys.
 
     ``carried`` optionally gives a starting clock per partition
     (columns partition, stream_time), for micro-batches that continue an
     earlier stream.
     """
-    sliced = records.withColumn("_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint"))
-    slice_max = sliced.groupBy("partition", "_slice").agg(F.max("timestamp").alias("_slice_max"))
-    earlier = Window.partitionBy("partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = slice_max.select("partition", "_slice", F.max("_slice_max").over(earlier).alias("_before"))
+    # Record ids are never null; saying so up front keeps Catalyst from adding a null filter to
+    # one branch only, which would stop both branches from sharing the shuffle below.
+    ids_known = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    sliced = records.filter(ids_known).withColumn(
+        "_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint")
+    )
+    local = sliced.repartition("partition", "_slice")
+    slice_max = local.groupBy("topic", "partition", "_slice").agg(F.max("timestamp").alias("_slice_max"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = slice_max.select("topic", "partition", "_slice", F.max("_slice_max").over(earlier).alias("_before"))
     if carried is not None:
         prefix = prefix.join(
             carried.select("partition", F.col("stream_time").alias("_carried")), "partition", "left"
-        ).select("partition", "_slice", F.greatest("_before", "_carried").alias("_before"))
-    local = sliced.repartition("partition", "_slice").dropDuplicates(["topic", "partition", "_slice", *row_key])
-    running = Window.partitionBy("partition", "_slice").orderBy(*row_key).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        ).select("topic", "partition", "_slice", F.greatest("_before", "_carried").alias("_before"))
+    in_order = Window.partitionBy("topic", "partition", "_slice").orderBy(*row_key)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repeats = F.lit(True)
+    for k in row_key:
+        repeats = repeats & (F.lag(k).over(in_order) == F.col(k))
+    local = (
+        local.withColumn("_run", F.max("timestamp").over(running))
+        .withColumn("_copy", F.coalesce(repeats, F.lit(False)))
+        .filter(~F.col("_copy"))
     )
-    local = local.withColumn("_run", F.max("timestamp").over(running))
     return (
-        local.join(prefix, ["partition", "_slice"], "left")
+        local.join(prefix, ["topic", "partition", "_slice"], "left")
         .withColumn("stream_time", F.greatest("_run", "_before"))
-        .drop("_slice", "_run", "_before")
+        .drop("_slice", "_run", "_before", "_copy")
     )
 
 
