@@ -17,13 +17,14 @@ from salesledger.operators import enrich, intake, topics
 from salesledger.operators.items import checked_enriched, explode_items
 from salesledger.operators.sales import SALES_COLUMNS, stream_order_key
 from salesledger.sources.sinks import write_batch
+from salesledger.sources.tables import spread
 from salesledger.streaming import store
 from salesledger.streaming.hourly import _trigger
 
 
 def order_intake_batch(batch: DataFrame, batch_id: int, out_dir: str, partitions: int = 2) -> None:
     """Validate one micro-batch of submissions: publish accepted orders, quarantine the rest."""
-    batch = batch.persist()
+    batch = spread(batch).persist()
     checked = intake.checked_submissions(batch).persist()
     accepted = checked.filter(F.col("reject_reason").isNull())
     write_batch(accepted.select("seq", "customer_id", "order_id", "product_ids", "ts"), f"{out_dir}/accepted", batch_id)
@@ -65,7 +66,7 @@ def order_enrichment_batch(
     instead of the order's time, as a producer without explicit timestamps
     would.  Returns the accepted enriched orders of the batch.
     """
-    batch = batch.persist()
+    batch = spread(batch).persist()
     write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
     enriched = enrich.enrichment(batch, catalog)
     if restamp:

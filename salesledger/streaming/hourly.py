@@ -22,6 +22,7 @@ from salesledger.operators.items import checked_enriched, explode_items, judge_i
 from salesledger.operators.sales import stream_order_key
 from salesledger.operators.topics import RECORD_ID, distinct_records
 from salesledger.plans.topic_sales import accepted_topic_items
+from salesledger.sources.tables import spread
 from salesledger.streaming import store
 
 
@@ -43,8 +44,8 @@ def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:
     """Fold one micro-batch of enriched records into the table."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    checked = checked_enriched(batch)
+    # Decoded once and kept for the quarantine, the clock and the items of this batch.
+    checked = checked_enriched(spread(batch)).persist()
     refused = distinct_records(checked.filter(F.col("reject_reason").isNotNull())).select(
         *RECORD_ID, "timestamp", "reject_reason"
     )
@@ -60,7 +61,7 @@ def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerC
     _count_items(explode_items(timed), table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
     timed.unpersist()
-    batch.unpersist()
+    checked.unpersist()
 
 
 def orders_batch(
@@ -68,7 +69,7 @@ def orders_batch(
 ) -> None:
     """Enrich one micro-batch of order records and fold its accepted items into the table."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    batch = spread(batch).persist()
     store.write_quarantine(refused_orders(batch, catalog), table_dir, batch_id)
     clock = store.read_clock(spark, table_dir, batch_id)
     items = _unseen(accepted_topic_items(batch, catalog), clock)
