@@ -24,9 +24,12 @@ PRODUCT_FIELDS = ["id", "name", "price"]
 
 def decodable_orders(order_topic: DataFrame) -> DataFrame:
     """Order records that pass the order checks (copies not yet removed)."""
-    return decoded_orders(order_topic).filter(
-        ~F.col("malformed") & F.col("order_id").isNotNull() & F.col("product_ids").isNotNull()
-    )
+    return passing_order_checks(decoded_orders(order_topic))
+
+
+def passing_order_checks(decoded: DataFrame) -> DataFrame:
+    """Decoded order records (see topics.decoded_orders) that pass the order checks."""
+    return decoded.filter(~F.col("malformed") & F.col("order_id").isNotNull() & F.col("product_ids").isNotNull())
 
 
 def _regrouped(orders: DataFrame, listings: DataFrame) -> DataFrame:
@@ -120,7 +123,12 @@ def withheld_orders(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, timestamp, order_id, reject_reason,
     product_id (the first unknown id, else null).
     """
-    orders = decodable_orders(order_topic)
+    return withheld_decoded(decoded_orders(order_topic), catalog)
+
+
+def withheld_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`withheld_orders` on already decoded records."""
+    orders = passing_order_checks(decoded)
     no_customer = distinct_records(orders.filter(F.col("key").isNull())).select(
         *RECORD_ID,
         "timestamp",
@@ -189,8 +197,12 @@ def refused_orders(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Columns: topic, partition, offset, timestamp, order_id, reject_reason, product_id.
     """
-    decoded = distinct_records(decoded_orders(order_topic))
-    undecodable = decoded.select(
+    return refused_decoded(decoded_orders(order_topic), catalog)
+
+
+def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`refused_orders` on already decoded records."""
+    undecodable = distinct_records(decoded).select(
         *RECORD_ID,
         "timestamp",
         "order_id",
@@ -200,4 +212,4 @@ def refused_orders(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
         .alias("reject_reason"),
         F.lit(None).cast("bigint").alias("product_id"),
     ).filter(F.col("reject_reason").isNotNull())
-    return undecodable.unionByName(withheld_orders(order_topic, catalog))
+    return undecodable.unionByName(withheld_decoded(decoded, catalog))

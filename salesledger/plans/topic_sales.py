@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.operators.catalog import first_listings
-from salesledger.operators.enrich import decodable_orders
+from salesledger.operators.enrich import passing_order_checks
 from salesledger.operators.items import judge_items, with_stream_time
 from salesledger.operators.sales import fold_hourly, stream_order_key
-from salesledger.operators.topics import RECORD_ID
+from salesledger.operators.topics import RECORD_ID, decoded_orders
 
 
 def accepted_topic_items(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -21,7 +21,12 @@ def accepted_topic_items(order_topic: DataFrame, catalog: DataFrame) -> DataFram
     by one join on product id; the (normally few) refused records are removed
     with an anti-join that adaptive execution broadcasts when small.
     """
-    orders = decodable_orders(order_topic).filter(F.col("key").isNotNull())
+    return accepted_items_decoded(decoded_orders(order_topic), catalog)
+
+
+def accepted_items_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`accepted_topic_items` on already decoded records."""
+    orders = passing_order_checks(decoded).filter(F.col("key").isNotNull())
     items = orders.select(*RECORD_ID, "timestamp", F.posexplode("product_ids").alias("pos", "product_id"))
     listings = first_listings(catalog).select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
     priced = items.join(listings, "product_id", "left")

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
-from salesledger.operators.enrich import refused_orders
+from salesledger.operators.enrich import refused_decoded
 from salesledger.operators.items import checked_enriched, explode_items, judge_items, with_stream_time
 from salesledger.operators.sales import stream_order_key
-from salesledger.operators.topics import RECORD_ID, distinct_records
-from salesledger.plans.topic_sales import accepted_topic_items
+from salesledger.operators.topics import RECORD_ID, decoded_orders, distinct_records
+from salesledger.plans.topic_sales import accepted_items_decoded
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
 
@@ -56,11 +56,13 @@ def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerC
         "timestamp",
         F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
     )
-    records = _unseen(records, clock)
+    # Kept so that the two passes of the stream-time computation share one evaluation.
+    records = _unseen(records, clock).persist()
     timed = with_stream_time(records, cfg, carried=clock).persist()
     _count_items(explode_items(timed), table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
     timed.unpersist()
+    records.unpersist()
     checked.unpersist()
 
 
@@ -69,15 +71,17 @@ def orders_batch(
 ) -> None:
     """Enrich one micro-batch of order records and fold its accepted items into the table."""
     spark = batch.sparkSession
-    batch = spread(batch).persist()
-    store.write_quarantine(refused_orders(batch, catalog), table_dir, batch_id)
+    decoded = decoded_orders(spread(batch)).persist()
+    store.write_quarantine(refused_decoded(decoded, catalog), table_dir, batch_id)
     clock = store.read_clock(spark, table_dir, batch_id)
-    items = _unseen(accepted_topic_items(batch, catalog), clock)
+    # Kept so that the two passes of the stream-time computation share one evaluation.
+    items = _unseen(accepted_items_decoded(decoded, catalog), clock).persist()
     timed = with_stream_time(items, cfg, carried=clock, row_key=("offset", "pos")).persist()
     _count_items(timed, table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
     timed.unpersist()
-    batch.unpersist()
+    items.unpersist()
+    decoded.unpersist()
 
 
 def start_materialize_hourly_sales(
