@@ -38,9 +38,9 @@ def order_reject_counts(
 def unknown_product_report(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids that decodable orders reference but the catalog lacks: orders, occurrences, first seen.
 
-    After the anti-join the rows are hash-partitioned by product id, so the
-    three aggregates below (copies out, per record, per id) run without
-    another shuffle.
+    The three aggregates (copies out, per record, per id) are all keyed by
+    product id first, so when the anti-join shuffles on product id they run
+    on its partitioning without another exchange.
     """
     items = decodable_orders(order_topic).select(
         *RECORD_ID, "timestamp", F.posexplode("product_ids").alias("pos", "product_id")

@@ -20,8 +20,9 @@ from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.operators.enrich import refused_decoded
 from salesledger.operators.items import checked_enriched, explode_items, judge_items, with_stream_time
 from salesledger.operators.sales import stream_order_key
-from salesledger.operators.topics import RECORD_ID, decoded_orders, distinct_records
+from salesledger.operators.topics import RECORD_ID, audit_view, decoded_orders, distinct_records
 from salesledger.plans.topic_sales import accepted_items_decoded
+from salesledger.sources.sinks import write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
 
@@ -44,8 +45,10 @@ def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:
     """Fold one micro-batch of enriched records into the table."""
     spark = batch.sparkSession
+    batch = spread(batch).persist()
+    write_batch(distinct_records(audit_view(batch)), f"{table_dir}/audit", batch_id)
     # Decoded once and kept for the quarantine, the clock and the items of this batch.
-    checked = checked_enriched(spread(batch)).persist()
+    checked = checked_enriched(batch).persist()
     refused = distinct_records(checked.filter(F.col("reject_reason").isNotNull())).select(
         *RECORD_ID, "timestamp", "reject_reason"
     )
@@ -64,6 +67,7 @@ def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerC
     timed.unpersist()
     records.unpersist()
     checked.unpersist()
+    batch.unpersist()
 
 
 def orders_batch(

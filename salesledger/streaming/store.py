@@ -8,6 +8,7 @@ Layout under the table folder:
 * ``clock/batch_id=<n>/``   - per topic partition, the greatest offset and
   the stream time after micro-batch n (cumulative, one row per partition).
 * ``quarantine/batch_id=<n>/`` - refused records with their reason.
+* ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
 
 Every micro-batch overwrites its own folders, so a retried batch replaces
 its earlier attempt and never counts twice.  The table is the fold of all
