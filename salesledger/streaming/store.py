@@ -9,6 +9,8 @@ Layout under the table folder:
   the stream time after micro-batch n (cumulative, one row per partition).
 * ``quarantine/batch_id=<n>/`` - refused records with their reason.
 * ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
+* ``snapshot/upto_batch=<n>/`` - written by :func:`compact`: the fold of all
+  deltas up to batch n, with arrival keys, so readers fold only newer deltas.
 
 Every micro-batch overwrites its own folders, so a retried batch replaces
 its earlier attempt and never counts twice.  The table is the fold of all
@@ -78,14 +80,38 @@ def write_clock(
     write_batch(now.coalesce(1), f"{table_dir}/clock", batch_id)
 
 
-def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """The hourly sales table: the fold of every written micro-batch's deltas."""
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    path = f"{table_dir}/snapshot"
+    if not _exists(spark, path):
+        return None, -1
+    snaps = spark.read.parquet(path)
+    upto = snaps.agg(F.max("upto_batch")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.filter(F.col("upto_batch") == upto).drop("upto_batch"), int(upto)
+
+
+def _folded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    """Per (window_start, product_id): summed deltas and the latest price with its arrival key."""
+    base, upto = _latest_snapshot(spark, table_dir)
     deltas = spark.read.parquet(f"{table_dir}/deltas")
-    folded = deltas.groupBy("window_start", "product_id").agg(
-        F.max_by(F.col("latest_price"), F.col("latest_key")).alias("latest_price"),
-        F.sum("total_price_paid").cast("decimal(28,2)").alias("total_price_paid"),
+    newer = deltas.filter(F.col("batch_id") > upto)
+    last = newer.agg(F.max("batch_id")).first()[0]
+    parts = newer.select(*DELTA_COLUMNS)
+    if base is not None:
+        parts = parts.unionByName(base.select(*DELTA_COLUMNS))
+    folded = parts.groupBy("window_start", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("total_price_paid").cast("decimal(28,2)").alias("total_price_paid"),
+        F.max("latest_key").alias("latest_key"),
+        F.max_by(F.col("latest_price"), F.col("latest_key")).alias("latest_price"),
     )
+    return folded, max(upto, last if last is not None else -1)
+
+
+def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """The hourly sales table: the latest snapshot folded with every newer micro-batch's deltas."""
+    folded, _ = _folded(spark, table_dir)
     return folded.select(
         "window_start",
         window_end(F.col("window_start"), cfg.window_ms).alias("window_end"),
@@ -96,8 +122,13 @@ def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = D
     )
 
 
-def compact(spark: SparkSession, table_dir: str, snapshot_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Write the folded table to ``snapshot_dir`` (a batch job for readers that want one file set)."""
-    table = read_hourly_sales(spark, table_dir, cfg)
-    table.write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Fold the deltas into a new snapshot, so readers fold only what comes after it.
+
+    A batch job, safe to run beside the stream: it reads committed batches
+    only and writes a new ``upto_batch`` folder; readers switch to it once
+    it exists.  Returns the last batch it covers.
+    """
+    folded, upto = _folded(spark, table_dir)
+    folded.select(*DELTA_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/snapshot/upto_batch={upto}")
+    return upto

@@ -93,3 +93,17 @@ def test_watermark_stream_keeps_every_on_time_item(spark):
     stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
     hourly.run_to_end(start_watermark_sales(stream, f"{run}/table", f"{run}/ckpt", available_now=True))
     assert table(read_watermark_sales(spark, f"{run}/table")) == table(sales.hourly_product_sales(_all(spark, FILES[:1])))
+
+
+def test_compaction_keeps_the_table(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table_dir = f"{run}/table"
+    for i, recs in enumerate(FILES[:2]):
+        hourly.enriched_batch(enriched_records(spark, recs), i, table_dir)
+    before = table(store.read_hourly_sales(spark, table_dir))
+    assert store.compact(spark, table_dir) == 1
+    assert table(store.read_hourly_sales(spark, table_dir)) == before
+    hourly.enriched_batch(enriched_records(spark, FILES[2]), 2, table_dir)
+    assert table(store.read_hourly_sales(spark, table_dir)) == table(
+        sales.hourly_sales_with_grace(_all(spark, FILES[:3]))
+    )
