@@ -17,15 +17,17 @@ class LedgerConfig:
     orders_topic:   name of the order stream.
     enriched_topic: name of the enriched order stream.
     offset_slice:   number of consecutive offsets of one topic partition that
-                    one task orders when computing stream time.  Only affects
-                    parallelism, never results.
+                    are ordered together when computing stream time.  Slices
+                    spread a hot partition over all tasks; the per-slice
+                    table that carries the clock between slices has one row
+                    per slice.  Only affects parallelism, never results.
     """
 
     window_ms: int = 3_600_000
     grace_ms: int = 300_000
     orders_topic: str = "orders"
     enriched_topic: str = "enriched-orders"
-    offset_slice: int = 1 << 16
+    offset_slice: int = 1 << 14
 
 
 DEFAULT = LedgerConfig()

@@ -91,7 +91,7 @@ def with_stream_time(
     A running maximum over a whole topic partition would put that partition
     (and the hot customer's) on one task.  Instead offsets are cut into
     slices of ``cfg.offset_slice`` and rows go through one shuffle on
-    (partition, slice).  After it, a single sorted window per slice yields
+    (topic, partition, slice).  After it, a single sorted window per slice yields
     both the running maximum and whether a row repeats the one before it (a
     copy, dropped); copies share their timestamp, so they never change a
     maximum.  The maximum of all earlier slices comes from a per-slice table
@@ -108,7 +108,8 @@ def with_stream_time(
     sliced = records.filter(ids_known).withColumn(
         "_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint")
     )
-    local = sliced.repartition("partition", "_slice")
+    # Partitioned on exactly the window and join keys, so neither needs another exchange.
+    local = sliced.repartition("topic", "partition", "_slice")
     slice_max = local.groupBy("topic", "partition", "_slice").agg(F.max("timestamp").alias("_slice_max"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = slice_max.select("topic", "partition", "_slice", F.max("_slice_max").over(earlier).alias("_before"))
