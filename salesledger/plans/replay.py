@@ -11,7 +11,7 @@ from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
 from salesledger.operators.sales import fold_hourly, hourly_sales_with_grace
-from salesledger.sources.sinks import overwrite_parquet
+from salesledger.sources.sinks import read_latest_version, write_version
 
 
 def _submission_items(submissions: DataFrame) -> DataFrame:
@@ -86,19 +86,21 @@ def run_order_to_hourly_sales(
 ) -> DataFrame:
     """Replay submissions end to end: write the quarantine and the hourly sales table.
 
-    Returns the written sales table read back.
+    Each gets a new version under ``out_dir``; returns the sales table read back.
     """
     spark = submissions.sparkSession
-    overwrite_parquet(withheld_submissions(submissions, catalog), f"{out_dir}/quarantine")
-    overwrite_parquet(submission_sales(submissions, catalog, cfg), f"{out_dir}/hourly_sales")
-    return spark.read.parquet(f"{out_dir}/hourly_sales")
+    write_version(withheld_submissions(submissions, catalog), f"{out_dir}/quarantine")
+    write_version(submission_sales(submissions, catalog, cfg), f"{out_dir}/hourly_sales")
+    return read_latest_version(spark, f"{out_dir}/hourly_sales")
 
 
 def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Replay the whole enriched stream into the hourly sales table, replacing its contents.
 
-    Applies the exact per-record grace rule.  Returns the table read back.
+    Applies the exact per-record grace rule.  The result is written as a new
+    version of the table, which readers (:func:`read_latest_version`) take
+    from then on; earlier versions stay untouched.  Returns the table read back.
     """
     spark = enriched_topic.sparkSession
-    overwrite_parquet(hourly_sales_with_grace(enriched_topic, cfg), table_dir)
-    return spark.read.parquet(table_dir)
+    write_version(hourly_sales_with_grace(enriched_topic, cfg), table_dir)
+    return read_latest_version(spark, table_dir)

@@ -1,9 +1,9 @@
 """Intake and enrichment streams, and two alternative ways of timing the hourly sales.
 
-Every job writes each micro-batch into its own ``batch_id=<n>`` folders in
-overwrite mode and keeps its position in a checkpoint, so after a stop it
-resumes without losing a record, and a retried batch replaces its own
-output instead of repeating it.
+Every job writes each micro-batch into fresh ``batch_id=<n>/attempt=<id>``
+folders (readers take each batch's latest complete attempt) and keeps its
+position in a checkpoint, so after a stop it resumes without losing a
+record, and a retried batch replaces its own output instead of repeating it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from salesledger.functions.time import window_start
 from salesledger.operators import enrich, intake, topics
 from salesledger.operators.items import checked_enriched, explode_items
 from salesledger.operators.sales import SALES_COLUMNS, stream_order_key
-from salesledger.sources.sinks import write_batch
+from salesledger.sources.sinks import read_batches, write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
 from salesledger.streaming.hourly import _trigger
@@ -190,7 +190,7 @@ def start_watermark_sales(
 
 def read_watermark_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The watermark-timed table: per key, the row of the latest micro-batch that updated it."""
-    updates = spark.read.parquet(f"{table_dir}/updates")
+    updates = read_batches(spark, f"{table_dir}/updates")
     measures = [c for c in SALES_COLUMNS if c not in ("window_start", "product_id")]
     latest = F.max_by(F.struct(*measures), F.col("batch_id")).alias("_row")
     return updates.groupBy("window_start", "product_id").agg(latest).select(

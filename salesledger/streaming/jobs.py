@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesledger.sources.sinks import new_run_dir
+from salesledger.sources.sinks import new_run_dir, read_batches
 from salesledger.sources.tables import read_catalog, stream_submissions, stream_topic, table_path
 from salesledger.streaming import hourly, store
 from salesledger.streaming.flows import (
@@ -49,7 +49,7 @@ def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     source = stream_submissions(spark, table_path(base_dir, "order_submissions"))
     q = start_order_intake(source, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return spark.read.parquet(f"{run}/accepted").select("seq", "customer_id", "order_id", "product_ids", "ts")
+    return read_batches(spark, f"{run}/accepted").select("seq", "customer_id", "order_id", "product_ids", "ts")
 
 
 def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = read_catalog(spark, table_path(base_dir, "product_catalog"))
     q = start_order_enrichment(source, catalog, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return spark.read.parquet(f"{run}/accepted").select(
+    return read_batches(spark, f"{run}/accepted").select(
         "customer_id", "order_id", "products", "partition", "offset", "timestamp"
     )
 

@@ -9,11 +9,12 @@ Layout under the table folder:
   the stream time after micro-batch n (cumulative, one row per partition).
 * ``quarantine/batch_id=<n>/`` - refused records with their reason.
 * ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
-* ``snapshot/upto_batch=<n>/`` - written by :func:`compact`: the fold of all
+* ``snapshot/batch_id=<n>/`` - written by :func:`compact`: the fold of all
   deltas up to batch n, with arrival keys, so readers fold only newer deltas.
 
-Every micro-batch overwrites its own folders, so a retried batch replaces
-its earlier attempt and never counts twice.  The table is the fold of all
+Every write goes to a fresh ``attempt=<id>`` folder inside its batch folder
+and readers take each batch's latest complete attempt, so a retried batch
+replaces its earlier attempt and never counts twice; nothing is deleted.  The table is the fold of all
 deltas: quantities and totals add up, the latest price is the one with the
 greatest arrival key.  Deltas are additive, so a micro-batch never has to
 read the table it updates; only the tiny clock is carried forward.
@@ -26,16 +27,13 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import window_end
-from salesledger.sources.sinks import write_batch
+from salesledger.sources.sinks import latest_attempts, read_batches, write_batch
 
 DELTA_COLUMNS = ["window_start", "product_id", "quantity", "total_price_paid", "latest_key", "latest_price"]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+DELTA_SCHEMA = (
+    "window_start TIMESTAMP, product_id BIGINT, quantity BIGINT, total_price_paid DECIMAL(28,2), "
+    "latest_key DECIMAL(38,0), latest_price DECIMAL(18,2)"
+)
 
 
 def fold_deltas(items: DataFrame, order_key) -> DataFrame:
@@ -58,12 +56,13 @@ def write_quarantine(rows: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_clock(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame | None:
     """Per partition (max_offset, stream_time) as left by the latest batch before ``before_batch``."""
-    path = f"{table_dir}/clock"
-    if not _exists(spark, path):
+    earlier = [b for b in latest_attempts(spark, f"{table_dir}/clock") if b < before_batch]
+    if not earlier:
         return None
-    clock = spark.read.parquet(path).filter(F.col("batch_id") < before_batch)
-    last = clock.agg(F.max("batch_id").alias("_last"))
-    return clock.join(last, clock["batch_id"] == last["_last"]).select("partition", "max_offset", "stream_time")
+    last = max(earlier)
+    return read_batches(spark, f"{table_dir}/clock", after=last - 1, before=last + 1).select(
+        "partition", "max_offset", "stream_time"
+    )
 
 
 def write_clock(
@@ -80,33 +79,25 @@ def write_clock(
     write_batch(now.coalesce(1), f"{table_dir}/clock", batch_id)
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    path = f"{table_dir}/snapshot"
-    if not _exists(spark, path):
-        return None, -1
-    snaps = spark.read.parquet(path)
-    upto = snaps.agg(F.max("upto_batch")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.filter(F.col("upto_batch") == upto).drop("upto_batch"), int(upto)
-
-
 def _folded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
     """Per (window_start, product_id): summed deltas and the latest price with its arrival key."""
-    base, upto = _latest_snapshot(spark, table_dir)
-    deltas = spark.read.parquet(f"{table_dir}/deltas")
-    newer = deltas.filter(F.col("batch_id") > upto)
-    last = newer.agg(F.max("batch_id")).first()[0]
-    parts = newer.select(*DELTA_COLUMNS)
-    if base is not None:
-        parts = parts.unionByName(base.select(*DELTA_COLUMNS))
+    snapshots = latest_attempts(spark, f"{table_dir}/snapshot")
+    upto = max(snapshots) if snapshots else -1
+    batches = latest_attempts(spark, f"{table_dir}/deltas")
+    last = max([upto, *batches])
+    parts = spark.createDataFrame([], DELTA_SCHEMA)
+    if snapshots:
+        parts = parts.unionByName(spark.read.parquet(snapshots[upto]).select(*DELTA_COLUMNS))
+    newer = read_batches(spark, f"{table_dir}/deltas", after=upto)
+    if newer is not None:
+        parts = parts.unionByName(newer.select(*DELTA_COLUMNS))
     folded = parts.groupBy("window_start", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("total_price_paid").cast("decimal(28,2)").alias("total_price_paid"),
         F.max("latest_key").alias("latest_key"),
         F.max_by(F.col("latest_price"), F.col("latest_key")).alias("latest_price"),
     )
-    return folded, max(upto, last if last is not None else -1)
+    return folded, last
 
 
 def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
@@ -125,10 +116,10 @@ def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = D
 def compact(spark: SparkSession, table_dir: str) -> int:
     """Fold the deltas into a new snapshot, so readers fold only what comes after it.
 
-    A batch job, safe to run beside the stream: it reads committed batches
-    only and writes a new ``upto_batch`` folder; readers switch to it once
-    it exists.  Returns the last batch it covers.
+    A batch job, safe to run beside the stream: it reads complete batches
+    only and writes a new snapshot folder; readers switch to it once its
+    write is complete.  Returns the last batch it covers.
     """
     folded, upto = _folded(spark, table_dir)
-    folded.select(*DELTA_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/snapshot/upto_batch={upto}")
+    write_batch(folded.select(*DELTA_COLUMNS), f"{table_dir}/snapshot", upto)
     return upto
