@@ -10,7 +10,7 @@ from salesledger.functions import reasons
 from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.sales import fold_hourly, hourly_sales_with_grace
+from salesledger.operators.sales import clocked_records, fold_hourly, hourly_sales_from_records
 from salesledger.sources.sinks import read_latest_version, write_version
 
 
@@ -100,7 +100,13 @@ def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: Le
     Applies the exact per-record grace rule.  The result is written as a new
     version of the table, which readers (:func:`read_latest_version`) take
     from then on; earlier versions stay untouched.  Returns the table read back.
+
+    The grace rule reads the records twice (once for the per-slice clock,
+    once for the items).  Decoding the JSON is the costly part, so the
+    decoded records are first written once, compactly, under the table's
+    ``staged`` folder; the clock pass then reads only four of their columns.
     """
     spark = enriched_topic.sparkSession
-    write_version(hourly_sales_with_grace(enriched_topic, cfg), table_dir)
+    staged = write_version(clocked_records(enriched_topic), f"{table_dir}/staged")
+    write_version(hourly_sales_from_records(spark.read.parquet(staged), cfg), table_dir)
     return read_latest_version(spark, table_dir)
