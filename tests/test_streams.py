@@ -107,3 +107,75 @@ def test_compaction_keeps_the_table(spark):
     assert table(store.read_hourly_sales(spark, table_dir)) == table(
         sales.hourly_sales_with_grace(_all(spark, FILES[:3]))
     )
+
+
+def _orders_capture(spark, folder):
+    """A small orders topic capture: accepted, unknown-product, keyless and broken records (all made up)."""
+    from rows import catalog_df, record, topic_df
+
+    rows = [
+        record(0, 0, 1000, '{"orderId":"a","productIds":[1,2,2]}', topic="orders"),
+        record(0, 1, 2000, '{"orderId":"b","productIds":[1,99]}', topic="orders"),
+        record(1, 0, 3000, '{"orderId":"c","productIds":[2]}', key=None, topic="orders"),
+        record(1, 1, 4000, '{"orderId":"d","productIds":[]}', topic="orders"),
+        record(1, 2, 5000, "{bad", topic="orders"),
+        record(1, 3, 6000, '{"orderId":"e","productIds":[3]}', topic="orders"),
+    ]
+    topic_df(spark, rows).coalesce(1).write.parquet(f"{folder}/part-000")
+    return catalog_df(spark, [(1, "One", 1.25, 1), (2, "Two", 2.5, 2), (3, "Three", 4, 3)])
+
+
+def test_enrichment_time_sales_count_every_accepted_item_in_the_hour_of_enrichment(spark):
+    import datetime as dt
+
+    from salesledger.streaming.flows import start_enrichment_time_sales
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    catalog = _orders_capture(spark, f"{run}/src")
+    started = dt.datetime.now(dt.timezone.utc)
+    q = start_enrichment_time_sales(
+        stream_topic(spark, f"{run}/src/*"), catalog, f"{run}/table", f"{run}/ckpt", available_now=True
+    )
+    hourly.run_to_end(q)
+    ended = dt.datetime.now(dt.timezone.utc)
+    rows = table(store.read_hourly_sales(spark, f"{run}/table"))
+    per_product = {}
+    for ws, pid, latest, total, qty in rows:
+        assert int(started.timestamp() * 1000) // 3_600_000 * 3_600_000 <= ws <= int(ended.timestamp() * 1000)
+        prev = per_product.get(pid, (None, Decimal(0), 0))
+        per_product[pid] = (latest, prev[1] + total, prev[2] + qty)
+    # Accepted: a (1, 2, 2) and e (3); b has an unknown id, c has no key, the broken record is refused.
+    assert {p: v[1:] for p, v in per_product.items()} == {
+        1: (Decimal("1.25"), 1),
+        2: (Decimal("5.00"), 2),
+        3: (Decimal("4.00"), 1),
+    }
+
+
+def test_intake_stream_publishes_what_the_checks_accept(spark):
+    from rows import submissions_df
+
+    from salesledger.operators import intake
+    from salesledger.sources.sinks import read_batches
+    from salesledger.sources.tables import stream_submissions
+    from salesledger.streaming.flows import start_order_intake
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up submissions, including broken bodies.
+    subs = submissions_df(
+        spark,
+        [(1, "c1", '{"orderId":"a","productIds":[1]}', 1000), (2, None, "{bad", 2000),
+         (3, "c2", '{"orderId":"b"}', 3000), (4, "c3", '{"orderId":"c","productIds":[2,null]}', 4000)],
+    )
+    subs.coalesce(1).write.parquet(f"{run}/src/part-000")
+    q = start_order_intake(stream_submissions(spark, f"{run}/src/*"), f"{run}/out", f"{run}/ckpt", available_now=True)
+    hourly.run_to_end(q)
+    accepted = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/accepted").collect())
+    refused = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/quarantine").collect())
+    assert accepted == [1, 4] and refused == [2, 3]
+    published = read_batches(spark, f"{run}/out/orders_topic").drop("batch_id")
+    from salesledger.operators import topics
+
+    back = sorted((r["offset"], r["order_id"], tuple(r["product_ids"])) for r in topics.read_orders(published).collect())
+    assert back == [(1, "a", (1,)), (4, "c", (2, None))]
+    assert intake.validate_orders(subs).filter("reject_reason IS NULL").count() == 2
