@@ -150,14 +150,28 @@ def judge_items(items: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     )
 
 
+def clocked_records(enriched_topic: DataFrame, with_names: bool = False) -> DataFrame:
+    """Valid enriched records that carry items (only these move the clock), copies not yet removed."""
+    return valid_enriched(enriched_topic, with_names=with_names).filter(F.size("products") > 0)
+
+
+def judge_records(records: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """Items of :func:`clocked_records` (or a stored copy of them) judged by the grace rule."""
+    return judged_items(with_stream_time(records, cfg), cfg)
+
+
 def graced_items(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT, with_names: bool = False) -> DataFrame:
     """Every item of the enriched stream judged by the grace rule."""
-    recs = valid_enriched(enriched_topic, with_names=with_names).filter(F.size("products") > 0)
-    return judged_items(with_stream_time(recs, cfg), cfg)
+    return judge_records(clocked_records(enriched_topic, with_names), cfg)
 
 
 def apply_grace_period(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Each item, on time or late by the grace after its window's end against its partition's stream time."""
-    return graced_items(enriched_topic, cfg).select(
+    return grace_verdicts(graced_items(enriched_topic, cfg))
+
+
+def grace_verdicts(judged: DataFrame) -> DataFrame:
+    """The verdict columns of judged items."""
+    return judged.select(
         "partition", "offset", "pos", "product_id", "timestamp", "window_end", "stream_time", "on_time"
     )

@@ -64,8 +64,13 @@ def intake_reconciliation(
     catalog: DataFrame,
     enriched_topic: DataFrame,
     cfg: LedgerConfig = DEFAULT,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
-    """Input, accepted and refused counts of each stage; refused = input - accepted everywhere."""
+    """Input, accepted and refused counts of each stage; refused = input - accepted everywhere.
+
+    ``judged`` optionally gives the enriched stream's items already judged
+    by the grace rule (for example from staged records).
+    """
     intake = checked_submissions(submissions).agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
@@ -79,7 +84,8 @@ def intake_reconciliation(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
     ).select(F.lit("aggregation").alias("stage"), "*")
-    items = graced_items(enriched_topic, cfg).agg(
+    judged = graced_items(enriched_topic, cfg) if judged is None else judged
+    items = judged.agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("on_time")).alias("accepted"),
     ).select(F.lit("items").alias("stage"), "*")
@@ -94,7 +100,11 @@ def intake_reconciliation(
 
 def late_item_counts(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Per topic partition and hour: items, items late under the grace rule, greatest delay in ms."""
-    items = graced_items(enriched_topic, cfg)
+    return lateness_by_hour(graced_items(enriched_topic, cfg))
+
+
+def lateness_by_hour(items: DataFrame) -> DataFrame:
+    """:func:`late_item_counts` from items already judged by the grace rule."""
     delay = F.unix_millis(F.col("stream_time")) - F.unix_millis(F.col("timestamp"))
     return items.groupBy("partition", "window_start").agg(
         F.count(F.lit(1)).alias("items"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import arrival_key, window_end, window_start
-from salesledger.operators.items import explode_items, graced_items, judged_items, valid_enriched, with_stream_time
+from salesledger.operators.items import explode_items, graced_items, judge_records, valid_enriched
 from salesledger.operators.topics import distinct_records
 
 SALES_COLUMNS = ["window_start", "window_end", "product_id", "latest_price", "total_price_paid", "quantity"]
@@ -79,12 +79,7 @@ def hourly_sales_with_grace(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAU
     return fold_hourly(items, stream_order_key(), cfg)
 
 
-def clocked_records(enriched_topic: DataFrame) -> DataFrame:
-    """Valid enriched records that carry items, cut to what the grace rule and the fold need."""
-    return valid_enriched(enriched_topic, with_names=False).filter(F.size("products") > 0)
-
-
 def hourly_sales_from_records(records: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """The hourly sales table from records of :func:`clocked_records` (for example a staged copy)."""
-    items = judged_items(with_stream_time(records, cfg), cfg).filter(F.col("on_time"))
+    """The hourly sales table from records of ``items.clocked_records`` (for example a staged copy)."""
+    items = judge_records(records, cfg).filter(F.col("on_time"))
     return fold_hourly(items, stream_order_key(), cfg)

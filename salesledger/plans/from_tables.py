@@ -104,7 +104,7 @@ def assign_hourly_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_grace_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return items.apply_grace_period(_enriched(spark, base_dir))
+    return items.grace_verdicts(_judged(spark, base_dir, "apply_grace_period"))
 
 
 def sales_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,8 +123,14 @@ def hourly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.hourly_product_sales(_enriched(spark, base_dir))
 
 
+def _judged(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Items of the enriched stream judged by the grace rule, from records decoded once and staged."""
+    staged = replay.stage_records(_enriched(spark, base_dir), f"{new_run_dir(spark, job)}/staged")
+    return items.judge_records(staged)
+
+
 def late_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.late_item_counts(_enriched(spark, base_dir))
+    return quality.lateness_by_hour(_judged(spark, base_dir, "late_item_counts"))
 
 
 # The hourly sales table and its reads
@@ -134,7 +140,8 @@ def hourly_sales_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.hourly_sales_with_grace(_enriched(spark, base_dir))
+    """The hourly sales table, written once by the backfill and read back for the lookups."""
+    return replay.run_hourly_sales_backfill(_enriched(spark, base_dir), new_run_dir(spark, "hourly_sales"))
 
 
 def lookup_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,5 +182,9 @@ def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intake_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.intake_reconciliation(
-        _subs(spark, base_dir), _orders(spark, base_dir), _catalog(spark, base_dir), _enriched(spark, base_dir)
+        _subs(spark, base_dir),
+        _orders(spark, base_dir),
+        _catalog(spark, base_dir),
+        _enriched(spark, base_dir),
+        judged=_judged(spark, base_dir, "intake_reconciliation"),
     )

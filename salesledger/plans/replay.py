@@ -10,7 +10,8 @@ from salesledger.functions import reasons
 from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.sales import clocked_records, fold_hourly, hourly_sales_from_records
+from salesledger.operators.items import clocked_records
+from salesledger.operators.sales import fold_hourly, hourly_sales_from_records
 from salesledger.sources.sinks import read_latest_version, write_version
 
 
@@ -107,6 +108,11 @@ def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: Le
     ``staged`` folder; the clock pass then reads only four of their columns.
     """
     spark = enriched_topic.sparkSession
-    staged = write_version(clocked_records(enriched_topic), f"{table_dir}/staged")
-    write_version(hourly_sales_from_records(spark.read.parquet(staged), cfg), table_dir)
+    write_version(hourly_sales_from_records(stage_records(enriched_topic, f"{table_dir}/staged"), cfg), table_dir)
     return read_latest_version(spark, table_dir)
+
+
+def stage_records(enriched_topic: DataFrame, folder: str) -> DataFrame:
+    """Decode the enriched stream once: write its item-carrying records compactly, return them read back."""
+    spark = enriched_topic.sparkSession
+    return spark.read.parquet(write_version(clocked_records(enriched_topic), folder))
