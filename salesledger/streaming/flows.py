@@ -197,3 +197,35 @@ def read_watermark_sales(spark: SparkSession, table_dir: str) -> DataFrame:
         "window_start", F.col("_row.window_end").alias("window_end"), "product_id",
         *[F.col(f"_row.{c}").alias(c) for c in measures if c != "window_end"],
     )
+
+
+def topic_reader_batch(batch: DataFrame, batch_id: int, decode, out_dir: str) -> None:
+    """Decode one micro-batch of a topic and write its distinct records, plus the audit log."""
+    batch = spread(batch).persist()
+    write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
+    write_batch(decode(batch), f"{out_dir}/records", batch_id)
+    batch.unpersist()
+
+
+def start_read_orders(
+    orders: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, processing_time: str | None = None
+):
+    """Consume the orders topic from its earliest record (or the checkpointed position) into typed orders.
+
+    Each reader keeps its own checkpoint, so several readers of one topic
+    each see every record.
+    """
+    writer = orders.writeStream.foreachBatch(
+        lambda df, bid: topic_reader_batch(df, bid, topics.read_orders, out_dir)
+    ).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_read_enriched_orders(
+    enriched: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, processing_time: str | None = None
+):
+    """Consume the enriched-orders topic with its own position, decoding nested products (the order log)."""
+    writer = enriched.writeStream.foreachBatch(
+        lambda df, bid: topic_reader_batch(df, bid, topics.read_enriched_orders, out_dir)
+    ).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, processing_time).start()

@@ -34,9 +34,9 @@ FILES = [
 ]
 
 
-def _write_files(spark, folder, files):
-    for i, recs in enumerate(files):
-        enriched_records(spark, recs).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part-{i:03d}"))
+def _write_files(spark, folder, files, first=0):
+    for i, recs in enumerate(files, start=first):
+        enriched_records(spark, recs).coalesce(1).write.parquet(os.path.join(folder, f"part-{i:03d}"))
 
 
 def _all(spark, files):
@@ -52,7 +52,7 @@ def test_materialized_table_equals_batch_replay_across_restart(spark):
     partial = table(store.read_hourly_sales(spark, table_dir))
     assert partial == table(sales.hourly_sales_with_grace(_all(spark, FILES[:2])))
 
-    _write_files(spark, src_dir, FILES)
+    _write_files(spark, src_dir, FILES[2:], first=2)
     stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
     hourly.run_to_end(hourly.start_materialize_hourly_sales(stream, table_dir, ckpt, available_now=True))
     final = table(store.read_hourly_sales(spark, table_dir))
@@ -179,3 +179,20 @@ def test_intake_stream_publishes_what_the_checks_accept(spark):
     back = sorted((r["offset"], r["order_id"], tuple(r["product_ids"])) for r in topics.read_orders(published).collect())
     assert back == [(1, "a", (1,)), (4, "c", (2, None))]
     assert intake.validate_orders(subs).filter("reject_reason IS NULL").count() == 2
+
+
+def test_topic_reader_resumes_from_its_position(spark):
+    from salesledger.operators import topics
+    from salesledger.sources.sinks import read_batches
+    from salesledger.streaming.flows import start_read_enriched_orders
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src_dir = f"{run}/src"
+    for files, first in ((FILES[:2], 0), (FILES[2:], 2)):
+        _write_files(spark, src_dir, files, first)
+        stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
+        hourly.run_to_end(start_read_enriched_orders(stream, f"{run}/out", f"{run}/ckpt", available_now=True))
+    got = read_batches(spark, f"{run}/out/records").drop("batch_id")
+    # Every file is read once across the restart; the copy inside the last file collapses.
+    assert got.count() == topics.read_enriched_orders(_all(spark, FILES)).count()
+    assert sorted(r["batch_id"] for r in read_batches(spark, f"{run}/out/records").select("batch_id").distinct().collect()) == [0, 1, 2, 3]
