@@ -27,9 +27,6 @@ ENRICHED_JSON_SCHEMA = (
     f"{CORRUPT} STRING"
 )
 
-PRODUCT_TYPE = "STRUCT<id: BIGINT, name: STRING, price: DECIMAL(18,2)>"
-PRODUCTS_TYPE = f"ARRAY<{PRODUCT_TYPE}>"
-
 # Variant kinds (as named by schema_of_variant) that a JSON string or null has.
 _STRING_KINDS = ("STRING", "VOID")
 # Variant kinds a JSON number can have.

@@ -16,7 +16,7 @@ UNPRICED_PRODUCT = "unpriced_product"
 
 
 def order_check(order: Column) -> Column:
-    """First failed order check of a decoded order (see functions.json.decode_order), or null."""
+    """First failed order check of a decoded order (see functions.json.typed_order), or null."""
     return (
         F.when(order["malformed"], F.lit(MALFORMED_JSON))
         .when(order["order_id"].isNull(), F.lit(MISSING_ORDER_ID))
