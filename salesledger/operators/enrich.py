@@ -84,7 +84,12 @@ def _regrouped(orders: DataFrame, listings: DataFrame) -> DataFrame:
 
 def enrichment(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every decodable distinct record, enriched, with its refusal reason or null."""
-    return _regrouped(decodable_orders(order_topic), first_listings(catalog))
+    return enrichment_decoded(decoded_orders(order_topic), catalog)
+
+
+def enrichment_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`enrichment` on already decoded records."""
+    return _regrouped(passing_order_checks(decoded), first_listings(catalog))
 
 
 def enrich_orders(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def order_enrichment_batch(
     """
     batch = spread(batch).persist()
     write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
-    enriched = enrich.enrichment(batch, catalog)
+    decoded = topics.decoded_orders(batch).persist()
+    enriched = enrich.enrichment_decoded(decoded, catalog)
     if restamp:
         enriched = enriched.withColumn("timestamp", F.current_timestamp())
     enriched = enriched.persist()
@@ -79,7 +80,8 @@ def order_enrichment_batch(
         batch_id,
     )
     write_batch(enrich.as_enriched_records(accepted), f"{out_dir}/enriched_topic", batch_id)
-    write_batch(enrich.refused_orders(batch, catalog), f"{out_dir}/quarantine", batch_id)
+    write_batch(enrich.refused_decoded(decoded, catalog), f"{out_dir}/quarantine", batch_id)
+    decoded.unpersist()
     batch.unpersist()
     return enriched
 
