@@ -38,24 +38,28 @@ def order_reject_counts(
 def unknown_product_report(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids that decodable orders reference but the catalog lacks: orders, occurrences, first seen.
 
-    The three aggregates (copies out, per record, per id) are all keyed by
-    product id first, so when the anti-join shuffles on product id they run
-    on its partitioning without another exchange.
+    Copies are removed per record first.  Counting per (id, record) then
+    runs on that shuffle's partitioning, and the count per id is a partial
+    aggregate, so a hot id is summed up inside every task.  Only then is
+    the one-row-per-id result anti-joined with the catalog, so no join
+    partition is skewed.
     """
-    items = decodable_orders(order_topic).select(
-        *RECORD_ID, "timestamp", F.posexplode("product_ids").alias("pos", "product_id")
-    ).filter(F.col("product_id").isNotNull())
-    listed = first_listings(catalog).select(F.col("id").alias("product_id"))
-    unknown = items.join(listed, "product_id", "left_anti")
-    once = unknown.groupBy("product_id", *RECORD_ID, "pos").agg(F.min("timestamp").alias("timestamp"))
-    per_record = once.groupBy("product_id", *RECORD_ID).agg(
+    records = distinct_records(decodable_orders(order_topic))
+    items = records.select(*RECORD_ID, "timestamp", F.explode("product_ids").alias("product_id")).filter(
+        F.col("product_id").isNotNull()
+    )
+    per_record = items.groupBy("product_id", *RECORD_ID).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("timestamp")
     )
-    return per_record.groupBy("product_id").agg(
+    per_id = per_record.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("n").cast("bigint").alias("occurrences"),
         F.min("timestamp").alias("first_seen"),
     )
+    # A left join and a null test, not an anti-join: Catalyst would push an anti-join
+    # below the aggregates, back onto every item.
+    listed = first_listings(catalog).select(F.col("id").alias("product_id"), F.lit(True).alias("_listed"))
+    return per_id.join(listed, "product_id", "left").filter(F.col("_listed").isNull()).drop("_listed")
 
 
 def intake_reconciliation(
