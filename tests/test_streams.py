@@ -196,3 +196,22 @@ def test_topic_reader_resumes_from_its_position(spark):
     # Every file is read once across the restart; the copy inside the last file collapses.
     assert got.count() == topics.read_enriched_orders(_all(spark, FILES)).count()
     assert sorted(r["batch_id"] for r in read_batches(spark, f"{run}/out/records").select("batch_id").distinct().collect()) == [0, 1, 2, 3]
+
+
+def test_watermark_moves_per_micro_batch_while_the_exact_rule_is_per_record(spark):
+    # One micro-batch: the clock passes 1:05 at offset 1, so the item at offset 2 is late under the
+    # per-record rule, while Spark's watermark only moves after the micro-batch and keeps it.
+    recs = [(0, 0, 1000, [product(1, 1)]), (0, 1, 3_900_000, [product(2, 1)]), (0, 2, 2000, [product(1, 1)])]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_files(spark, f"{run}/src", [recs])
+    stream = stream_topic(spark, f"{run}/src/*")
+    hourly.run_to_end(start_watermark_sales(stream, f"{run}/wm", f"{run}/ckpt-wm", available_now=True))
+    hourly.run_to_end(
+        hourly.start_materialize_hourly_sales(
+            stream_topic(spark, f"{run}/src/*"), f"{run}/exact", f"{run}/ckpt-exact", available_now=True
+        )
+    )
+    wm = {(r[0], r[1]): r[4] for r in table(read_watermark_sales(spark, f"{run}/wm"))}
+    exact = {(r[0], r[1]): r[4] for r in table(store.read_hourly_sales(spark, f"{run}/exact"))}
+    assert wm[(0, 1)] == 2
+    assert exact[(0, 1)] == 1
