@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesledger.operators import catalog as cat_ops
 from salesledger.operators import enrich, intake, items, lookup, quality, sales, topics
 from salesledger.plans import replay
-from salesledger.plans.topic_sales import topic_hourly_sales
+from salesledger.plans.topic_sales import staged_topic_hourly_sales
 from salesledger.sources.sinks import new_run_dir
 from salesledger.sources.tables import read_catalog, read_requests, read_submissions, read_topic, table_path
 
@@ -170,7 +170,9 @@ def order_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the orders-stream-to-sales job (same result as the stream's final table)."""
-    return topic_hourly_sales(_orders(spark, base_dir), _catalog(spark, base_dir))
+    return staged_topic_hourly_sales(
+        _orders(spark, base_dir), _catalog(spark, base_dir), f"{new_run_dir(spark, 'order_topic_hourly_sales')}/staged"
+    )
 
 
 # Data quality
