@@ -113,6 +113,16 @@ def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = D
     )
 
 
+TABLE_NAME = "product_sales_info_hourly"
+
+
+def register_hourly_sales(spark: SparkSession, table_dir: str, name: str = TABLE_NAME) -> DataFrame:
+    """Make the current hourly sales table queryable by name (a temporary view), and return it."""
+    table = read_hourly_sales(spark, table_dir)
+    table.createOrReplaceTempView(name)
+    return table
+
+
 def compact(spark: SparkSession, table_dir: str) -> int:
     """Fold the deltas into a new snapshot, so readers fold only what comes after it.
 

@@ -215,3 +215,11 @@ def test_watermark_moves_per_micro_batch_while_the_exact_rule_is_per_record(spar
     exact = {(r[0], r[1]): r[4] for r in table(store.read_hourly_sales(spark, f"{run}/exact"))}
     assert wm[(0, 1)] == 2
     assert exact[(0, 1)] == 1
+
+
+def test_table_is_queryable_by_name(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hourly.enriched_batch(enriched_records(spark, FILES[0]), 0, f"{run}/table")
+    store.register_hourly_sales(spark, f"{run}/table")
+    got = spark.sql("SELECT sum(quantity) FROM product_sales_info_hourly").first()[0]
+    assert got == 4
