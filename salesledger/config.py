@@ -1,4 +1,4 @@
-"""Parameters shared by the jobs, with the defaults of the original application."""
+"""Parameters shared by the jobs: window size, grace, stream names and stream-time slicing."""
 
 from __future__ import annotations
 

@@ -131,7 +131,7 @@ def start_enrichment_time_sales(
     available_now: bool = False,
     processing_time: str | None = None,
 ):
-    """Start hourly sales windowed on enrichment time (the original application's timing)."""
+    """Start hourly sales windowed on the wall-clock time at which each order is enriched."""
     writer = orders.writeStream.foreachBatch(
         lambda df, bid: enrichment_time_batch(df, bid, catalog, table_dir, cfg)
     ).option("checkpointLocation", checkpoint_dir)
