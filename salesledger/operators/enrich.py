@@ -35,10 +35,11 @@ def passing_order_checks(decoded: DataFrame) -> DataFrame:
 def _regrouped(orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Enrich each element and rebuild each record's product list in list order.
 
-    Copies of one record collapse here: their (pos, product) slots are
-    identical, so removing repeated slots needs no separate pass.
+    Copies are removed before the explode (by an aggregate that is partial
+    before its shuffle), so every per-record list holds one copy's items,
+    bounded by the order's length, however often a record was copied.
     """
-    items = orders.select(
+    items = distinct_records(orders).select(
         *RECORD_ID,
         "key",
         "customer_id",
@@ -61,7 +62,7 @@ def _regrouped(orders: DataFrame, listings: DataFrame) -> DataFrame:
         F.any_value("customer_id").alias("customer_id"),
         F.any_value("order_id").alias("order_id"),
         F.any_value("timestamp").alias("timestamp"),
-        F.sort_array(F.array_distinct(F.collect_list(slot))).alias("_slots"),
+        F.sort_array(F.collect_list(slot)).alias("_slots"),
     )
     first_bad = F.array_position(F.transform("_slots", lambda s: s["product"].isNull()), True)
     bad_id = F.when(first_bad > 0, F.element_at("_slots", first_bad.cast("int"))["product_id"])

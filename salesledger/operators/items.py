@@ -89,14 +89,12 @@ def with_stream_time(
     (the offset for records, offset and pos for items).
 
     A running maximum over a whole topic partition would put that partition
-    (and the hot customer's) on one task.  Instead offsets are cut into
-    slices of ``cfg.offset_slice`` and rows go through one shuffle on
-    (topic, partition, slice).  After it, a single sorted window per slice yields
-    both the running maximum and whether a row repeats the one before it (a
-    copy, dropped); copies share their timestamp, so they never change a
-    maximum.  The maximum of all earlier slices comes from a per-slice table
-    (one row per slice) computed from the same shuffle output and joined
-    back on the same keys.
+    (and the hot customer's) on one task.  Instead copies are removed, offsets
+    are cut into slices of ``cfg.offset_slice`` and rows go through one
+    shuffle on (topic, partition, slice), after which a sorted window per
+    slice yields the running maximum.  The maximum of all earlier slices
+    comes from a per-slice table (one row per slice) joined back on the same
+    keys.
 
     ``carried`` optionally gives a starting clock per partition
     (columns partition, stream_time), for micro-batches that continue an
@@ -105,9 +103,10 @@ def with_stream_time(
     # Record ids are never null; saying so up front keeps Catalyst from adding a null filter to
     # one branch only, which would stop both branches from sharing the shuffle below.
     ids_known = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
-    sliced = records.filter(ids_known).withColumn(
-        "_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint")
-    )
+    # Copies go first, in an aggregate that is partial before its shuffle: even a record copied
+    # into a third of all rows collapses inside each map task instead of filling one slice's task.
+    distinct = records.filter(ids_known).dropDuplicates(["topic", "partition", *row_key])
+    sliced = distinct.withColumn("_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint"))
     # Partitioned on exactly the window and join keys, so neither needs another exchange.
     local = sliced.repartition("topic", "partition", "_slice")
     slice_max = local.groupBy("topic", "partition", "_slice").agg(F.max("timestamp").alias("_slice_max"))
@@ -117,20 +116,16 @@ def with_stream_time(
         prefix = prefix.join(
             carried.select("partition", F.col("stream_time").alias("_carried")), "partition", "left"
         ).select("topic", "partition", "_slice", F.greatest("_before", "_carried").alias("_before"))
-    in_order = Window.partitionBy("topic", "partition", "_slice").orderBy(*row_key)
-    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    repeats = F.lit(True)
-    for k in row_key:
-        repeats = repeats & (F.lag(k).over(in_order) == F.col(k))
-    local = (
-        local.withColumn("_run", F.max("timestamp").over(running))
-        .withColumn("_copy", F.coalesce(repeats, F.lit(False)))
-        .filter(~F.col("_copy"))
+    running = (
+        Window.partitionBy("topic", "partition", "_slice")
+        .orderBy(*row_key)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    local = local.withColumn("_run", F.max("timestamp").over(running))
     return (
         local.join(prefix, ["topic", "partition", "_slice"], "left")
         .withColumn("stream_time", F.greatest("_run", "_before"))
-        .drop("_slice", "_run", "_before", "_copy")
+        .drop("_slice", "_run", "_before")
     )
 
 

@@ -177,3 +177,13 @@ def test_repartitioning_changes_nothing(spark):
     many = table(sales.hourly_sales_with_grace(src.repartition(7)))
     assert one == many
     assert sum(r[4] for r in table(sales.hourly_product_sales(src))) == 120
+
+
+def test_a_record_copied_many_times_counts_once(spark):
+    value = enriched_value("order-1", [product(1, 5), product(2, 1)])
+    rows = [record(0, 7, 1000, value)] * 40 + [record(0, 8, 2000, enriched_value("order-2", [product(1, 6)]))]
+    src = topic_df(spark, rows)
+    assert table(sales.hourly_sales_with_grace(src)) == [
+        (0, 1, Decimal("6.00"), Decimal("11.00"), 2),
+        (0, 2, Decimal("1.00"), Decimal("1.00"), 1),
+    ]
