@@ -59,9 +59,20 @@ def explode_order_items(enriched_topic: DataFrame) -> DataFrame:
     )
 
 
+def distinct_items(enriched_topic: DataFrame) -> DataFrame:
+    """Items (id and price) of valid enriched records, one per (record, list position).
+
+    Copies are removed after the explode: item rows hold only fixed-width
+    columns, so this runs as a hash aggregate that is partial before its
+    shuffle.
+    """
+    items = explode_items(valid_enriched(enriched_topic, with_names=False))
+    return items.dropDuplicates([*RECORD_ID, "pos"])
+
+
 def assign_hourly_window(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Items with their epoch-aligned, half-open tumbling window."""
-    items = explode_items(distinct_records(valid_enriched(enriched_topic, with_names=False)))
+    items = distinct_items(enriched_topic)
     start = window_start(F.col("timestamp"), cfg.window_ms)
     return items.select(
         "partition",
@@ -151,8 +162,13 @@ def clocked_records(enriched_topic: DataFrame, with_names: bool = False) -> Data
 
 
 def judge_records(records: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Items of :func:`clocked_records` (or a stored copy of them) judged by the grace rule."""
-    return judged_items(with_stream_time(records, cfg), cfg)
+    """Items of :func:`clocked_records` (or a stored copy of them) judged by the grace rule.
+
+    Records are exploded before copies are removed: item rows hold only
+    fixed-width columns, so the copy removal runs as a hash aggregate.
+    """
+    items = with_stream_time(explode_items(records), cfg, row_key=("offset", "pos"))
+    return judge_items(items, cfg)
 
 
 def graced_items(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT, with_names: bool = False) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import arrival_key, window_end, window_start
-from salesledger.operators.items import explode_items, graced_items, judge_records, valid_enriched
-from salesledger.operators.topics import distinct_records
+from salesledger.operators.items import distinct_items, graced_items, judge_records
 
 SALES_COLUMNS = ["window_start", "window_end", "product_id", "latest_price", "total_price_paid", "quantity"]
 
@@ -53,7 +52,7 @@ def stream_order_key() -> Column:
 
 def enriched_items(enriched_topic: DataFrame) -> DataFrame:
     """Items of valid distinct enriched records, cut to what the fold needs."""
-    return explode_items(distinct_records(valid_enriched(enriched_topic, with_names=False)))
+    return distinct_items(enriched_topic)
 
 
 def hourly_product_sales(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:

@@ -60,9 +60,9 @@ def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerC
         F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
     )
     # Kept so that the two passes of the stream-time computation share one evaluation.
-    records = _unseen(records, clock).persist()
-    timed = with_stream_time(records, cfg, carried=clock).persist()
-    _count_items(explode_items(timed), table_dir, batch_id, cfg)
+    records = explode_items(_unseen(records, clock)).persist()
+    timed = with_stream_time(records, cfg, carried=clock, row_key=("offset", "pos")).persist()
+    _count_items(timed, table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
     timed.unpersist()
     records.unpersist()
