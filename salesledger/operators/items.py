@@ -117,7 +117,7 @@ def with_stream_time(
     # Copies go first, in an aggregate that is partial before its shuffle: even a record copied
     # into a third of all rows collapses inside each map task instead of filling one slice's task.
     distinct = records.filter(ids_known).dropDuplicates(["topic", "partition", *row_key])
-    sliced = distinct.withColumn("_slice", F.floor(F.col("offset") / F.lit(cfg.offset_slice)).cast("bigint"))
+    sliced = distinct.withColumn("_slice", F.expr(f"`offset` div {int(cfg.offset_slice)}"))
     # Partitioned on exactly the window and join keys, so neither needs another exchange.
     local = sliced.repartition("topic", "partition", "_slice")
     slice_max = local.groupBy("topic", "partition", "_slice").agg(F.max("timestamp").alias("_slice_max"))
