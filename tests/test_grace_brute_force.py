@@ -68,3 +68,26 @@ def test_grace_rule_matches_a_plain_replay(spark):
         F.unix_millis("window_start"), "product_id", "latest_price", "total_price_paid", "quantity"
     ).collect()
     assert sorted(tuple(r) for r in got) == _replay(logical)
+
+
+def test_streamed_table_matches_a_plain_replay(spark):
+    import tempfile
+
+    from salesledger.sources.tables import stream_topic
+    from salesledger.streaming import hourly, store
+
+    rows, logical = _stream(11)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Four micro-batches, each holding the next range of offsets of every partition (as a topic delivers).
+    for k in range(4):
+        part_rows = [r for r in rows if 30 * k <= r[4] < 30 * (k + 1)]
+        topic_df(spark, part_rows).coalesce(1).write.parquet(f"{run}/src/part-{k:03d}")
+    stream = stream_topic(spark, f"{run}/src/*", max_files_per_trigger=1)
+    q = hourly.start_materialize_hourly_sales(
+        stream, f"{run}/table", f"{run}/ckpt", LedgerConfig(offset_slice=8), available_now=True
+    )
+    hourly.run_to_end(q)
+    got = store.read_hourly_sales(spark, f"{run}/table").select(
+        F.unix_millis("window_start"), "product_id", "latest_price", "total_price_paid", "quantity"
+    ).collect()
+    assert sorted(tuple(r) for r in got) == _replay(logical)
