@@ -38,12 +38,16 @@ def valid_enriched(enriched_topic: DataFrame, with_names: bool = True) -> DataFr
 
 
 def explode_items(records: DataFrame) -> DataFrame:
-    """One row per product occurrence; pos is the 0-based list index."""
+    """One row per product occurrence; pos is the 0-based list index.
+
+    The product's id becomes product_id; its name (when the records carry
+    names) and price become columns of their own.
+    """
     cols = [c for c in records.columns if c != "products"]
-    return records.select(*cols, F.posexplode("products").alias("pos", "_p")).select(
-        *cols, "pos", F.col("_p.id").alias("product_id"), *[
-            F.col(f"_p.{f}").alias(f) for f in ("name", "price") if f in _fields(records, "products")
-        ]
+    fields = [f for f in ("name", "price") if f in _fields(records, "products")]
+    exploded = records.select(*cols, F.posexplode("products").alias("pos", "_p"))
+    return exploded.select(
+        *cols, "pos", F.col("_p.id").alias("product_id"), *[F.col(f"_p.{f}").alias(f) for f in fields]
     )
 
 
@@ -140,11 +144,6 @@ def with_stream_time(
     )
 
 
-def judged_items(records_with_clock: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Items of records with stream time, with window and the on-time verdict."""
-    return judge_items(explode_items(records_with_clock), cfg)
-
-
 def judge_items(items: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Items with stream time, given their window and the on-time verdict."""
     start = window_start(F.col("timestamp"), cfg.window_ms)
