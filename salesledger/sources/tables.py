@@ -62,17 +62,21 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over all cores before CPU-heavy decoding.
+def spread(df: DataFrame, fan_out: int = 8) -> DataFrame:
+    """Spread an under-split scan over more cores before CPU-heavy decoding.
 
     A large input is read in many splits and is left alone.  A table stored
     as a few unsplittable files (one row group each) would otherwise be
-    decoded by a handful of tasks; a round-robin exchange of the raw rows
-    is far cheaper than JSON parsing on one core.
+    decoded by a handful of tasks; a round-robin exchange of the raw rows is
+    far cheaper than JSON parsing on one core.  Each split is spread over at
+    most ``fan_out`` tasks, so a small micro-batch on a large cluster does
+    not turn into thousands of empty tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    target = min(cores, fan_out * max(splits, 1))
+    if target > splits:
+        return df.repartition(target)
     return df
 
 
