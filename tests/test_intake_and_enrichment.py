@@ -136,3 +136,19 @@ def test_times_are_kept(spark):
     subs = submissions_df(spark, BODIES)
     got = intake.publish_orders(subs).filter("seq = 15").select(F.unix_millis("timestamp")).first()[0]
     assert got == 4000
+
+
+def test_duplicate_listings_compare_names_exactly_and_nulls_only_with_nulls(spark):
+    cat = catalog_df(
+        spark,
+        [
+            (1, None, 5.0, 1), (1, None, 5.00, 2),
+            (2, "A", 1.0, 3), (2, "a", 1.0, 4),
+            (3, "X", None, 5), (3, "X", 0, 6),
+            (4, "Y", None, 7), (4, "Y", None, 8), (4, "Y", None, 9),
+            (5, "Z", 2.5, 10),
+        ],
+    )
+    got = {r["id"]: (r["listings"], r["kept_catalog_pos"], r["conflicting"])
+           for r in catalog.catalog_duplicate_listings(cat).collect()}
+    assert got == {1: (2, 1, False), 2: (2, 3, True), 3: (2, 5, True), 4: (3, 7, False)}
