@@ -187,3 +187,19 @@ def test_a_record_copied_many_times_counts_once(spark):
         (0, 1, Decimal("6.00"), Decimal("11.00"), 2),
         (0, 2, Decimal("1.00"), Decimal("1.00"), 1),
     ]
+
+
+def test_late_item_counts_per_partition_and_hour(spark):
+    from salesledger.operators import quality
+
+    src = enriched_records(
+        spark,
+        [(0, 0, 1000, [product(1, 1)]), (0, 1, 3_900_000, [product(1, 1)]), (0, 2, 2000, [product(1, 1), product(2, 1)])],
+    )
+    got = sorted(
+        tuple(r)
+        for r in quality.late_item_counts(src).select(
+            "partition", F.unix_millis("window_start"), "items", "late", "max_delay_ms"
+        ).collect()
+    )
+    assert got == [(0, 0, 3, 2, 3_898_000), (0, 3_600_000, 1, 0, 0)]
