@@ -41,85 +41,105 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Intake
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order per submission, with a flag for bodies that cannot be read."""
     return intake.ingest_orders(_subs(spark, base_dir))
 
 
 def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each submission's refusal reason, or null when it passes the order checks."""
     return intake.validate_orders(_subs(spark, base_dir))
 
 
 def publish_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders-stream records (customer key, JSON value) of accepted submissions."""
     return intake.publish_orders(_subs(spark, base_dir))
 
 
 # Topics
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct records of the orders stream, decoded into typed orders."""
     return topics.read_orders(_orders(spark, base_dir))
 
 
 def read_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct records of the enriched stream, with nested products decoded exactly."""
     return topics.read_enriched_orders(_enriched(spark, base_dir))
 
 
 def audit_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One audit row per distinct record of both streams, whatever its content."""
     return topics.audit_records(_orders(spark, base_dir), _enriched(spark, base_dir))
 
 
 # Catalog and enrichment
 def lookup_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalog id's first listing (lowest catalog_pos)."""
     return cat_ops.lookup_product(_catalog(spark, base_dir))
 
 
 def catalog_duplicate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids listed more than once: how often, which listing wins, whether they disagree."""
     return cat_ops.catalog_duplicate_listings(_catalog(spark, base_dir))
 
 
 def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decodable order records with each id replaced by its product, or null when unlisted."""
     return enrich.enrich_orders(_orders(spark, base_dir), _catalog(spark, base_dir))
 
 
 def reject_unknown_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order records enrichment withholds, with reason and first unknown id."""
     return enrich.reject_unknown_products(_orders(spark, base_dir), _catalog(spark, base_dir))
 
 
 def publish_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched-orders stream records of fully enriched orders."""
     return enrich.publish_enriched_orders(_orders(spark, base_dir), _catalog(spark, base_dir))
 
 
 def unknown_product_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids orders reference but the catalog lacks, with order and unit counts."""
     return quality.unknown_product_report(_orders(spark, base_dir), _catalog(spark, base_dir))
 
 
 # Items and the sales fold
 def validate_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct enriched record's refusal reason, or null when it can be folded."""
     return items.validate_enriched_orders(_enriched(spark, base_dir))
 
 
 def explode_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per product occurrence of each valid enriched order."""
     return items.explode_order_items(_enriched(spark, base_dir))
 
 
 def assign_hourly_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item with its epoch-aligned one-hour window."""
     return items.assign_hourly_window(_enriched(spark, base_dir))
 
 
 def apply_grace_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each item's stream time and on-time verdict under the five-minute grace."""
     return items.grace_verdicts(_judged(spark, base_dir, "apply_grace_period"))
 
 
 def sales_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold per product and hour (no lateness cut)."""
     return sales.sales_quantity(_enriched(spark, base_dir))
 
 
 def sales_total_paid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact total paid per product and hour (no lateness cut)."""
     return sales.sales_total_paid(_enriched(spark, base_dir))
 
 
 def sales_latest_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price of the last processed item per product and hour (no lateness cut)."""
     return sales.sales_latest_price(_enriched(spark, base_dir))
 
 
 def hourly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly per-product fold of quantity, total paid and latest price."""
     return sales.hourly_product_sales(_enriched(spark, base_dir))
 
 
@@ -130,6 +150,7 @@ def _judged(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
 
 
 def late_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items, late items and greatest delay per topic partition and hour."""
     return quality.lateness_by_hour(_judged(spark, base_dir, "late_item_counts"))
 
 
@@ -145,18 +166,22 @@ def _sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most recent hourly window of every product asked for."""
     return lookup.lookup_product_sales(_sales_table(spark, base_dir), _requests(spark, base_dir))
 
 
 def fetch_sales_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per range request, the product's windows starting within the range, oldest first."""
     return lookup.fetch_sales_windows(_sales_table(spark, base_dir), _requests(spark, base_dir))
 
 
 def sales_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request answered: latest window, or windows within the range."""
     return lookup.sales_request_answers(_sales_table(spark, base_dir), _requests(spark, base_dir))
 
 
 def latest_sales_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's most recent hourly window."""
     return lookup.latest_sales_snapshot(_sales_table(spark, base_dir))
 
 
@@ -177,12 +202,14 @@ def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Data quality
 def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refused records per stage, reason and hour."""
     return quality.order_reject_counts(
         _subs(spark, base_dir), _orders(spark, base_dir), _catalog(spark, base_dir), _enriched(spark, base_dir)
     )
 
 
 def intake_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input, accepted and refused counts of every stage."""
     return quality.intake_reconciliation(
         _subs(spark, base_dir),
         _orders(spark, base_dir),
