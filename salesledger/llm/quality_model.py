@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ def features(docs: DataFrame, buckets: int) -> DataFrame:
     rows = rows.select("row", "words", array_to_vector(F.array(*[s.cast("double") for s in statistics])).alias("structure"))
     rows = HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets).transform(rows)
     rows = Normalizer(inputCol="counts", outputCol="unit").transform(rows)
+    rows = VectorSizeHint(inputCol="structure", size=STATISTICS, handleInvalid="optimistic").transform(rows)
     rows = VectorAssembler(inputCols=["unit", "structure"], outputCol="features").transform(rows)
     return rows.select("row", "features")
 

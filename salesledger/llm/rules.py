@@ -129,6 +129,11 @@ def _best_condition(covered: DataFrame, thresholds: dict[str, list[float]]) -> C
     return best
 
 
+def _between(values: list[float]) -> list[float]:
+    """Thresholds half-way between neighbouring values, so that new documents near a class's edge stay on its side."""
+    return [(a + b) / 2 for a, b in zip(values, values[1:], strict=False)]
+
+
 def learn_rules(
     statistics: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_rules: int = 8, max_conditions: int = 3,
     min_precision: float = 0.9,
@@ -150,7 +155,7 @@ def learn_rules(
     cuts = rows.groupBy("bad").agg(*[F.percentile(F.expr(sql), at) for sql in MEASURES.values()]).collect()
     if len(cuts) < 2:
         return []
-    thresholds = {m: sorted({float(t) for row in cuts for t in row[i + 1]}) for i, m in enumerate(MEASURES)}
+    thresholds = {m: _between(sorted({float(t) for row in cuts for t in row[i + 1]})) for i, m in enumerate(MEASURES)}
 
     rules: list[Rule] = []
     while len(rules) < max_rules:
