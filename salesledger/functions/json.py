@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
-ORDER_JSON_SCHEMA = f"orderId VARIANT, productIds ARRAY<BIGINT>, {CORRUPT} STRING"
+ORDER_JSON_SCHEMA = "orderId: VARIANT, productIds: ARRAY<BIGINT>"
 ENRICHED_JSON_SCHEMA = (
-    "orderId VARIANT, "
-    "products ARRAY<STRUCT<id: BIGINT, name: VARIANT, price: VARIANT>>, "
-    f"{CORRUPT} STRING"
+    "orderId: VARIANT, "
+    "products: ARRAY<STRUCT<id: BIGINT, name: VARIANT, price: VARIANT>>"
 )
 
 # Variant kinds (as named by schema_of_variant) that a JSON string or null has.
@@ -65,9 +66,27 @@ def _variant_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def _parse_strictly(text: Column, fields: str) -> Column:
+    """Parse a document of some fields; text that is not exactly one JSON object is flagged.
+
+    Spark's parser stops at the end of the first value.  Here the document is
+    a field of an outer object, so anything behind it breaks the outer one.
+    Only further fields would fit in there; those need a brace and a comma,
+    and such texts must also be the only element of a list.
+    """
+    outer = F.concat(F.lit('{"doc":'), text, F.lit(',"end":true}'))
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    parsed = F.from_json(outer, f"doc STRUCT<{fields}>, end BOOLEAN, {CORRUPT} STRING", PARSE_OPTIONS)
+    return F.when(~F.rlike(text, F.lit(r'\}\s*,\s*"')) | alone, parsed)
+
+
+def _unreadable(j: Column) -> Column:
+    return j.isNull() | j[CORRUPT].isNotNull() | j["doc"].isNull() | j["end"].isNull()
+
+
 def parse_order(text: Column) -> Column:
     """The raw parse of an order document (input of :func:`typed_order`)."""
-    return F.from_json(text, ORDER_JSON_SCHEMA, PARSE_OPTIONS)
+    return _parse_strictly(text, ORDER_JSON_SCHEMA)
 
 
 def decode_order(text: Column) -> Column:
@@ -85,15 +104,12 @@ def typed_order(j: Column) -> Column:
     null order_id and product_ids; otherwise both are kept exactly (absent
     or JSON null fields give SQL null, an empty list stays empty).
     """
-    malformed = (
-        j.isNull()
-        | j[CORRUPT].isNotNull()
-        | ~_is_string_or_null(j["orderId"])
-    )
+    doc = j["doc"]
+    malformed = _unreadable(j) | ~_is_string_or_null(doc["orderId"])
     ok = ~malformed
     return F.struct(
-        F.when(ok, _variant_string(j["orderId"])).alias("order_id"),
-        F.when(ok, j["productIds"]).alias("product_ids"),
+        F.when(ok, _variant_string(doc["orderId"])).alias("order_id"),
+        F.when(ok, doc["productIds"]).alias("product_ids"),
         malformed.alias("malformed"),
     )
 
@@ -129,7 +145,7 @@ def _typed_product(p: Column) -> Column:
 
 def parse_enriched(text: Column) -> Column:
     """The raw parse of an enriched order document (input of :func:`typed_enriched`)."""
-    return F.from_json(text, ENRICHED_JSON_SCHEMA, PARSE_OPTIONS)
+    return _parse_strictly(text, ENRICHED_JSON_SCHEMA)
 
 
 def decode_enriched(text: Column) -> Column:
@@ -146,16 +162,16 @@ def typed_enriched(j: Column) -> Column:
     then order_id and products are null.  Otherwise null elements and null
     fields are kept, and prices are exact DECIMAL(18,2) values.
     """
-    products = j["products"]
+    doc = j["doc"]
+    products = doc["products"]
     malformed = (
-        j.isNull()
-        | j[CORRUPT].isNotNull()
-        | ~_is_string_or_null(j["orderId"])
+        _unreadable(j)
+        | ~_is_string_or_null(doc["orderId"])
         | (products.isNotNull() & ~F.forall(products, _product_is_well_typed))
     )
     ok = ~malformed
     return F.struct(
-        F.when(ok, _variant_string(j["orderId"])).alias("order_id"),
+        F.when(ok, _variant_string(doc["orderId"])).alias("order_id"),
         F.when(ok, F.transform(products, _typed_product)).alias("products"),
         malformed.alias("malformed"),
     )
