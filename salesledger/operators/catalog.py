@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesledger.sources.sinks import new_run_dir
+
 
 def first_listings(catalog: DataFrame) -> DataFrame:
     """Each id's listing with the lowest catalog_pos; later listings are ignored.
 
-    A window per id keeps the output hash-partitioned and sorted by id, so a
-    sort-merge join on id downstream reuses both without another exchange.
+    A catalog without ``catalog_pos`` is one that :func:`reduced_catalog` has
+    reduced already and is returned as it is.
     """
+    if "catalog_pos" not in catalog.columns:
+        return catalog
     w = Window.partitionBy("id").orderBy(F.col("catalog_pos").asc())
     return (
         catalog.filter(F.col("id").isNotNull())
@@ -21,6 +25,17 @@ def first_listings(catalog: DataFrame) -> DataFrame:
     )
 
 
+def reduced_catalog(catalog: DataFrame) -> DataFrame:
+    """The first listings (id, name, price), written once for a job's joins.
+
+    Joins against a written table shuffle both sides plainly, which lets
+    adaptive execution split the partitions of hot products.
+    """
+    path = f"{new_run_dir(catalog.sparkSession, 'catalog')}/listings"
+    first_listings(catalog).select("id", "name", "price").write.parquet(path)
+    return catalog.sparkSession.read.parquet(path)
+
+
 def lookup_product(catalog: DataFrame, product_id: int | None = None) -> DataFrame:
     """The product of an id, or of every id when none is given; an unlisted id gives no row."""
     listings = first_listings(catalog)

@@ -155,6 +155,20 @@ def withheld_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     return no_customer.unionByName(bad)
 
 
+def unpriced_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct records that could be enriched, but hold a product whose listing has no price.
+
+    Columns as in :func:`withheld_orders`; product_id is the first such product.
+    """
+    orders = passing_order_checks(decoded).filter(F.col("key").isNotNull())
+    listings = first_listings(catalog)
+    bad = first_bad_elements(orders, listings.filter(F.col("price").isNotNull()))
+    other_reasons = first_bad_elements(orders, listings).select(*RECORD_ID)
+    return bad.join(other_reasons, RECORD_ID, "left_anti").select(
+        *RECORD_ID, "timestamp", "order_id", F.lit(reasons.UNPRICED_PRODUCT).alias("reject_reason"), "product_id"
+    )
+
+
 def reject_unknown_products(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decodable records that enrichment withholds, with reason and first offending id."""
     return withheld_orders(order_topic, catalog).select(

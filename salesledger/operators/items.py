@@ -111,8 +111,8 @@ def with_stream_time(
     comes from a per-slice table (one row per slice) joined back on the same
     keys.
 
-    ``carried`` optionally gives a starting clock per partition
-    (columns partition, stream_time), for micro-batches that continue an
+    ``carried`` optionally gives a starting clock per topic partition
+    (columns topic, partition, stream_time), for micro-batches that continue an
     earlier stream.
     """
     # Record ids are never null; saying so up front keeps Catalyst from adding a null filter to
@@ -129,7 +129,7 @@ def with_stream_time(
     prefix = slice_max.select("topic", "partition", "_slice", F.max("_slice_max").over(earlier).alias("_before"))
     if carried is not None:
         prefix = prefix.join(
-            carried.select("partition", F.col("stream_time").alias("_carried")), "partition", "left"
+            carried.select("topic", "partition", F.col("stream_time").alias("_carried")), ["topic", "partition"], "left"
         ).select("topic", "partition", "_slice", F.greatest("_before", "_carried").alias("_before"))
     running = (
         Window.partitionBy("topic", "partition", "_slice")

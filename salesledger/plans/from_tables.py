@@ -35,6 +35,11 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_catalog(spark, table_path(base_dir, "product_catalog"))
 
 
+def _listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One listing per product, for joins."""
+    return cat_ops.reduced_catalog(_catalog(spark, base_dir))
+
+
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_requests(spark, table_path(base_dir, "sales_requests"))
 
@@ -84,22 +89,22 @@ def catalog_duplicate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable order records with each id replaced by its product, or null when unlisted."""
-    return enrich.enrich_orders(_orders(spark, base_dir), _catalog(spark, base_dir))
+    return enrich.enrich_orders(_orders(spark, base_dir), _listings(spark, base_dir))
 
 
 def reject_unknown_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order records enrichment withholds, with reason and first unknown id."""
-    return enrich.reject_unknown_products(_orders(spark, base_dir), _catalog(spark, base_dir))
+    return enrich.reject_unknown_products(_orders(spark, base_dir), _listings(spark, base_dir))
 
 
 def publish_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched-orders stream records of fully enriched orders."""
-    return enrich.publish_enriched_orders(_orders(spark, base_dir), _catalog(spark, base_dir))
+    return enrich.publish_enriched_orders(_orders(spark, base_dir), _listings(spark, base_dir))
 
 
 def unknown_product_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids orders reference but the catalog lacks, with order and unit counts."""
-    return quality.unknown_product_report(_orders(spark, base_dir), _catalog(spark, base_dir))
+    return quality.unknown_product_report(_orders(spark, base_dir), _listings(spark, base_dir))
 
 
 # Items and the sales fold
@@ -189,14 +194,14 @@ def latest_sales_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay submissions end to end, writing quarantine and sales table to a fresh folder."""
     return replay.run_order_to_hourly_sales(
-        _subs(spark, base_dir), _catalog(spark, base_dir), new_run_dir(spark, "order_to_hourly_sales")
+        _subs(spark, base_dir), _listings(spark, base_dir), new_run_dir(spark, "order_to_hourly_sales")
     )
 
 
 def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the orders-stream-to-sales job (same result as the stream's final table)."""
     return staged_topic_hourly_sales(
-        _orders(spark, base_dir), _catalog(spark, base_dir), f"{new_run_dir(spark, 'order_topic_hourly_sales')}/staged"
+        _orders(spark, base_dir), _listings(spark, base_dir), f"{new_run_dir(spark, 'order_topic_hourly_sales')}/staged"
     )
 
 
@@ -204,7 +209,7 @@ def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refused records per stage, reason and hour."""
     return quality.order_reject_counts(
-        _subs(spark, base_dir), _orders(spark, base_dir), _catalog(spark, base_dir), _enriched(spark, base_dir)
+        _subs(spark, base_dir), _orders(spark, base_dir), _listings(spark, base_dir), _enriched(spark, base_dir)
     )
 
 
@@ -213,7 +218,7 @@ def intake_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.intake_reconciliation(
         _subs(spark, base_dir),
         _orders(spark, base_dir),
-        _catalog(spark, base_dir),
+        _listings(spark, base_dir),
         _enriched(spark, base_dir),
         judged=_judged(spark, base_dir, "intake_reconciliation"),
     )

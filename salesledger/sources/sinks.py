@@ -77,6 +77,11 @@ def latest_attempts(spark: SparkSession, path: str) -> dict[int, str]:
     return best
 
 
+def latest_attempt(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    """Folder of the latest complete attempt of one micro-batch, without listing the others."""
+    return max(_complete(spark, f"{path.rstrip('/')}/batch_id={batch_id}/attempt=*"), default=None)
+
+
 def read_batches(
     spark: SparkSession, path: str, after: int | None = None, before: int | None = None
 ) -> DataFrame | None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
+from salesledger.functions.reasons import UNPRICED_PRODUCT
 from salesledger.functions.time import window_start
 from salesledger.operators import enrich, intake, topics
 from salesledger.operators.items import checked_enriched, explode_items
@@ -19,6 +20,7 @@ from salesledger.operators.sales import SALES_COLUMNS, stream_order_key
 from salesledger.sources.sinks import read_batches, write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
+from salesledger.streaming.seen import only_new, remember
 from salesledger.streaming.hourly import _trigger
 
 
@@ -66,7 +68,7 @@ def order_enrichment_batch(
     instead of the order's time, as a producer without explicit timestamps
     would.  Returns the accepted enriched orders of the batch.
     """
-    batch = spread(batch).persist()
+    batch = only_new(spread(batch), out_dir, batch_id).persist()
     write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
     decoded = topics.decoded_orders(batch).persist()
     enriched = enrich.enrichment_decoded(decoded, catalog)
@@ -81,6 +83,7 @@ def order_enrichment_batch(
     )
     write_batch(enrich.as_enriched_records(accepted), f"{out_dir}/enriched_topic", batch_id)
     write_batch(enrich.refused_decoded(decoded, catalog), f"{out_dir}/quarantine", batch_id)
+    remember(batch, out_dir, batch_id)
     decoded.unpersist()
     batch.unpersist()
     return enriched
@@ -110,10 +113,21 @@ def enrichment_time_batch(
     """Enrich a micro-batch, stamp it with the current time and fold it into the sales table.
 
     Stamps only grow, so every item is within the grace of its window and
-    none is dropped as late.
+    none is dropped as late.  Orders with a product that has no price cannot
+    be added up; they are quarantined.
     """
     enriched = order_enrichment_batch(batch, batch_id, catalog, f"{table_dir}/enrichment", restamp=True)
-    accepted = enrich.accepted_enrichment(enriched).select(
+    unpriced = F.exists("products", lambda p: p["price"].isNull())
+    publishable = enrich.accepted_enrichment(enriched)
+    first = F.filter("products", lambda p: p["price"].isNull())[0]["id"]
+    store.write_quarantine(
+        publishable.filter(unpriced).select(
+            *topics.RECORD_ID, "timestamp", "order_id", F.lit(UNPRICED_PRODUCT).alias("reject_reason"), first.alias("product_id")
+        ),
+        table_dir,
+        batch_id,
+    )
+    accepted = publishable.filter(~unpriced).select(
         "topic", "partition", "offset", "timestamp",
         F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
     )
@@ -143,22 +157,23 @@ def watermark_sales(enriched_stream: DataFrame, cfg: LedgerConfig = DEFAULT) ->
 
     The watermark trails the greatest timestamp seen in earlier micro-batches
     by the grace, over all partitions at once; rows behind it are dropped and
-    windows behind it leave the state store.  Copies of a record are removed
-    while they are within the watermark's reach.
+    windows behind it leave the state store.  Items are told apart within
+    their window, so an old item still counts, and its copies do not, for as
+    long as its window is open.
     """
     grace = f"{cfg.grace_ms} milliseconds"
     records = checked_enriched(enriched_stream).filter(F.col("reject_reason").isNull())
-    records = records.withWatermark("timestamp", grace).dropDuplicatesWithinWatermark(topics.RECORD_ID)
     items = explode_items(
-        records.select(
-            "partition", "offset", "timestamp",
+        records.withWatermark("timestamp", grace).select(
+            "topic", "partition", "offset", "timestamp",
             F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias(
                 "products"
             ),
         )
     )
     win = F.window("timestamp", f"{cfg.window_ms} milliseconds")
-    return items.groupBy(win.alias("w"), "product_id").agg(
+    items = items.withColumn("w", win).dropDuplicates([*topics.RECORD_ID, "pos", "w"])
+    return items.groupBy("w", "product_id").agg(
         F.max_by(F.col("price"), stream_order_key()).alias("latest_price"),
         F.sum("price").alias("total_price_paid"),
         F.count(F.lit(1)).alias("quantity"),

@@ -5,10 +5,9 @@ window's end plus the grace lies after the stream time of its topic
 partition, the greatest item timestamp seen there so far in offset order.
 Within a micro-batch the stream time is computed like in batch (offset
 slices, prefix maximum); across micro-batches each partition's clock is
-carried in the table's ``clock`` folder.  Offsets of one topic partition
-arrive in increasing order across micro-batches, as Kafka delivers them, so
-a record at or below a partition's last counted offset is a copy already
-counted and is skipped; copies within a micro-batch are removed by key.
+carried in the table's ``clock`` folder.  A record whose offset an earlier
+micro-batch held is a copy and is skipped, in whatever order offsets arrive;
+copies within a micro-batch are removed by key.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
-from salesledger.operators.enrich import refused_decoded
+from salesledger.operators.enrich import refused_decoded, unpriced_decoded
 from salesledger.operators.items import checked_enriched, explode_items, judge_items, with_stream_time
 from salesledger.operators.sales import stream_order_key
 from salesledger.operators.topics import RECORD_ID, audit_view, decoded_orders, distinct_records
@@ -25,16 +24,7 @@ from salesledger.plans.topic_sales import accepted_items_decoded
 from salesledger.sources.sinks import write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
-
-
-def _unseen(rows: DataFrame, clock: DataFrame | None) -> DataFrame:
-    """Rows past their partition's last counted offset."""
-    if clock is None:
-        return rows
-    last = clock.select("partition", F.col("max_offset").alias("_last_offset"))
-    return rows.join(last, "partition", "left").filter(
-        F.col("_last_offset").isNull() | (F.col("offset") > F.col("_last_offset"))
-    ).drop("_last_offset")
+from salesledger.streaming.seen import only_new, remember
 
 
 def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg: LedgerConfig) -> None:
@@ -45,7 +35,7 @@ def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:
     """Fold one micro-batch of enriched records into the table."""
     spark = batch.sparkSession
-    batch = spread(batch).persist()
+    batch = only_new(spread(batch), table_dir, batch_id).persist()
     write_batch(distinct_records(audit_view(batch)), f"{table_dir}/audit", batch_id)
     # Decoded once and kept for the quarantine, the clock and the items of this batch.
     checked = checked_enriched(batch).persist()
@@ -60,10 +50,11 @@ def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerC
         F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
     )
     # Kept so that the two passes of the stream-time computation share one evaluation.
-    records = explode_items(_unseen(records, clock)).persist()
+    records = explode_items(records).persist()
     timed = with_stream_time(records, cfg, carried=clock, row_key=("offset", "pos")).persist()
     _count_items(timed, table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
+    remember(batch, table_dir, batch_id, cfg.offset_slice)
     timed.unpersist()
     records.unpersist()
     checked.unpersist()
@@ -75,14 +66,16 @@ def orders_batch(
 ) -> None:
     """Enrich one micro-batch of order records and fold its accepted items into the table."""
     spark = batch.sparkSession
-    decoded = decoded_orders(spread(batch)).persist()
-    store.write_quarantine(refused_decoded(decoded, catalog), table_dir, batch_id)
+    decoded = decoded_orders(only_new(spread(batch), table_dir, batch_id)).persist()
+    refused = refused_decoded(decoded, catalog).unionByName(unpriced_decoded(decoded, catalog))
+    store.write_quarantine(refused, table_dir, batch_id)
     clock = store.read_clock(spark, table_dir, batch_id)
     # Kept so that the two passes of the stream-time computation share one evaluation.
-    items = _unseen(accepted_items_decoded(decoded, catalog), clock).persist()
+    items = accepted_items_decoded(decoded, catalog).persist()
     timed = with_stream_time(items, cfg, carried=clock, row_key=("offset", "pos")).persist()
     _count_items(timed, table_dir, batch_id, cfg)
     store.write_clock(spark, clock, timed, table_dir, batch_id)
+    remember(decoded, table_dir, batch_id, cfg.offset_slice)
     timed.unpersist()
     items.unpersist()
     decoded.unpersist()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesledger.operators.catalog import reduced_catalog
 from salesledger.sources.sinks import new_run_dir, read_batches
 from salesledger.sources.tables import read_catalog, stream_submissions, stream_topic, table_path
 from salesledger.streaming import hourly, store
@@ -21,11 +22,14 @@ from salesledger.streaming.flows import (
     read_watermark_sales,
 )
 
+#: Most files that a micro-batch takes, so that catching up on a long topic does not hold all of it at once.
+FILES_PER_BATCH = 1000
+
 
 def materialize_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly sales table after streaming the whole enriched topic."""
     run = new_run_dir(spark, "materialize_hourly_sales")
-    source = stream_topic(spark, table_path(base_dir, "enriched_topic"))
+    source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
     q = hourly.start_materialize_hourly_sales(source, f"{run}/table", f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
     return store.read_hourly_sales(spark, f"{run}/table")
@@ -34,8 +38,8 @@ def materialize_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_topic_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly sales table after streaming the whole orders topic through enrichment."""
     run = new_run_dir(spark, "order_topic_to_hourly_sales")
-    source = stream_topic(spark, table_path(base_dir, "order_topic"))
-    catalog = read_catalog(spark, table_path(base_dir, "product_catalog"))
+    source = stream_topic(spark, table_path(base_dir, "order_topic"), FILES_PER_BATCH)
+    catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
     q = hourly.start_order_topic_to_hourly_sales(
         source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True
     )
@@ -46,7 +50,7 @@ def order_topic_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame
 def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted orders after streaming every submission through intake."""
     run = new_run_dir(spark, "order_intake")
-    source = stream_submissions(spark, table_path(base_dir, "order_submissions"))
+    source = stream_submissions(spark, table_path(base_dir, "order_submissions"), FILES_PER_BATCH)
     q = start_order_intake(source, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
     return read_batches(spark, f"{run}/accepted").select("seq", "customer_id", "order_id", "product_ids", "ts")
@@ -55,8 +59,8 @@ def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched orders after streaming the whole orders topic through enrichment."""
     run = new_run_dir(spark, "order_enrichment")
-    source = stream_topic(spark, table_path(base_dir, "order_topic"))
-    catalog = read_catalog(spark, table_path(base_dir, "product_catalog"))
+    source = stream_topic(spark, table_path(base_dir, "order_topic"), FILES_PER_BATCH)
+    catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
     q = start_order_enrichment(source, catalog, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
     return read_batches(spark, f"{run}/accepted").select(
@@ -67,7 +71,7 @@ def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_sales_watermark_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly sales kept by Spark's own event-time watermark (one global clock per micro-batch)."""
     run = new_run_dir(spark, "hourly_sales_watermark_stream")
-    source = stream_topic(spark, table_path(base_dir, "enriched_topic"))
+    source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
     q = start_watermark_sales(source, f"{run}/table", f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
     return read_watermark_sales(spark, f"{run}/table")
@@ -76,8 +80,8 @@ def hourly_sales_watermark_stream(spark: SparkSession, base_dir: str) -> DataFra
 def hourly_sales_by_enrichment_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly sales windowed on the wall-clock time at which each order was enriched."""
     run = new_run_dir(spark, "hourly_sales_by_enrichment_time")
-    source = stream_topic(spark, table_path(base_dir, "order_topic"))
-    catalog = read_catalog(spark, table_path(base_dir, "product_catalog"))
+    source = stream_topic(spark, table_path(base_dir, "order_topic"), FILES_PER_BATCH)
+    catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
     q = start_enrichment_time_sales(source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
     return store.read_hourly_sales(spark, f"{run}/table")

@@ -1,0 +1,53 @@
+"""Which offsets of a topic a job has consumed, so that a copy in a later micro-batch is not consumed again.
+
+Kept as ranges per topic partition.  Offsets need not arrive in order: gaps stay
+open until their records come, and neighbouring ranges merge, so the table is
+about as long as there are partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salesledger.config import DEFAULT
+from salesledger.sources.sinks import write_batch
+from salesledger.streaming.store import read_before
+
+PARTITION = ["topic", "partition"]
+
+
+def _ranges(records: DataFrame, offset_slice: int) -> DataFrame:
+    """Unbroken ranges of the records' offsets, found slice by slice so that no task gets a whole hot partition."""
+    offsets = records.select(*PARTITION, "offset", F.expr(f"`offset` div {int(offset_slice)}").alias("slice")).distinct()
+    in_order = Window.partitionBy(*PARTITION, "slice").orderBy("offset")
+    run = F.col("offset") - F.row_number().over(in_order)
+    ranges = offsets.withColumn("run", run).groupBy(*PARTITION, "slice", "run")
+    return ranges.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).select(*PARTITION, "first", "last")
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*PARTITION).orderBy("first", "last")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
+    groups = starts.withColumn("group", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return groups.groupBy(*PARTITION, "group").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("group")
+
+
+def only_new(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The records of a micro-batch that no earlier one held."""
+    seen = read_before(batch.sparkSession, f"{folder}/seen", batch_id)
+    if seen is None:
+        return batch
+    b, s = batch.alias("b"), seen.alias("s")
+    same = [F.col(f"b.{c}") == F.col(f"s.{c}") for c in PARTITION]
+    return b.join(s, [*same, F.expr("b.offset between s.first and s.last")], "left_anti")
+
+
+def remember(batch: DataFrame, folder: str, batch_id: int, offset_slice: int = DEFAULT.offset_slice) -> None:
+    """Add a micro-batch's offsets to those seen before it."""
+    ranges = _ranges(batch, offset_slice)
+    seen = read_before(batch.sparkSession, f"{folder}/seen", batch_id)
+    if seen is not None:
+        ranges = ranges.unionByName(seen.select(*PARTITION, "first", "last"))
+    write_batch(_merged(ranges).coalesce(1), f"{folder}/seen", batch_id)

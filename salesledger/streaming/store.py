@@ -5,8 +5,10 @@ Layout under the table folder:
 * ``deltas/batch_id=<n>/``  - what micro-batch n adds per (window_start,
   product_id): items, exact price sum, and the latest price with its
   arrival key.
-* ``clock/batch_id=<n>/``   - per topic partition, the greatest offset and
-  the stream time after micro-batch n (cumulative, one row per partition).
+* ``clock/batch_id=<n>/``   - per topic partition, the stream time after
+  micro-batch n (cumulative, one row per partition).
+* ``seen/batch_id=<n>/``    - the offsets consumed up to micro-batch n, as
+  ranges per topic partition.
 * ``quarantine/batch_id=<n>/`` - refused records with their reason.
 * ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
 * ``snapshot/batch_id=<n>/`` - written by :func:`compact`: the fold of all
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import window_end
-from salesledger.sources.sinks import latest_attempts, read_batches, write_batch
+from salesledger.sources.sinks import latest_attempt, latest_attempts, read_batches, write_batch
 
 DELTA_COLUMNS = ["window_start", "product_id", "quantity", "total_price_paid", "latest_key", "latest_price"]
 DELTA_SCHEMA = (
@@ -54,28 +56,31 @@ def write_quarantine(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     write_batch(rows, f"{table_dir}/quarantine", batch_id)
 
 
+def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the latest batch before ``batch_id`` left under ``path``.
+
+    That is nearly always the batch just before, which is looked up by name;
+    only where it is missing are all batches listed.
+    """
+    previous = latest_attempt(spark, path, batch_id - 1)
+    if previous is None and batch_id > 0:
+        earlier = {b: folder for b, folder in latest_attempts(spark, path).items() if b < batch_id}
+        previous = earlier[max(earlier)] if earlier else None
+    return None if previous is None else spark.read.parquet(previous)
+
+
 def read_clock(spark: SparkSession, table_dir: str, before_batch: int) -> DataFrame | None:
-    """Per partition (max_offset, stream_time) as left by the latest batch before ``before_batch``."""
-    earlier = [b for b in latest_attempts(spark, f"{table_dir}/clock") if b < before_batch]
-    if not earlier:
-        return None
-    last = max(earlier)
-    return read_batches(spark, f"{table_dir}/clock", after=last - 1, before=last + 1).select(
-        "partition", "max_offset", "stream_time"
-    )
+    """Per topic partition, the stream time as left by the latest batch before ``before_batch``."""
+    return read_before(spark, f"{table_dir}/clock", before_batch)
 
 
 def write_clock(
     spark: SparkSession, previous: DataFrame | None, counted: DataFrame, table_dir: str, batch_id: int
 ) -> None:
-    """Carry the clock forward: greatest offset and stream time per partition so far."""
-    now = counted.groupBy("partition").agg(
-        F.max("offset").alias("max_offset"), F.max("timestamp").alias("stream_time")
-    )
+    """Carry the clock forward: the stream time per topic partition so far."""
+    now = counted.groupBy("topic", "partition").agg(F.max("timestamp").alias("stream_time"))
     if previous is not None:
-        now = now.unionByName(previous).groupBy("partition").agg(
-            F.max("max_offset").alias("max_offset"), F.max("stream_time").alias("stream_time")
-        )
+        now = now.unionByName(previous).groupBy("topic", "partition").agg(F.max("stream_time").alias("stream_time"))
     write_batch(now.coalesce(1), f"{table_dir}/clock", batch_id)
 
 
@@ -113,7 +118,7 @@ def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = D
     )
 
 
-TABLE_NAME = "product_sales_info_hourly"
+TABLE_NAME = "hourly_sales"
 
 
 def register_hourly_sales(spark: SparkSession, table_dir: str, name: str = TABLE_NAME) -> DataFrame:

@@ -12,7 +12,7 @@ from salesledger.plans import replay
 
 from rows import catalog_df, record, submissions_df, topic_df
 
-CATALOG = [(1, "Product 1", 12.50, 1), (2, "Product 2", 50.00, 2), (3, "Product 3", 100.00, 3), (1, "PRODUCT 1", 99.00, 4),
+CATALOG = [(1, "Desk lamp", 18.40, 1), (2, "Wool scarf", 31.00, 2), (3, "Oak shelf", 74.00, 3), (1, "DESK LAMP", 21.00, 4),
            (4, "No price", None, 5)]
 
 BODIES = [
@@ -51,7 +51,7 @@ def test_order_checks(spark):
 def test_first_listing_wins(spark):
     cat = catalog_df(spark, CATALOG)
     got = {r["id"]: (r["name"], r["price"]) for r in catalog.lookup_product(cat).collect()}
-    assert got[1] == ("Product 1", Decimal("12.50"))
+    assert got[1] == ("Desk lamp", Decimal("18.40"))
     assert catalog.lookup_product(cat, 99).count() == 0
     dup = catalog.catalog_duplicate_listings(cat).collect()
     assert [(r["id"], r["listings"], r["kept_catalog_pos"], r["conflicting"]) for r in dup] == [(1, 2, 1, True)]
@@ -93,7 +93,7 @@ def test_enriched_records_read_back_with_prices(spark):
     published = enrich.publish_enriched_orders(orders, cat)
     back = {r["offset"]: r for r in topics.read_enriched_orders(published).collect()}
     assert [(p["id"], p["price"]) for p in back[11]["products"]] == [
-        (3, Decimal("100.00")), (1, Decimal("12.50")), (1, Decimal("12.50"))
+        (3, Decimal("74.00")), (1, Decimal("18.40")), (1, Decimal("18.40"))
     ]
     assert back[14]["products"][0]["price"] is None
     assert not any(r["malformed"] for r in back.values())
@@ -106,8 +106,8 @@ def test_submission_replay_counts_resubmissions_and_prices_from_the_catalog(spar
         F.unix_millis("window_start").alias("ws"), "product_id", "latest_price", "total_price_paid", "quantity"
     ).collect()
     assert sorted(tuple(r) for r in rows) == [
-        (0, 1, Decimal("12.50"), Decimal("50.00"), 4),
-        (0, 3, Decimal("100.00"), Decimal("200.00"), 2),
+        (0, 1, Decimal("18.40"), Decimal("73.60"), 4),
+        (0, 3, Decimal("74.00"), Decimal("148.00"), 2),
     ]
     withheld = {r["seq"]: r["reject_reason"] for r in replay.withheld_submissions(subs, cat).collect()}
     assert withheld[10] == "missing_customer_id"
@@ -152,3 +152,13 @@ def test_duplicate_listings_compare_names_exactly_and_nulls_only_with_nulls(spar
     got = {r["id"]: (r["listings"], r["kept_catalog_pos"], r["conflicting"])
            for r in catalog.catalog_duplicate_listings(cat).collect()}
     assert got == {1: (2, 1, False), 2: (2, 3, True), 3: (2, 5, True), 4: (3, 7, False)}
+
+
+def test_json_is_judged_strictly(spark):
+    """Deliberately broken documents, made up for the test."""
+    good = ['{"orderId":"a","productIds":[1]}', ' {"productIds":[],"orderId":"}, \\"x"} ', '{"x":{"y":1},"orderId":"a","productIds":[1]}']
+    bad = ["{'orderId':'a','productIds':[1]}", good[0] + " x", good[0] + good[0], good[0] + ',"x":1', good[0] + ',{"x":1}',
+           '{"orderId":"a","productIds":[1],"x":NaN}', "[1]", "5", '"a"', good[0] + "}", good[0] + ',"end":true}', '{"orderId":"a"']
+    subs = submissions_df(spark, [(i, "c", text, 0) for i, text in enumerate(good + bad)])
+    got = [r["reject_reason"] for r in intake.validate_orders(subs).orderBy("seq").collect()]
+    assert got == [None] * len(good) + ["malformed_json"] * len(bad)

@@ -21,21 +21,21 @@ def test_items_of_several_customers_merge_per_product(spark):
     src = enriched_records(
         spark,
         [
-            (0, 0, 1000, [product(1, 100.0), product(2, 300.0)]),
-            (0, 1, 2000, [product(1, 100.0)]),
+            (0, 0, 1000, [product(1, 42.0), product(2, 27.5)]),
+            (0, 1, 2000, [product(1, 42.0)]),
         ],
     )
     assert table(sales.hourly_product_sales(src)) == [
-        (0, 1, Decimal("100.00"), Decimal("200.00"), 2),
-        (0, 2, Decimal("300.00"), Decimal("300.00"), 1),
+        (0, 1, Decimal("42.00"), Decimal("84.00"), 2),
+        (0, 2, Decimal("27.50"), Decimal("27.50"), 1),
     ]
 
 
 def test_hour_boundary(spark):
-    src = enriched_records(spark, [(0, 0, 3_599_999, [product(1, 100.0)]), (0, 1, 3_600_000, [product(1, 100.0)])])
+    src = enriched_records(spark, [(0, 0, 3_599_999, [product(1, 42.0)]), (0, 1, 3_600_000, [product(1, 42.0)])])
     assert table(sales.hourly_product_sales(src)) == [
-        (0, 1, Decimal("100.00"), Decimal("100.00"), 1),
-        (3_600_000, 1, Decimal("100.00"), Decimal("100.00"), 1),
+        (0, 1, Decimal("42.00"), Decimal("42.00"), 1),
+        (3_600_000, 1, Decimal("42.00"), Decimal("42.00"), 1),
     ]
     win = items.assign_hourly_window(src).select(
         F.unix_millis("window_start").alias("s"), F.unix_millis("window_end").alias("e")

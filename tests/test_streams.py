@@ -221,5 +221,59 @@ def test_table_is_queryable_by_name(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     hourly.enriched_batch(enriched_records(spark, FILES[0]), 0, f"{run}/table")
     store.register_hourly_sales(spark, f"{run}/table")
-    got = spark.sql("SELECT sum(quantity) FROM product_sales_info_hourly").first()[0]
+    got = spark.sql("SELECT sum(quantity) FROM hourly_sales").first()[0]
     assert got == 4
+
+
+def test_offsets_may_arrive_out_of_order_and_copies_in_later_batches_do_not_count(spark):
+    files = [
+        [(0, 0, 1000, [product(1, 1)]), (0, 2, 1000, [product(1, 1)])],
+        [(0, 1, 1000, [product(1, 1)]), (0, 3, 1000, [product(1, 1)])],
+        [(0, 0, 1000, [product(1, 1)]), (0, 2, 1000, [product(1, 1)])],
+    ]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_files(spark, f"{run}/src", files)
+    for _ in range(2):  # the second start finds nothing new
+        stream = stream_topic(spark, f"{run}/src/*", max_files_per_trigger=1)
+        hourly.run_to_end(hourly.start_materialize_hourly_sales(stream, f"{run}/table", f"{run}/ckpt", available_now=True))
+        assert table(store.read_hourly_sales(spark, f"{run}/table")) == [(0, 1, Decimal("1.00"), Decimal("4.00"), 4)]
+
+
+def test_watermark_job_keeps_old_items_of_open_hours(spark):
+    minute = 60_000
+    files = [
+        [(0, 0, 10 * minute, [product(1, 1)])],
+        [(0, 1, 52 * minute, [product(1, 1)])],
+        [(0, 2, 20 * minute, [product(1, 1)]), (0, 2, 20 * minute, [product(1, 1)])],
+        [(0, 3, 70 * minute, [product(2, 1)])],
+        [(0, 4, 71 * minute, [product(2, 1)])],  # a new watermark acts one micro-batch later
+        [(0, 5, 30 * minute, [product(1, 1)])],  # after the grace
+    ]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_files(spark, f"{run}/src", files)
+    stream = stream_topic(spark, f"{run}/src/*", max_files_per_trigger=1)
+    hourly.run_to_end(start_watermark_sales(stream, f"{run}/table", f"{run}/ckpt", available_now=True))
+    assert {(r[0], r[1]): r[4] for r in table(read_watermark_sales(spark, f"{run}/table"))} == {(0, 1): 3, (60 * minute, 2): 2}
+
+
+def test_enrichment_and_sales_from_orders_account_for_every_record(spark):
+    from rows import catalog_df, record, topic_df
+    from salesledger.sources.sinks import read_batches
+    from salesledger.streaming.flows import enrichment_time_batch, order_enrichment_batch
+
+    catalog = catalog_df(spark, [(1, "Mug", 8.0, 1), (2, "No price", None, 2)])
+    order = lambda offset, ids: record(0, offset, 1000, f'{{"orderId":"o{offset}","productIds":{ids}}}', topic="orders")
+    batches = [[order(0, [1]), order(2, [2, 1])], [order(0, [1]), order(1, [1, 1]), order(3, [9, 2])]]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, rows in enumerate(batches):
+        df = topic_df(spark, rows)
+        hourly.orders_batch(df, i, catalog, f"{run}/sales")
+        order_enrichment_batch(df, i, catalog, f"{run}/enriched").unpersist()
+        enrichment_time_batch(df, i, catalog, f"{run}/timed")
+    reasons = {(r.offset, r.reject_reason) for r in read_batches(spark, f"{run}/sales/quarantine").collect()}
+    assert reasons == {(2, "unpriced_product"), (3, "unknown_product")}
+    for name in ("sales", "timed"):
+        rows = table(store.read_hourly_sales(spark, f"{run}/{name}"))
+        assert [r[1:] for r in rows] == [(1, Decimal("8.00"), Decimal("24.00"), 3)]
+    published = read_batches(spark, f"{run}/enriched/enriched_topic").select("offset").collect()
+    assert sorted(r.offset for r in published) == [0, 1, 2]
