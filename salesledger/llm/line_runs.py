@@ -81,7 +81,7 @@ def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
 
 def _copied_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """``from_pos`` to ``to_pos`` of each run of lines that an earlier place already holds."""
-    stretches = _stretches(_lines(docs), min_words)
+    stretches = _stretches(staged(_lines(docs), "line_runs"), min_words)
     # The shortest runs with enough words that start, or end, at each line: longer copies are made up of them.
     whole = Window.partitionBy(*DOC, "stretch")
     onward = whole.orderBy(F.col("after") - F.col("words")).rangeBetween(0, min_words - 1)
