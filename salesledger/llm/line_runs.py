@@ -135,7 +135,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = _copied_lines(docs, min_words).groupBy(*DOC).agg(
         F.collect_list(F.struct("from_pos", "to_pos")).alias("runs"), F.sum("n").alias("n")
     )
-    runs = staged(runs, "line_runs")
+    # Hashing the short runs spares sorting the texts, and the plan is the same at every size.
+    runs = staged(runs, "line_runs").hint("shuffle_hash")
     doc, version = _key(docs)
     both = docs.join(runs, (doc == runs["doc"]) & (version == runs["version"]), "left")
     kept = F.filter(
