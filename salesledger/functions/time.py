@@ -32,6 +32,11 @@ def window_end(start: Column, window_ms: int = DEFAULT.window_ms) -> Column:
     return start + F.expr(f"INTERVAL {window_ms} MILLISECONDS")
 
 
+def utc_date(ts: Column) -> Column:
+    """The calendar day in UTC, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(ts) / 86_400_000).cast("int"))
+
+
 def add_ms(ts: Column, ms: int) -> Column:
     return ts + F.expr(f"INTERVAL {ms} MILLISECONDS")
 

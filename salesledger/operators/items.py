@@ -11,9 +11,9 @@ from salesledger.functions.time import add_ms, window_end, window_start
 from salesledger.operators.topics import RECORD_ID, decoded_enriched, distinct_records
 
 
-def checked_enriched(enriched_topic: DataFrame) -> DataFrame:
+def checked_enriched(enriched_topic: DataFrame, with_digest: bool = False) -> DataFrame:
     """Decoded enriched records (copies not yet removed) with their refusal reason or null."""
-    d = decoded_enriched(enriched_topic)
+    d = decoded_enriched(enriched_topic, with_digest)
     return d.withColumn(
         "reject_reason",
         reasons.enriched_check(F.struct(F.col("malformed"), F.col("products"))),

@@ -451,3 +451,69 @@ SELECT partition, "offset", timestamp, TRY(decode(key)) AS customer_id,
        malformed
 FROM en_checked
 """
+
+CUSTOMER_SPEND_SQL = f"""
+WITH paid AS (
+  SELECT r.customer_id, (i.timestamp AT TIME ZONE 'UTC')::DATE AS day, i.price
+  FROM ({EXPLODED_ORDER_ITEMS_SQL}) i JOIN ({TOPIC_ENRICHED_SQL}) r USING (partition, "offset")
+  WHERE r.customer_id IS NOT NULL
+)
+SELECT customer_id, 'day' AS period, day AS period_start, sum(price)::DECIMAL(28,2) AS total_paid FROM paid GROUP BY ALL
+UNION ALL
+SELECT customer_id, 'month', date_trunc('month', day)::DATE, sum(price)::DECIMAL(28,2) FROM paid GROUP BY ALL
+"""
+
+RESENT_SALES_SQL = f"""
+WITH items AS ({EXPLODED_ORDER_ITEMS_SQL}),
+valid AS (SELECT partition, "offset" FROM ({ENRICHED_REJECT_REASONS_SQL}) WHERE reject_reason IS NULL),
+sent AS (SELECT DISTINCT partition, "offset", key, value FROM enriched_topic JOIN valid USING (partition, "offset")),
+resent AS (
+  SELECT partition, "offset" FROM sent
+  QUALIFY row_number() OVER (PARTITION BY partition, key, value ORDER BY "offset") > 1
+)
+SELECT make_timestamp((epoch_ms(timestamp) - epoch_ms(timestamp) % 3600000) * 1000) AS window_start, product_id,
+       count(*) AS resent_quantity, sum(price)::DECIMAL(28,2) AS resent_total
+FROM items JOIN resent USING (partition, "offset") GROUP BY 1, 2
+"""
+
+PRICE_DRIFT_SQL = f"""
+WITH drifts AS (
+  SELECT make_timestamp((epoch_ms(i.timestamp) - epoch_ms(i.timestamp) % 3600000) * 1000) AS window_start,
+         i.product_id, c.price AS catalog_price, i.price - c.price AS drift
+  FROM ({EXPLODED_ORDER_ITEMS_SQL}) i LEFT JOIN ({FIRST_LISTINGS_SQL}) c ON c.id = i.product_id
+)
+SELECT window_start, product_id, catalog_price, count(*) AS quantity, min(drift)::DECIMAL(19,2) AS min_drift,
+       max(drift)::DECIMAL(19,2) AS max_drift, sum(drift)::DECIMAL(29,2) AS total_drift
+FROM drifts GROUP BY 1, 2, 3
+"""
+
+_CHARGED_PRICES = f"""
+  SELECT product_id, timestamp, price FROM ({EXPLODED_ORDER_ITEMS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY product_id, timestamp ORDER BY partition DESC, "offset" DESC, pos DESC) = 1
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT * FROM ({_CHARGED_PRICES})
+  QUALIFY lag(price) OVER (PARTITION BY product_id ORDER BY timestamp) IS DISTINCT FROM price
+)
+SELECT product_id, timestamp AS valid_from,
+       lead(timestamp) OVER (PARTITION BY product_id ORDER BY timestamp) AS valid_to, price
+FROM changes
+"""
+
+PAST_PRICE_ORDERS_SQL = f"""
+WITH orders AS ({ACCEPTED_ENRICHMENT_SQL}), charged AS ({_CHARGED_PRICES}),
+items AS (
+  SELECT partition, "offset", timestamp, pos, products[pos] AS p
+  FROM (SELECT *, unnest(range(1, len(products) + 1)) AS pos FROM orders)
+),
+lists AS (
+  SELECT i.partition, i."offset",
+         list({{'id': p.id, 'name': p.name, 'price': coalesce(c.price, p.price)}} ORDER BY pos) AS products
+  FROM items i ASOF LEFT JOIN charged c ON c.product_id = i.p.id AND i.timestamp >= c.timestamp
+  GROUP BY ALL
+)
+SELECT o.customer_id, o.order_id, coalesce(l.products, o.products) AS products, partition, "offset", o.timestamp
+FROM orders o LEFT JOIN lists l USING (partition, "offset")
+"""

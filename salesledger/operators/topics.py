@@ -48,10 +48,15 @@ def decoded_orders(records: DataFrame) -> DataFrame:
     )
 
 
-def decoded_enriched(records: DataFrame) -> DataFrame:
-    """Enriched topic rows with the value decoded (copies not yet removed)."""
+def decoded_enriched(records: DataFrame, with_digest: bool = False) -> DataFrame:
+    """Enriched topic rows with the value decoded (copies not yet removed).
+
+    ``with_digest`` adds the SHA-256 of the value as it was sent.
+    """
     rows = records.select("topic", "partition", "offset", "timestamp", "key", "value")
     rows = evaluate_once(rows, parse_enriched(utf8_text(F.col("value"))), "_json")
+    if with_digest:
+        rows = rows.withColumn("digest", F.sha2("value", 256))
     rows = evaluate_once(rows.drop("value"), typed_enriched(F.col("_json")), "_order")
     return rows.select(
         "topic",
@@ -63,6 +68,7 @@ def decoded_enriched(records: DataFrame) -> DataFrame:
         F.col("_order.order_id").alias("order_id"),
         F.col("_order.products").alias("products"),
         F.col("_order.malformed").alias("malformed"),
+        *(["digest"] if with_digest else []),
     )
 
 

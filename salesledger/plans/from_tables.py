@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators import catalog as cat_ops
-from salesledger.operators import enrich, intake, items, lookup, quality, sales, topics
+from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, topics
 from salesledger.plans import replay
 from salesledger.plans.topic_sales import staged_topic_hourly_sales
 from salesledger.sources.sinks import new_run_dir
@@ -159,6 +159,44 @@ def late_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.lateness_by_hour(_judged(spark, base_dir, "late_item_counts"))
 
 
+# Money and prices
+
+
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for steps that use it more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def customer_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each customer paid per day and per month."""
+    return spend.customer_daily_spend(_enriched(spark, base_dir))
+
+
+def resent_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The part of each product's hourly sales that comes from orders delivered again."""
+    return spend.resent_order_sales(_written(spend.sent_records(_enriched(spark, base_dir)), "resent_order_sales"))
+
+
+def enriched_vs_catalog_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the prices copied into orders lie from today's catalog, per product and hour."""
+    return prices.price_drift(_enriched(spark, base_dir), _listings(spark, base_dir))
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's periods of equal price, from what customers were charged."""
+    return prices.price_history(_enriched(spark, base_dir))
+
+
+def order_replay_at_past_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders stream enriched at the prices charged when each order was placed."""
+    orders = enrich.order_enrichment(_orders(spark, base_dir), _listings(spark, base_dir))
+    charged = prices.charged_prices(_enriched(spark, base_dir))
+    job = "order_replay_at_past_prices"
+    return prices.at_past_prices(_written(orders, job), _written(charged, job))
+
+
 # The hourly sales table and its reads
 def hourly_sales_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the hourly sales table (in a fresh folder) with a replay of the enriched stream."""

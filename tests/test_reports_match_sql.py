@@ -36,6 +36,11 @@ CASES = {
     "order_topic_hourly_sales": (q.order_topic_hourly_sales, sql.TOPIC_SALES_SQL),
     "order_reject_counts": (q.order_reject_counts, sql.REJECT_COUNTS_SQL),
     "intake_reconciliation": (q.intake_reconciliation, sql.RECONCILIATION_SQL),
+    "customer_daily_spend": (q.customer_daily_spend, sql.CUSTOMER_SPEND_SQL),
+    "resent_order_sales": (q.resent_order_sales, sql.RESENT_SALES_SQL),
+    "enriched_vs_catalog_price_drift": (q.enriched_vs_catalog_price_drift, sql.PRICE_DRIFT_SQL),
+    "product_price_history": (q.product_price_history, sql.PRICE_HISTORY_SQL),
+    "order_replay_at_past_prices": (q.order_replay_at_past_prices, sql.PAST_PRICE_ORDERS_SQL),
     "audit_records": (q.audit_records, sql.AUDIT_RECORDS_SQL),
 }
 
