@@ -212,16 +212,11 @@ def order_enrichment(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def refused_orders(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Quarantine rows of the enrichment stage: every refused distinct record with its reason.
+def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Quarantine rows of the enrichment stage: every refused distinct record of ``decoded`` with its reason.
 
     Columns: topic, partition, offset, timestamp, order_id, reject_reason, product_id.
     """
-    return refused_decoded(decoded_orders(order_topic), catalog)
-
-
-def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`refused_orders` on already decoded records."""
     undecodable = distinct_records(decoded).select(
         *RECORD_ID,
         "timestamp",

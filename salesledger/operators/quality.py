@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import window_start
 from salesledger.operators.catalog import first_listings
-from salesledger.operators.enrich import decodable_orders, refused_orders
+from salesledger.operators.enrich import decodable_orders, refused_decoded
 from salesledger.operators.intake import checked_submissions
 from salesledger.operators.items import checked_enriched, graced_items
-from salesledger.operators.topics import RECORD_ID, decoded_orders, distinct_records
+from salesledger.operators.topics import RECORD_ID, distinct_records
 
 HOUR_MS = 3_600_000
 
 
 def order_reject_counts(
-    submissions: DataFrame, order_topic: DataFrame, catalog: DataFrame, enriched_topic: DataFrame
+    submissions: DataFrame, orders: DataFrame, catalog: DataFrame, enriched_topic: DataFrame
 ) -> DataFrame:
-    """Refused records per stage, reason and hour, across intake, enrichment and aggregation."""
+    """Refused records per stage, reason and hour, across intake, enrichment and aggregation.
+
+    ``orders`` holds the distinct decoded records of the orders topic; it is
+    read several times, so give a written table.
+    """
     intake = checked_submissions(submissions).filter(F.col("reject_reason").isNotNull()).select(
         F.lit("intake").alias("stage"), "reject_reason", F.col("ts").alias("at")
     )
-    enrichment = refused_orders(order_topic, catalog).select(
+    enrichment = refused_decoded(orders, catalog).select(
         F.lit("enrichment").alias("stage"), "reject_reason", F.col("timestamp").alias("at")
     )
     aggregation = distinct_records(checked_enriched(enriched_topic)).filter(
@@ -64,7 +68,7 @@ def unknown_product_report(order_topic: DataFrame, catalog: DataFrame) -> DataFr
 
 def intake_reconciliation(
     submissions: DataFrame,
-    order_topic: DataFrame,
+    orders: DataFrame,
     catalog: DataFrame,
     enriched_topic: DataFrame,
     cfg: LedgerConfig = DEFAULT,
@@ -72,6 +76,7 @@ def intake_reconciliation(
 ) -> DataFrame:
     """Input, accepted and refused counts of each stage; refused = input - accepted everywhere.
 
+    ``orders`` is as in :func:`order_reject_counts`.
     ``judged`` optionally gives the enriched stream's items already judged
     by the grace rule (for example from staged records).
     """
@@ -79,8 +84,8 @@ def intake_reconciliation(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
     ).select(F.lit("intake").alias("stage"), "*")
-    records = distinct_records(decoded_orders(order_topic)).select(F.lit(1).alias("_in"), F.lit(0).alias("_out"))
-    refused = refused_orders(order_topic, catalog).select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
+    records = orders.select(F.lit(1).alias("_in"), F.lit(0).alias("_out"))
+    refused = refused_decoded(orders, catalog).select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
     enrichment = records.unionByName(refused).agg(
         F.sum("_in").alias("input_count"), (F.sum("_in") - F.sum("_out")).alias("accepted")
     ).select(F.lit("enrichment").alias("stage"), "*")

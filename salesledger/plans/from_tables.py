@@ -44,6 +44,13 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_requests(spark, table_path(base_dir, "sales_requests"))
 
 
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, to keep it and to use it more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Intake
 def ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed order per submission, with a flag for bodies that cannot be read."""
@@ -56,24 +63,14 @@ def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders-stream records (customer key, JSON value) of accepted submissions."""
-    return intake.publish_orders(_subs(spark, base_dir))
+    """Write the accepted submissions as records of the orders stream (customer key, JSON value)."""
+    return _written(intake.publish_orders(_subs(spark, base_dir)), "publish_orders")
 
 
 # Topics
-def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct records of the orders stream, decoded into typed orders."""
-    return topics.read_orders(_orders(spark, base_dir))
-
-
-def read_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct records of the enriched stream, with nested products decoded exactly."""
-    return topics.read_enriched_orders(_enriched(spark, base_dir))
-
-
 def audit_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One audit row per distinct record of both streams, whatever its content."""
-    return topics.audit_records(_orders(spark, base_dir), _enriched(spark, base_dir))
+    """Write the audit table: one row per distinct record of both streams, whatever its content."""
+    return _written(topics.audit_records(_orders(spark, base_dir), _enriched(spark, base_dir)), "audit_records")
 
 
 # Catalog and enrichment
@@ -93,13 +90,15 @@ def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_unknown_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order records enrichment withholds, with reason and first unknown id."""
-    return enrich.reject_unknown_products(_orders(spark, base_dir), _listings(spark, base_dir))
+    """Write the order records that enrichment withholds, with reason and first unknown id."""
+    withheld = enrich.reject_unknown_products(_orders(spark, base_dir), _listings(spark, base_dir))
+    return _written(withheld, "reject_unknown_products")
 
 
 def publish_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched-orders stream records of fully enriched orders."""
-    return enrich.publish_enriched_orders(_orders(spark, base_dir), _listings(spark, base_dir))
+    """Write the fully enriched orders as records of the enriched-orders stream."""
+    records = enrich.publish_enriched_orders(_orders(spark, base_dir), _listings(spark, base_dir))
+    return _written(records, "publish_enriched_orders")
 
 
 def unknown_product_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,8 +108,10 @@ def unknown_product_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Items and the sales fold
 def validate_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct enriched record's refusal reason, or null when it can be folded."""
-    return items.validate_enriched_orders(_enriched(spark, base_dir))
+    """Each distinct enriched record's refusal reason, or null when it can be folded; refused ones are quarantined."""
+    verdicts = _written(items.validate_enriched_orders(_enriched(spark, base_dir)), "validate_enriched_orders")
+    _written(verdicts.where("reject_reason IS NOT NULL"), "enriched_quarantine")
+    return verdicts
 
 
 def explode_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,13 +163,6 @@ def late_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Money and prices
 
 
-def _written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a fresh folder and read back, for steps that use it more than once."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def customer_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each customer paid per day and per month."""
     return spend.customer_daily_spend(_enriched(spark, base_dir))
@@ -244,10 +238,15 @@ def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Data quality
+
+
+def _decoded_orders(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """The distinct records of the orders topic, decoded once for all the checks of a report."""
+    return _written(topics.distinct_records(topics.decoded_orders(_orders(spark, base_dir))), job)
 def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refused records per stage, reason and hour."""
     return quality.order_reject_counts(
-        _subs(spark, base_dir), _orders(spark, base_dir), _listings(spark, base_dir), _enriched(spark, base_dir)
+        _subs(spark, base_dir), _decoded_orders(spark, base_dir, "order_reject_counts"), _listings(spark, base_dir), _enriched(spark, base_dir)
     )
 
 
@@ -255,7 +254,7 @@ def intake_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input, accepted and refused counts of every stage."""
     return quality.intake_reconciliation(
         _subs(spark, base_dir),
-        _orders(spark, base_dir),
+        _decoded_orders(spark, base_dir, "intake_reconciliation"),
         _listings(spark, base_dir),
         _enriched(spark, base_dir),
         judged=_judged(spark, base_dir, "intake_reconciliation"),

@@ -18,6 +18,8 @@ from salesledger.streaming.flows import (
     start_enrichment_time_sales,
     start_order_enrichment,
     start_order_intake,
+    start_read_enriched_orders,
+    start_read_orders,
     start_watermark_sales,
     read_watermark_sales,
 )
@@ -26,6 +28,24 @@ from salesledger.streaming.flows import (
 FILES_PER_BATCH = 1000
 
 
+def _read_topic(spark: SparkSession, base_dir: str, topic: str, start) -> DataFrame:
+    run = new_run_dir(spark, f"read_{topic}")
+    source = stream_topic(spark, table_path(base_dir, topic), FILES_PER_BATCH)
+    hourly.run_to_end(start(source, run, f"{run}/checkpoint", available_now=True))
+    # A record may be copied in a later micro-batch.
+    return read_batches(spark, f"{run}/records").drop("batch_id").dropDuplicates(["partition", "offset"])
+
+
+def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders topic, consumed from its earliest record and decoded into typed orders."""
+    return _read_topic(spark, base_dir, "order_topic", start_read_orders)
+
+
+def read_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched topic, consumed from its earliest record, with nested products decoded exactly."""
+    return _read_topic(spark, base_dir, "enriched_topic", start_read_enriched_orders)
+
+
 def materialize_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly sales table after streaming the whole enriched topic."""
     run = new_run_dir(spark, "materialize_hourly_sales")

@@ -6,14 +6,15 @@ import pytest
 
 from salesledger.operators import reference_sql as sql
 from salesledger.plans import from_tables as q
+from salesledger.streaming import jobs
 
 from compare import assert_same, duck
 
 CASES = {
     "ingest_orders": (q.ingest_orders, sql.SUBMISSION_ORDERS_SQL),
     "validate_orders": (q.validate_orders, sql.SUBMISSION_REJECT_REASONS_SQL),
-    "read_orders": (q.read_orders, sql.TOPIC_ORDERS_SQL),
-    "read_enriched_orders": (q.read_enriched_orders, sql.TOPIC_ENRICHED_SQL),
+    "read_orders": (jobs.read_orders, sql.TOPIC_ORDERS_SQL),
+    "read_enriched_orders": (jobs.read_enriched_orders, sql.TOPIC_ENRICHED_SQL),
     "enrich_orders": (q.enrich_orders, sql.ENRICHED_ORDERS_SQL),
     "lookup_product": (q.lookup_product, sql.FIRST_LISTINGS_SQL),
     "catalog_duplicate_listings": (q.catalog_duplicate_listings, sql.DUPLICATE_LISTINGS_SQL),

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from salesledger.config import LedgerConfig
 from salesledger.operators import sales
+from salesledger.plans import from_tables
 from salesledger.sources.tables import stream_topic
 from salesledger.streaming import hourly, store
 from salesledger.streaming.flows import read_watermark_sales, start_watermark_sales
 
-from rows import enriched_records, product
+from rows import catalog_df, enriched_records, product, record, topic_df
 
 
 def table(df):
@@ -277,3 +278,13 @@ def test_enrichment_and_sales_from_orders_account_for_every_record(spark):
         assert [r[1:] for r in rows] == [(1, Decimal("8.00"), Decimal("24.00"), 3)]
     published = read_batches(spark, f"{run}/enriched/enriched_topic").select("offset").collect()
     assert sorted(r.offset for r in published) == [0, 1, 2]
+
+
+def test_reports_keep_what_they_publish(spark, tmp_path):
+    """Jobs that publish or quarantine leave their rows in the shared folder and return them from there."""
+    order = '{"orderId": "a", "productIds": [1, 9]}'
+    topic_df(spark, [record(0, 0, 0, order, topic="orders")]).write.parquet(f"{tmp_path}/order_topic.parquet")
+    catalog_df(spark, [(1, "x", 2, 1)]).write.parquet(f"{tmp_path}/product_catalog.parquet")
+    withheld = from_tables.reject_unknown_products(spark, str(tmp_path))
+    assert [(r["order_id"], r["product_id"]) for r in withheld.collect()] == [("a", 9)]
+    assert withheld.inputFiles() and all("/reject_unknown_products/run-" in f for f in withheld.inputFiles())
