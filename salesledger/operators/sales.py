@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import arrival_key, window_end, window_start
-from salesledger.operators.items import distinct_items, graced_items, judge_records
+from salesledger.operators.items import distinct_items, graced_items
 
 SALES_COLUMNS = ["window_start", "window_end", "product_id", "latest_price", "total_price_paid", "quantity"]
 
@@ -76,9 +76,3 @@ def hourly_sales_with_grace(enriched_topic: DataFrame, cfg: LedgerConfig = DEFAU
     """The hourly sales table: items on time under the per-record grace rule, folded."""
     items = graced_items(enriched_topic, cfg).filter(F.col("on_time"))
     return fold_hourly(items, stream_order_key(), cfg)
-
-
-def hourly_sales_from_records(records: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """The hourly sales table from records of ``items.clocked_records`` (for example a staged copy)."""
-    items = judge_records(records, cfg).filter(F.col("on_time"))
-    return fold_hourly(items, stream_order_key(), cfg)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def before_cutover(records: DataFrame, cutover: dt.datetime) -> DataFrame:
+    """Per topic partition, the records before the first offset whose time is at or after ``cutover``."""
+    later = records.filter(F.col("timestamp") >= F.lit(cutover))
+    first = later.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
+    kept = records.join(first, ["topic", "partition"], "left").filter("_first is null or offset < _first")
+    return kept.select(*records.columns)
+
+
 def decoded_orders(records: DataFrame) -> DataFrame:
     """Order topic rows with the key as text and the value decoded (copies not yet removed)."""
     rows = records.select("topic", "partition", "offset", "timestamp", "key", "value")

@@ -217,6 +217,13 @@ def sales_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.sales_request_answers(_sales_table(spark, base_dir), _requests(spark, base_dir))
 
 
+def sales_answers_at_request_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request answered from the sales table as it stood when the request was made."""
+    job = "sales_answers_at_request_time"
+    steps = _written(lookup.sales_steps(_judged(spark, base_dir, job)), job)
+    return lookup.sales_answers_at_request_time(steps, _requests(spark, base_dir))
+
+
 def latest_sales_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product's most recent hourly window."""
     return lookup.latest_sales_snapshot(_sales_table(spark, base_dir))

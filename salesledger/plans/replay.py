@@ -10,9 +10,11 @@ from salesledger.functions import reasons
 from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.items import clocked_records
-from salesledger.operators.sales import fold_hourly, hourly_sales_from_records
+from salesledger.operators.items import clocked_records, judge_records
+from salesledger.operators.sales import fold_hourly, stream_order_key
 from salesledger.sources.sinks import read_latest_version, write_version
+from salesledger.streaming import store
+from salesledger.streaming.seen import remember
 
 
 def _submission_items(submissions: DataFrame) -> DataFrame:
@@ -96,11 +98,13 @@ def run_order_to_hourly_sales(
 
 
 def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Replay the whole enriched stream into the hourly sales table, replacing its contents.
+    """Replay enriched records into the hourly sales table, replacing its contents, and return the table.
 
-    Applies the exact per-record grace rule.  The result is written as a new
-    version of the table, which readers (:func:`read_latest_version`) take
-    from then on; earlier versions stay untouched.  Returns the table read back.
+    Applies the exact per-record grace rule.  This is the table that
+    :mod:`salesledger.streaming.hourly` keeps current: the load leaves each
+    partition's clock and consumed offsets behind, so a stream that carries on
+    neither reopens a window nor counts a loaded record again.  Earlier
+    contents stay untouched in their own folders.
 
     The grace rule reads the records twice (once for the per-slice clock,
     once for the items).  Decoding the JSON is the costly part, so the
@@ -108,8 +112,13 @@ def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: Le
     ``staged`` folder; the clock pass then reads only four of their columns.
     """
     spark = enriched_topic.sparkSession
-    write_version(hourly_sales_from_records(stage_records(enriched_topic, f"{table_dir}/staged"), cfg), table_dir)
-    return read_latest_version(spark, table_dir)
+    records = stage_records(enriched_topic, f"{table_dir}/staged")
+    contents = store.new_contents(table_dir)
+    store.write_clock(spark, None, records, contents, store.LOADED)
+    remember(enriched_topic, contents, store.LOADED, cfg.offset_slice)
+    on_time = judge_records(records, cfg).filter(F.col("on_time"))
+    store.load(store.fold_deltas(on_time, stream_order_key()), contents)
+    return store.read_hourly_sales(spark, table_dir, cfg)
 
 
 def stage_records(enriched_topic: DataFrame, folder: str) -> DataFrame:

@@ -117,6 +117,7 @@ def enrichment_time_batch(
     be added up; they are quarantined.
     """
     enriched = order_enrichment_batch(batch, batch_id, catalog, f"{table_dir}/enrichment", restamp=True)
+    table_dir = store.current(batch.sparkSession, table_dir)
     unpriced = F.exists("products", lambda p: p["price"].isNull())
     publishable = enrich.accepted_enrichment(enriched)
     first = F.filter("products", lambda p: p["price"].isNull())[0]["id"]

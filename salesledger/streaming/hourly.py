@@ -35,6 +35,7 @@ def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:
     """Fold one micro-batch of enriched records into the table."""
     spark = batch.sparkSession
+    table_dir = store.current(spark, table_dir)
     batch = only_new(spread(batch), table_dir, batch_id).persist()
     write_batch(distinct_records(audit_view(batch)), f"{table_dir}/audit", batch_id)
     # Decoded once and kept for the quarantine, the clock and the items of this batch.
@@ -66,6 +67,7 @@ def orders_batch(
 ) -> None:
     """Enrich one micro-batch of order records and fold its accepted items into the table."""
     spark = batch.sparkSession
+    table_dir = store.current(spark, table_dir)
     decoded = decoded_orders(only_new(spread(batch), table_dir, batch_id)).persist()
     refused = refused_decoded(decoded, catalog).unionByName(unpriced_decoded(decoded, catalog))
     store.write_quarantine(refused, table_dir, batch_id)
@@ -88,11 +90,22 @@ def start_materialize_hourly_sales(
     cfg: LedgerConfig = DEFAULT,
     available_now: bool = False,
     processing_time: str | None = None,
+    name: str | None = None,
 ):
-    """Start the job that keeps the table at ``table_dir`` current from the enriched stream."""
-    writer = enriched_stream.writeStream.foreachBatch(
-        lambda df, bid: enriched_batch(df, bid, table_dir, cfg)
-    ).option("checkpointLocation", checkpoint_dir)
+    """Start the job that keeps the table at ``table_dir`` current from the enriched stream.
+
+    With a ``name``, ``global_temp.<name>`` shows the table as of the latest
+    micro-batch.  Stop the job while past records are loaded into its table.
+    """
+
+    def run(df: DataFrame, bid: int) -> None:
+        enriched_batch(df, bid, table_dir, cfg)
+        if name:
+            store.register_hourly_sales(df.sparkSession, table_dir, name)
+
+    if name:
+        store.register_hourly_sales(enriched_stream.sparkSession, table_dir, name)
+    writer = enriched_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     writer = _trigger(writer, available_now, processing_time)
     return writer.start()
 

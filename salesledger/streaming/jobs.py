@@ -8,12 +8,16 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators.catalog import reduced_catalog
+from salesledger.operators.topics import before_cutover
+from salesledger.plans.replay import run_hourly_sales_backfill
 from salesledger.sources.sinks import new_run_dir, read_batches
-from salesledger.sources.tables import read_catalog, stream_submissions, stream_topic, table_path
-from salesledger.streaming import hourly, store
+from salesledger.sources.tables import read_catalog, read_topic, stream_submissions, stream_topic, table_path
+from salesledger.streaming import hourly, product_orders, store
 from salesledger.streaming.flows import (
     start_enrichment_time_sales,
     start_order_enrichment,
@@ -50,11 +54,40 @@ def materialize_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly sales table after streaming the whole enriched topic."""
     run = new_run_dir(spark, "materialize_hourly_sales")
     source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
-    q = hourly.start_materialize_hourly_sales(source, f"{run}/table", f"{run}/checkpoint", available_now=True)
+    q = hourly.start_materialize_hourly_sales(
+        source, f"{run}/table", f"{run}/checkpoint", available_now=True, name=store.TABLE_NAME
+    )
     hourly.run_to_end(q)
     return store.read_hourly_sales(spark, f"{run}/table")
 
 
+def hourly_sales_handover(
+    spark: SparkSession, base_dir: str, cutover: dt.datetime = dt.datetime(2026, 3, 9, 12, 30, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Load the records before ``cutover`` as one batch, then let the stream carry on in the same table.
+
+    The stream starts at the topic's earliest record; what was loaded is skipped.
+    """
+    run, path = new_run_dir(spark, "hourly_sales_handover"), table_path(base_dir, "enriched_topic")
+    run_hourly_sales_backfill(before_cutover(read_topic(spark, path), cutover), f"{run}/table")
+    source = stream_topic(spark, path, FILES_PER_BATCH)
+    q = hourly.start_materialize_hourly_sales(
+        source, f"{run}/table", f"{run}/checkpoint", available_now=True, name=store.TABLE_NAME
+    )
+    hourly.run_to_end(q)
+    return store.with_live_quantity(spark, f"{run}/table")
+
+
+def orders_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accepted orders and units every listed product has, after streaming the whole orders topic."""
+    run = new_run_dir(spark, "orders_per_product")
+    source = stream_topic(spark, table_path(base_dir, "order_topic"), FILES_PER_BATCH)
+    catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
+    q = product_orders.start_product_orders(source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True)
+    hourly.run_to_end(q)
+    return product_orders.read_product_orders(catalog, f"{run}/table")
+
+
 def order_topic_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly sales table after streaming the whole orders topic through enrichment."""
     run = new_run_dir(spark, "order_topic_to_hourly_sales")

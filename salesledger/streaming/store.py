@@ -13,6 +13,9 @@ Layout under the table folder:
 * ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
 * ``snapshot/batch_id=<n>/`` - written by :func:`compact`: the fold of all
   deltas up to batch n, with arrival keys, so readers fold only newer deltas.
+* ``contents=<id>/`` - written when past records are loaded as a whole
+  (:func:`load`): the same folders once more, with the loaded records as batch
+  -1.  The latest complete load is the table; micro-batches carry on in it.
 
 Every write goes to a fresh ``attempt=<id>`` folder inside its batch folder
 and readers take each batch's latest complete attempt, so a retried batch
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.functions.time import window_end
-from salesledger.sources.sinks import latest_attempt, latest_attempts, read_batches, write_batch
+from salesledger.sources.sinks import fresh_id, latest_attempt, latest_attempts, read_batches, write_batch
 
 DELTA_COLUMNS = ["window_start", "product_id", "quantity", "total_price_paid", "latest_key", "latest_price"]
 DELTA_SCHEMA = (
@@ -38,6 +41,29 @@ DELTA_SCHEMA = (
 )
 
 
+#: The batch number of loaded records: before every micro-batch.
+LOADED = -1
+
+
+def new_contents(table_dir: str) -> str:
+    """A folder for contents that will replace the table's once :func:`load` has completed them."""
+    return f"{table_dir}/contents={fresh_id()}"
+
+
+def load(deltas: DataFrame, contents: str) -> None:
+    """Complete new contents with the fold of all loaded items; from then on they are the table.
+
+    Their clock and consumed offsets must have been written before.
+    """
+    write_batch(deltas.select(*DELTA_COLUMNS), f"{contents}/snapshot", LOADED)
+
+
+def current(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the table's present contents: its latest complete load, or its own folder if there is none."""
+    loaded = latest_attempt(spark, f"{table_dir}/contents=*/snapshot", LOADED)
+    return loaded.rpartition("/snapshot/")[0] if loaded else table_dir
+
+
 def fold_deltas(items: DataFrame, order_key) -> DataFrame:
     """Deltas of one micro-batch from its counted items (window_start, product_id, price)."""
     return items.groupBy("window_start", "product_id").agg(
@@ -90,6 +116,8 @@ def _folded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
     upto = max(snapshots) if snapshots else -1
     batches = latest_attempts(spark, f"{table_dir}/deltas")
     last = max([upto, *batches])
+    if snapshots and last == upto:
+        return spark.read.parquet(snapshots[upto]).select(*DELTA_COLUMNS), last
     parts = spark.createDataFrame([], DELTA_SCHEMA)
     if snapshots:
         parts = parts.unionByName(spark.read.parquet(snapshots[upto]).select(*DELTA_COLUMNS))
@@ -106,8 +134,11 @@ def _folded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
 
 
 def read_hourly_sales(spark: SparkSession, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """The hourly sales table: the latest snapshot folded with every newer micro-batch's deltas."""
-    folded, _ = _folded(spark, table_dir)
+    """The hourly sales table: the latest snapshot folded with every newer micro-batch's deltas.
+
+    A table that nothing was written to yet has no rows.
+    """
+    folded, _ = _folded(spark, current(spark, table_dir))
     return folded.select(
         "window_start",
         window_end(F.col("window_start"), cfg.window_ms).alias("window_end"),
@@ -122,12 +153,27 @@ TABLE_NAME = "hourly_sales"
 
 
 def register_hourly_sales(spark: SparkSession, table_dir: str, name: str = TABLE_NAME) -> DataFrame:
-    """Make the current hourly sales table queryable by name (a temporary view), and return it."""
+    """Make the hourly sales table queryable as ``global_temp.<name>`` in every session of the application.
+
+    The view shows the table as of now.  Streaming jobs that are given a name
+    renew it after each micro-batch.
+    """
     table = read_hourly_sales(spark, table_dir)
-    table.createOrReplaceTempView(name)
+    table.createOrReplaceGlobalTempView(name)
     return table
 
 
+def with_live_quantity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The hourly sales table with ``live_quantity``, the units that came after the last load."""
+    sales = read_hourly_sales(spark, table_dir)
+    loaded = latest_attempt(spark, f"{current(spark, table_dir)}/snapshot", LOADED)
+    if loaded is None:
+        return sales.withColumn("live_quantity", F.col("quantity"))
+    before = spark.read.parquet(loaded).select("window_start", "product_id", F.col("quantity").alias("_loaded"))
+    live = F.col("quantity") - F.coalesce("_loaded", F.lit(0))
+    return sales.join(before, ["window_start", "product_id"], "left").select(*sales.columns, live.alias("live_quantity"))
+
+
 def compact(spark: SparkSession, table_dir: str) -> int:
     """Fold the deltas into a new snapshot, so readers fold only what comes after it.
 
@@ -135,6 +181,7 @@ def compact(spark: SparkSession, table_dir: str) -> int:
     only and writes a new snapshot folder; readers switch to it once its
     write is complete.  Returns the last batch it covers.
     """
+    table_dir = current(spark, table_dir)
     folded, upto = _folded(spark, table_dir)
     write_batch(folded.select(*DELTA_COLUMNS), f"{table_dir}/snapshot", upto)
     return upto

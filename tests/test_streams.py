@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from salesledger.config import LedgerConfig
 from salesledger.operators import sales
+from salesledger.operators.topics import before_cutover
 from salesledger.plans import from_tables
+from salesledger.plans.replay import run_hourly_sales_backfill
 from salesledger.sources.tables import stream_topic
-from salesledger.streaming import hourly, store
+from salesledger.streaming import hourly, product_orders, store
 from salesledger.streaming.flows import read_watermark_sales, start_watermark_sales
 
-from rows import catalog_df, enriched_records, product, record, topic_df
+from rows import at, catalog_df, enriched_records, product, record, topic_df
 
 
 def table(df):
@@ -112,7 +114,7 @@ def test_compaction_keeps_the_table(spark):
 
 def _orders_capture(spark, folder):
     """A small orders topic capture: accepted, unknown-product, keyless and broken records (all made up)."""
-    from rows import catalog_df, record, topic_df
+    from rows import at, catalog_df, record, topic_df
 
     rows = [
         record(0, 0, 1000, '{"orderId":"a","productIds":[1,2,2]}', topic="orders"),
@@ -218,12 +220,57 @@ def test_watermark_moves_per_micro_batch_while_the_exact_rule_is_per_record(spar
     assert exact[(0, 1)] == 1
 
 
-def test_table_is_queryable_by_name(spark):
+def test_named_table_shows_every_micro_batch(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    hourly.enriched_batch(enriched_records(spark, FILES[0]), 0, f"{run}/table")
-    store.register_hourly_sales(spark, f"{run}/table")
-    got = spark.sql("SELECT sum(quantity) FROM hourly_sales").first()[0]
-    assert got == 4
+    units = lambda: spark.sql("SELECT sum(quantity) FROM global_temp.sold").first()[0]
+    store.register_hourly_sales(spark, f"{run}/table", "sold")
+    assert units() is None  # nothing was written yet
+    for upto, expected in ((1, 4), (2, 6)):
+        _write_files(spark, f"{run}/src", FILES[upto - 1 : upto], first=upto)
+        stream = stream_topic(spark, f"{run}/src/*", max_files_per_trigger=1)
+        q = hourly.start_materialize_hourly_sales(stream, f"{run}/table", f"{run}/ckpt", available_now=True, name="sold")
+        hourly.run_to_end(q)
+        assert units() == expected
+
+
+def test_stream_and_replay_keep_one_table(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table_dir = f"{run}/table"
+
+    def current():
+        return table(store.read_hourly_sales(spark, table_dir))
+
+    # The stream's first batch, a replay that replaces it, and the stream again with copies of what was loaded.
+    hourly.enriched_batch(enriched_records(spark, [(0, 9, 1000, [product(7, 7)])]), 0, table_dir)
+    assert current() == [(0, 7, Decimal("7.00"), Decimal("7.00"), 1)]
+    run_hourly_sales_backfill(_all(spark, FILES[:2]), table_dir)
+    assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES[:2])))
+    for i in (1, 2, 3):
+        hourly.enriched_batch(enriched_records(spark, FILES[i]), i, table_dir)
+    assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES)))
+    live = {(r.window_start.timestamp(), r.product_id): r.live_quantity for r in store.with_live_quantity(spark, table_dir).collect()}
+    # Of files 2 and 3, which came after the load: 99 and 9 in the first hour, products 2 and 3 in the second.
+    assert live == {(0, 1): 1, (0, 2): 1, (3600, 1): 0, (3600, 2): 1, (3600, 3): 1}
+    store.compact(spark, table_dir)
+    assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES)))
+
+
+def test_cutover_splits_each_partition_at_its_first_late_record(spark):
+    records = enriched_records(spark, [(0, 0, 1000, []), (0, 1, 9000, []), (0, 2, 2000, []), (1, 0, 3000, [])])
+    kept = before_cutover(records, at(9000)).select("partition", "offset").collect()
+    assert sorted(map(tuple, kept)) == [(0, 0), (1, 0)]
+
+
+def test_orders_per_product_over_two_batches(spark):
+    catalog = catalog_df(spark, [(1, "Pen", 2, 1), (1, "Pen again", 3, 2), (2, None, None, 3), (3, "Ink", 1, 4)])
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    order = lambda offset, ids: record(0, offset, 1000, '{"orderId": "a", "productIds": %s}' % ids, topic="orders")
+    first = [order(0, "[1, 1, 2]"), order(0, "[1, 1, 2]"), order(1, "[1, 99]"), order(2, "[]")]
+    again = [order(0, "[1, 1, 2]"), order(3, "[1]"), order(4, "[1, null]"), record(0, 5, 1000, "{bad", topic="orders")]
+    for i, rows in enumerate((first, again)):
+        product_orders.product_orders_batch(topic_df(spark, rows), i, catalog, run)
+    got = product_orders.read_product_orders(catalog, run).collect()
+    assert sorted(map(tuple, got)) == [(1, "Pen", 2, 3), (2, None, 1, 1), (3, "Ink", 0, 0)]
 
 
 def test_offsets_may_arrive_out_of_order_and_copies_in_later_batches_do_not_count(spark):
@@ -258,7 +305,7 @@ def test_watermark_job_keeps_old_items_of_open_hours(spark):
 
 
 def test_enrichment_and_sales_from_orders_account_for_every_record(spark):
-    from rows import catalog_df, record, topic_df
+    from rows import at, catalog_df, record, topic_df
     from salesledger.sources.sinks import read_batches
     from salesledger.streaming.flows import enrichment_time_batch, order_enrichment_batch
 
