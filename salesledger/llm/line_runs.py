@@ -1,24 +1,31 @@
-"""Removes passages that repeat across documents, by a suffix array over their sequences of lines.
-
-Each document is a sequence of line ids.  Prefix doubling ranks all suffixes by
-their first 1, 2, 4, ... lines: a round sorts the pairs of ranks that lie next
-to each other and numbers them in that order.  Suffixes with the same rank form
-an interval of the suffix array whose members share that many lines, and two
-overlapping ranks tell whether any number of lines in between agree.  Runs that
-hold enough words and lie in the same interval are copies; all but the first
-are deleted.  Everything is DataFrame operations.
+"""Removes passages that repeat across documents, by hashes of every stretch of so many words.
+
+Two places hold the same passage where their windows of ``min_words`` words are
+equal, so all windows of a longer copy are equal too, wherever it starts in a
+line.  To spare hashing and comparing every window, some words are anchors,
+chosen by their own content, so copies have the same anchors.  Only windows
+whose first anchor occurs again, with the words behind it, can have a copy.
+Words in windows that an earlier place holds are deleted.  Everything is
+DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.texts import SPACES, staged
+from salesledger.llm.texts import SPACES, let, staged
 
 #: A document is told apart by its id and its text, so rows that share an id stay separate.
 DOC = ["doc", "version"]
 
+#: One word in so many is an anchor, and it is compared together with the words behind it, so many in all.
+ANCHOR_EVERY = 12
+ANCHOR_WORDS = 8
+
+#: Splits a text in front of every word, so that a piece is a word with the white space behind it.
+BEFORE_WORDS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
+
 
 def _key(docs: DataFrame) -> list[Column]:
     """Documents come in the order of their ids; a null id comes last."""
@@ -26,125 +33,137 @@ def _key(docs: DataFrame) -> list[Column]:
     return [F.coalesce(docs["doc_id"].cast("long"), last).alias("doc"), F.xxhash64(docs["text"]).alias("version")]
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its place among those lines (``i``), in the text (``pos``), id and words."""
-    described = F.transform(
-        F.split(docs["text"].cast("string"), "\n"),
-        lambda line, pos: F.struct(
-            pos.alias("pos"),
-            F.xxhash64(line).alias("line"),
-            F.hash(line).alias("check"),
-            F.size(F.array_remove(F.split(line, SPACES), "")).alias("words"),
-        ),
-    )
-    rows = docs.select(*_key(docs), F.posexplode(F.filter(described, lambda x: x["words"] > 0)).alias("i", "x"))
-    return rows.distinct().select(*DOC, "i", "x.*")
+def _words(docs: DataFrame) -> Column:
+    return F.array_remove(F.split(docs["text"].cast("string"), SPACES), "")
 
 
-def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
-    """Unbroken stretches of lines that each occur more than once, where they hold enough words.
+def _anchors(words: Column, min_words: int) -> Column:
+    """``start`` to ``at`` are the windows whose first anchor is the word ``at``; ``gram`` hashes the words from there.
 
-    A line that occurs once ends every match, so nothing else can be part of a copy.
+    A window without an anchor has its own first word as one.
     """
-    often = lines.groupBy("line", "check").count().where("count > 1").select("line", "check")
-    shared = staged(lines.join(staged(often, "line_runs"), ["line", "check"]), "line_runs")
-    in_doc = Window.partitionBy(*DOC).orderBy("i")
-    marked = shared.withColumn("stretch", F.col("i") - F.row_number().over(in_doc))
-    whole = Window.partitionBy(*DOC, "stretch")
-    so_far = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        marked.withColumn("total", F.sum("words").over(whole))
-        .where(F.col("total") >= min_words)
-        .withColumn("after", F.sum("words").over(so_far))
-        .drop("total")
-    )
-
+    held = min(ANCHOR_WORDS, min_words)
+    reach = min_words - held + 1  # an anchor and the words behind it lie in the windows of so many starts
+    end = F.size(words) - held + 1
+
+    def with_gaps(chosen: Column) -> Column:
+        def own(at: Column, j: Column) -> Column:
+            after = F.coalesce(F.get(chosen, j + 1), end)
+            return F.when(after - at > reach, F.sequence(at + 1, after - reach)).otherwise(F.array().cast("array<int>"))
+
+        return F.array_sort(F.concat(F.filter(chosen, lambda at: at >= 0), F.flatten(F.transform(chosen, own))))
+
+    def described(every: Column) -> Column:
+        return F.transform(
+            every,
+            lambda at, j: F.struct(
+                F.greatest(F.coalesce(F.get(every, j - 1) + 1, F.lit(0)), at - reach + 1).alias("start"),
+                at.alias("at"),
+                F.xxhash64(F.slice(words, at + 1, held)).alias("gram"),
+            ),
+        )
+
+    picked = F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.hash(F.get(words, i)) % ANCHOR_EVERY == 0)
+    return let(let(F.concat(F.array(F.lit(-1)), picked), with_gaps), described)
+
+
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Hashes of the windows that may have a copy, each with the place (``i``) of its first word."""
+    anchors = F.when(F.size("words") >= min_words, let(F.col("words"), lambda w: _anchors(w, min_words)))
+    rows = docs.select(*_key(docs), _words(docs).alias("words")).select(*DOC, F.explode(anchors).alias("a"))
+    rows = staged(rows.select(*DOC, "a.*"), "line_runs")
+    often = staged(rows.groupBy("gram").count().where("count > 1").select("gram"), "line_runs")
+    starts = rows.join(often, "gram").groupBy(*DOC).agg(F.collect_set(F.struct("start", "at")).alias("starts"))
+    starts = staged(starts, "line_runs").hint("shuffle_hash")
+    doc, version = _key(docs)
+    both = docs.join(starts, (doc == starts["doc"]) & (version == starts["version"]))
+
+    def hashed(words: Column) -> Column:
+        last = F.size(words) - min_words
+        places = F.flatten(F.transform(
+            F.filter("starts", lambda s: s["start"] <= last), lambda s: F.sequence(s["start"], F.least(s["at"], last))
+        ))
+        return F.transform(places, lambda i: let(
+            F.slice(words, i + 1, min_words),
+            lambda x: F.struct(i.alias("i"), F.xxhash64(x).alias("window"), F.hash(x).alias("check")),
+        ))
+
+    found = both.select(starts["doc"], starts["version"], F.explode(let(_words(docs), hashed)).alias("w"))
+    return staged(found.select(*DOC, "w.*"), "line_runs")
+
+
+def _copied_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the ``runs`` of words (``first`` to ``last``) that an earlier place already holds."""
+    windows = _windows(docs, min_words)
+    same, place = ["window", "check"], F.struct(*DOC, "i")
+    first = windows.groupBy(*same).agg(F.min(place).alias("first"), F.max(place).alias("other"))
+    first = staged(first.where("first != other").drop("other"), "line_runs")
+    apart = (F.col("first.doc") != F.col("doc")) | (F.col("first.version") != F.col("version"))
+    later = windows.join(first, same).where((place > F.col("first")) & (apart | (F.col("i") >= F.col("first.i") + min_words)))
+    starts = later.groupBy(*DOC).agg(F.array_sort(F.collect_set("i")).alias("starts"))
+
+    def runs(at: Column) -> Column:
+        begin = F.filter(at, lambda i, j: F.coalesce(i - F.get(at, j - 1) > min_words, F.lit(True)))
+        end = F.filter(at, lambda i, j: F.coalesce(F.get(at, j + 1) - i > min_words, F.lit(True)))
+        return F.zip_with(begin, end, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last")))
+
+    return starts.select(*DOC, let(F.col("starts"), runs).alias("runs"))
+
+
+def _cut(text: Column, runs: Column) -> Column:
+    """``text`` without the runs, and the number of ``lines`` they lay in; a line that is cut whole goes with its break."""
+
+    def without(pieces: Column) -> Column:
+        # The first piece is the white space before the first word.
+        def part(run: Column, k: Column) -> Column:
+            begin = F.coalesce(F.get(runs, k - 1)["last"] + 2, F.lit(0))
+            before = F.array_join(F.slice(pieces, begin + 1, run["first"] - begin + 1), "")
+            at_line_start = F.contains(F.get(pieces, run["first"]), F.lit("\n"))
+            behind = F.regexp_extract(F.get(pieces, run["last"] + 1), r"\n[\x20\x09-\x0D]*\z", 0)
+            held = F.split(F.array_join(F.slice(pieces, run["first"] + 2, run["last"] - run["first"] + 1), ""), "\n")
+            return F.struct(
+                F.when(at_line_start, F.concat(F.regexp_replace(before, r"(?<=\n)[\x20\x09]+\z", ""), F.substring(behind, F.lit(2), F.length(behind))))
+                .otherwise(F.concat(before, behind)).alias("text"),
+                F.size(F.filter(held, lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))).alias("lines"),
+            )
 
-def _ranked(rows: DataFrame, first: str, then: str, rank: str) -> DataFrame:
-    """Number the pairs of two columns in sorted order; equal pairs get the same number in column ``rank``."""
-    pairs = rows.select(first, then).distinct().orderBy(first, then)
-    numbered = staged(pairs.withColumn(rank, F.monotonically_increasing_id()), "line_runs")
-    return rows.join(numbered, [first, then])
-
-
-def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
-    """Add ``ranks``: element k ranks the suffix at each line by its first 2^k lines, up to ``longest`` lines."""
-    rows = _ranked(lines, "line", "check", "rank").withColumn("ranks", F.array("rank"))
-    in_order = Window.partitionBy(*DOC, "stretch").orderBy("i")
-    for k in range(longest.bit_length() - 1):
-        ahead = F.coalesce(F.lead("rank", 1 << k).over(in_order), F.lit(-1))
-        rows = staged(rows.withColumnRenamed("rank", "near").withColumn("rank", F.col("near")).withColumn("far", ahead), "line_runs")
-        rows = _ranked(rows.drop("rank"), "near", "far", "rank").drop("near", "far")
-        rows = rows.withColumn("ranks", F.concat("ranks", F.array("rank")))
-    return rows
-
-
-def _copied_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``from_pos`` to ``to_pos`` of each run of lines that an earlier place already holds."""
-    stretches = _stretches(staged(_lines(docs), "line_runs"), min_words)
-    # The shortest runs with enough words that start, or end, at each line: longer copies are made up of them.
-    whole = Window.partitionBy(*DOC, "stretch")
-    onward = whole.orderBy(F.col("after") - F.col("words")).rangeBetween(0, min_words - 1)
-    back = whole.orderBy("after").rangeBetween(1 - min_words, 0)
-    runs = F.array(
-        *[
-            F.struct((F.col("i") - shift).alias("start"), n.alias("n"), words.alias("held"))
-            for n, words, shift in (
-                (F.count("*").over(onward), F.sum("words").over(onward), F.lit(0)),
-                (F.count("*").over(back), F.sum("words").over(back), F.count("*").over(back) - 1),
+        def joined(parts: Column) -> Column:
+            rest = F.slice(pieces, F.element_at(runs, -1)["last"] + 3, F.size(pieces))
+            whole = F.concat(F.array_join(parts["text"], ""), F.array_join(rest, ""))
+            return F.struct(
+                let(whole, lambda x: F.substring(x, F.lit(2), F.length(x) - 2)).alias("text"),
+                F.aggregate(parts["lines"], F.lit(0), lambda a, b: a + b).alias("lines"),
             )
-        ]
-    )
-    rows = staged(stretches.withColumn("runs", F.filter(runs, lambda r: r["held"] >= min_words)), "line_runs")
-    longest = rows.select(F.max(F.array_max(F.transform("runs", lambda r: r["n"])))).first()[0] or 1
-    ranks = staged(_suffix_ranks(rows.drop("runs"), longest).select(*DOC, "i", "pos", "ranks"), "line_runs")
-
-    found = rows.select(*DOC, F.explode("runs").alias("r")).select(*DOC, "r.start", "r.n").distinct()
-    level = F.floor(F.log2("n") + 1e-9).cast("int")
-    found = found.withColumn("level", level).withColumn("second", F.expr("start + n - shiftleft(1, level)"))
-    for place, name in (("start", "head"), ("second", "tail")):
-        there = ranks.select(*DOC, F.col("i").alias(place), F.col("ranks").alias(name))
-        found = found.join(there, [*DOC, place]).withColumn(name, F.get(name, F.col("level")))
-    found = staged(found.select(*DOC, "start", "n", "head", "tail"), "line_runs")
-    place = F.struct(*DOC, "start")
-    first = staged(found.groupBy("n", "head", "tail").agg(F.min(place).alias("first")), "line_runs")
-    apart = (F.col("first.doc") != F.col("doc")) | (F.col("first.version") != F.col("version"))
-    later = found.join(first, ["n", "head", "tail"]).where((place > F.col("first")) & (apart | F.expr("start >= first.start + n")))
-    copied = later.select(*DOC, F.explode(F.expr("sequence(start, start + n - 1)")).alias("i")).distinct()
-    placed = copied.join(ranks.select(*DOC, "i", "pos"), [*DOC, "i"])
-    island = F.col("i") - F.row_number().over(Window.partitionBy(*DOC).orderBy("i"))
-    return (
-        placed.withColumn("island", island).groupBy(*DOC, "island")
-        .agg(F.min("pos").alias("from_pos"), F.max("pos").alias("to_pos"), F.count("*").alias("n"))
-    )
+
+        return let(F.transform(runs, part), joined)
+
+    # A line break on either side makes the first and the last line like all others.
+    return let(F.split(F.concat(F.lit("\n"), text, F.lit("\n")), BEFORE_WORDS), without)
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete every run of whole lines with ``min_words`` or more words that an earlier document holds too.
+    """Delete every passage of ``min_words`` or more words that an earlier document holds too.
 
     "Earlier" is by ``doc_id``, then by place in the text, so the first copy
     always stays.  Returns the rows and columns of ``docs`` with the shortened
-    ``text``, plus ``removed_lines``.  A document that is all copies keeps its
+    ``text``, plus ``removed_lines``, the number of lines that each deleted
+    passage lay in, wholly or in part.  A document that is all copies keeps its
     row with an empty text.
 
-    Lines count as equal when all their characters are.  Lines without a word
-    neither match nor end a run; those inside a deleted run go with it.  Null
+    Passages may start and end inside lines.  Words count as equal when all
+    their characters are; the white space between them does not matter.  Null
     and empty texts stay as they are.  Rows with a null id count as last, and
     rows that repeat both id and text count as one document.
     """
-    runs = _copied_lines(docs, min_words).groupBy(*DOC).agg(
-        F.collect_list(F.struct("from_pos", "to_pos")).alias("runs"), F.sum("n").alias("n")
-    )
     # Hashing the short runs spares sorting the texts, and the plan is the same at every size.
-    runs = staged(runs, "line_runs").hint("shuffle_hash")
+    runs = staged(_copied_words(docs, min_words), "line_runs").hint("shuffle_hash")
     doc, version = _key(docs)
     both = docs.join(runs, (doc == runs["doc"]) & (version == runs["version"]), "left")
-    kept = F.filter(
-        F.split(docs["text"], "\n"),
-        lambda _, pos: ~F.exists(runs["runs"], lambda r: pos.between(r["from_pos"], r["to_pos"])),
-    )
-    text = F.when(runs["runs"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    return both.select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
-        F.coalesce(runs["n"], F.lit(0)).alias("removed_lines"),
+    cut = F.when(runs["runs"].isNotNull(), _cut(docs["text"].cast("string"), runs["runs"]))
+    kept = [docs[c] for c in docs.columns if c != "removed_lines"]
+    rows = both.select(F.struct(*kept).alias("row"), cut.alias("cut"))
+    text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
+    return rows.select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"],
+        F.coalesce("cut.lines", F.lit(0)).alias("removed_lines"),
     )

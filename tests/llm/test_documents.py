@@ -114,6 +114,38 @@ def test_repeated_runs(spark):
     }
 
 
+def _without_copies(texts, n):
+    """Each text's words that no earlier place holds in a window of ``n`` words."""
+    first, kept = {}, []
+    for d, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - n + 1):
+            at = first.setdefault(tuple(words[i : i + n]), (d, i))
+            if at[0] < d or i >= at[1] + n:
+                gone.update(range(i, i + n))
+        kept.append([w for i, w in enumerate(words) if i not in gone])
+    return kept
+
+
+def test_repeated_passages_inside_lines(spark):
+    """Copies that start and end anywhere in a line, with other line breaks; all words are made up."""
+    rnd = random.Random(8)
+    made = lambda n: [str(rnd.randrange(5000)) for _ in range(n)]
+    source = made(3000)
+    texts = [" ".join(source), "same " * 400]
+    for n in [49, 50, 51, *(rnd.randint(40, 130) for _ in range(60))]:
+        at = rnd.randrange(2800)
+        words = [*made(rnd.randint(0, 60)), *source[at : at + n], *made(rnd.randint(0, 60)), *["same"] * rnd.choice([0, 55])]
+        texts.append("".join(w + rnd.choice("      \n") for w in words))
+    found = {r.doc_id: r for r in drop_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].text.split() for i in range(len(texts))] == _without_copies(texts, 50)
+    assert all((r.removed_lines > 0) == (r.text != texts[i]) for i, r in found.items())
+    rows = [(1, "a b c d e f g h"), (2, "x b c d e f g h y"), (3, "v\n b c d\ne f g h w\nz")]
+    short = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), 7).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in short} == {1: (rows[0][1], 0), 2: ("x y", 1), 3: ("v\nw\nz", 2)}
+
+
 def test_mixing_meets_the_repetition_limit(spark):
     rows = [(i, "w " * (1 + i % 5), "big" if i < 800 else "small" if i < 900 else None) for i in range(910)]
     found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=2.5, block_docs=50).toPandas()
