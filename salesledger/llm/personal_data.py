@@ -24,8 +24,13 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: A token with six digits or more (fewer are years, versions or amounts), and the key before its value, as in ``id=123456``.
-TOKEN = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9]*+[0-9]){6}[^\x20\x09-\x0D]*+"
+#: The key before a value, as in ``id=123456``, and digit groups joined by spaces, brackets or hyphens, six digits in all.
+#: A token is either of these or an unbroken one with six digits or more (fewer are years, versions or amounts).
+GROUPS = r"(?=(?:[\x20()-]*[0-9]){6})\(?[0-9]++(?:[\x20()-]{1,3}[0-9]{2,}+)*+(?![^\x20\x09-\x0D.,;:!?)\"'])"
+TOKEN = (
+    r"(?<![^\x20\x09-\x0D])(?:(?:[^\x20\x09-\x0D0-9]*[:=#][\"'(]*)?" + GROUPS
+    + r"|(?:[^\x20\x09-\x0D0-9]*+[0-9]){6}[^\x20\x09-\x0D]*+)"
+)
 KEY = r"^[^0-9]*[:=#][\"'(]*"
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -69,11 +74,20 @@ def _valid(kind: str, found: Column) -> Column:
     return F.when(F.length(digits).between(14, 19), let(F.reverse(digits), luhn)).otherwise(False)
 
 
-def _context(before: Column, key: Column) -> Column:
-    """A key that names the value, or else the last two words in front of it; null at the start of a text."""
-    words = F.regexp_extract(F.right(before, F.lit(80)), r"([^\x20\x09-\x0D]+[\x20\x09]+[^\x20\x09-\x0D]+)[\x20\x09]+\z", 1)
-    named = F.lower(F.coalesce(key, F.lit("")))
-    return F.nullif(F.when(named != "", named).otherwise(F.lower(words)), F.lit(""))
+def _context(match: Column, key: Column | str = "") -> Column:
+    """What names a value: a key right before it, else the last two words, else the only word before it on its line.
+
+    ``key`` is the part of the match that stands before the value.  Null where nothing does.
+    """
+    before = match["before"]
+    at_start = (match["start"] == F.length(before)) & (F.length(before) <= 80)
+    near = F.concat(F.when(at_start, "\n").otherwise(""), F.right(before, F.lit(80)), F.lit(key) if isinstance(key, str) else key)
+    forms = (
+        r"([^\x20\x09-\x0D0-9]*[:=#][\"'(]*)\z",
+        r"([^\x20\x09-\x0D]+[\x20\x09]+[^\x20\x09-\x0D]+)[\x20\x09]+\z",
+        r"\n[\x20\x09]*([^\x20\x09-\x0D]+)[\x20\x09]+\z",
+    )
+    return let(near, lambda x: F.lower(F.coalesce(*[F.nullif(F.regexp_extract(x, form, 1), F.lit("")) for form in forms])))
 
 
 def _of_form(text: Column, number: int, kind: str) -> Column:
@@ -82,7 +96,7 @@ def _of_form(text: Column, number: int, kind: str) -> Column:
         F.filter(_matches(text, FORMS[kind]), lambda m: _valid(kind, m["found"])),
         lambda m: F.struct(
             m["start"].alias("start"), F.lit(number).alias("kind"), (m["start"] + F.length(m["found"])).alias("end"),
-            F.xxhash64(m["found"]).alias("value"), _context(m["before"], F.lit(None).cast("string")).alias("context"),
+            F.xxhash64(m["found"]).alias("value"), _context(m).alias("context"),
         ),
     )
     maybe = F.contains(text, F.lit("@")) if kind == "email" else F.rlike(text, F.lit("[0-9]"))
@@ -104,7 +118,7 @@ def _spans(docs: DataFrame) -> DataFrame:
             lambda key: F.struct(
                 (m["start"] + F.length(key)).alias("start"), F.lit(-1).alias("kind"),
                 (m["start"] + F.length(key) + F.length(value(m, key))).alias("end"),
-                F.xxhash64(value(m, key)).alias("value"), _context(m["before"], key).alias("context"),
+                F.xxhash64(value(m, key)).alias("value"), _context(m, key).alias("context"),
             ),
         ),
     )

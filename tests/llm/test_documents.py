@@ -212,6 +212,17 @@ def test_contexts_reveal_personal_data(spark):
     assert found[20] == [(15, 3, 27)] and found[21] == [] and len(found[1]) == 1
 
 
+def test_labels_and_keys_reveal_grouped_numbers(spark):
+    """Labels at a line start, keys and numbers in groups; all made up for the test."""
+    made = [(i, f"Phone: +1 (988) 555-24{i:02d}\nfax:+1 (988) 555-25{i:02d}") for i in range(10)]
+    hidden = {20: ("Phone: ", "020 794 60958"), 21: ("x\nphone: ", "(020) 7946 0958"), 22: ("my fax:", "020-7946 0958"),
+              23: ("fax:", "02079460958"), 24: ("Phone: ", "988/555/2444")}
+    made += [(i, f"{label}{value}, now") for i, (label, value) in hidden.items()] + [(30, "Part: 020 794 60958")]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert {i: found[i] for i in hidden} == {i: [(len(a), 3, len(a) + len(b))] for i, (a, b) in hidden.items()}
+    assert found[30] == [] and len(found[1]) == 2
+
+
 def test_text_statistics(docs, texts):
     found = {r.doc_id: r for r in rules.text_statistics(docs).collect()}
     for i, text in texts.items():
