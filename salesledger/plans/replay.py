@@ -10,7 +10,7 @@ from salesledger.functions import reasons
 from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.items import clocked_records, judge_records
+from salesledger.operators.items import clocked_records, explode_items, judge_records
 from salesledger.operators.sales import fold_hourly, stream_order_key
 from salesledger.sources.sinks import read_latest_version, write_version
 from salesledger.streaming import store
@@ -101,8 +101,8 @@ def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: Le
     """Replay enriched records into the hourly sales table, replacing its contents, and return the table.
 
     Applies the exact per-record grace rule.  This is the table that
-    :mod:`salesledger.streaming.hourly` keeps current: the load leaves each
-    partition's clock and consumed offsets behind, so a stream that carries on
+    :mod:`salesledger.streaming.hourly` keeps current: the load leaves its items
+    and each partition's clock and consumed offsets behind, so a stream that carries on
     neither reopens a window nor counts a loaded record again.  Earlier
     contents stay untouched in their own folders.
 
@@ -114,6 +114,7 @@ def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: Le
     spark = enriched_topic.sparkSession
     records = stage_records(enriched_topic, f"{table_dir}/staged")
     contents = store.new_contents(table_dir)
+    store.write_items(explode_items(records), contents, store.LOADED)
     store.write_clock(spark, None, records, contents, store.LOADED)
     remember(enriched_topic, contents, store.LOADED, cfg.offset_slice)
     on_time = judge_records(records, cfg).filter(F.col("on_time"))

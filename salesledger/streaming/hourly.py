@@ -5,9 +5,11 @@ window's end plus the grace lies after the stream time of its topic
 partition, the greatest item timestamp seen there so far in offset order.
 Within a micro-batch the stream time is computed like in batch (offset
 slices, prefix maximum); across micro-batches each partition's clock is
-carried in the table's ``clock`` folder.  A record whose offset an earlier
-micro-batch held is a copy and is skipped, in whatever order offsets arrive;
-copies within a micro-batch are removed by key.
+carried in the table's ``clock`` folder.  Offsets may arrive in any order: when
+a record comes after one at a higher offset, all items so far are judged again,
+so the table is the same as if they had come in order.  A record whose offset
+an earlier micro-batch held is a copy and is skipped; copies within a
+micro-batch are removed by key.
 """
 
 from __future__ import annotations
@@ -24,12 +26,19 @@ from salesledger.plans.topic_sales import accepted_items_decoded
 from salesledger.sources.sinks import write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming import store
-from salesledger.streaming.seen import only_new, remember
+from salesledger.streaming.seen import any_behind, only_new, remember
 
 
 def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg: LedgerConfig) -> None:
+    store.write_items(items_with_clock, table_dir, batch_id)
+    write = store.write_deltas
+    if any_behind(items_with_clock, table_dir, batch_id):
+        # The carried clock holds records at higher offsets, and the new ones may make items behind them late.
+        every = store.read_items(items_with_clock.sparkSession, table_dir, batch_id)
+        items_with_clock = with_stream_time(every, cfg, row_key=("offset", "pos"))
+        write = store.write_snapshot
     on_time = judge_items(items_with_clock, cfg).filter(F.col("on_time"))
-    store.write_deltas(store.fold_deltas(on_time, stream_order_key()), table_dir, batch_id)
+    write(store.fold_deltas(on_time, stream_order_key()), table_dir, batch_id)
 
 
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:

@@ -44,6 +44,16 @@ def only_new(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return b.join(s, [*same, F.expr("b.offset between s.first and s.last")], "left_anti")
 
 
+def any_behind(records: DataFrame, folder: str, batch_id: int) -> bool:
+    """Whether a new record lies at a lower offset than one that an earlier micro-batch held of its partition."""
+    seen = read_before(records.sparkSession, f"{folder}/seen", batch_id)
+    if seen is None:
+        return False
+    reached = seen.groupBy(*PARTITION).agg(F.max("last").alias("reached"))
+    lowest = records.groupBy(*PARTITION).agg(F.min("offset").alias("lowest"))
+    return not lowest.join(reached, PARTITION).where("lowest < reached").isEmpty()
+
+
 def remember(batch: DataFrame, folder: str, batch_id: int, offset_slice: int = DEFAULT.offset_slice) -> None:
     """Add a micro-batch's offsets to those seen before it."""
     ranges = _ranges(batch, offset_slice)

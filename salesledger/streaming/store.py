@@ -7,12 +7,15 @@ Layout under the table folder:
   arrival key.
 * ``clock/batch_id=<n>/``   - per topic partition, the stream time after
   micro-batch n (cumulative, one row per partition).
+* ``items/batch_id=<n>/``   - the items of micro-batch n, late ones too, to
+  judge them again when records at lower offsets come after them.
 * ``seen/batch_id=<n>/``    - the offsets consumed up to micro-batch n, as
   ranges per topic partition.
 * ``quarantine/batch_id=<n>/`` - refused records with their reason.
 * ``audit/batch_id=<n>/``   - every consumed record, whatever its content.
-* ``snapshot/batch_id=<n>/`` - written by :func:`compact`: the fold of all
-  deltas up to batch n, with arrival keys, so readers fold only newer deltas.
+* ``snapshot/batch_id=<n>/`` - written by :func:`compact`, and by a micro-batch
+  after which earlier items are judged again: the fold of all that counts up to
+  batch n, with arrival keys, so readers fold only newer deltas.
 * ``contents=<id>/`` - written when past records are loaded as a whole
   (:func:`load`): the same folders once more, with the loaded records as batch
   -1.  The latest complete load is the table; micro-batches carry on in it.
@@ -35,6 +38,7 @@ from salesledger.functions.time import window_end
 from salesledger.sources.sinks import fresh_id, latest_attempt, latest_attempts, read_batches, write_batch
 
 DELTA_COLUMNS = ["window_start", "product_id", "quantity", "total_price_paid", "latest_key", "latest_price"]
+ITEM_COLUMNS = ["topic", "partition", "offset", "pos", "product_id", "price", "timestamp"]
 DELTA_SCHEMA = (
     "window_start TIMESTAMP, product_id BIGINT, quantity BIGINT, total_price_paid DECIMAL(28,2), "
     "latest_key DECIMAL(38,0), latest_price DECIMAL(18,2)"
@@ -78,6 +82,23 @@ def write_deltas(deltas: DataFrame, table_dir: str, batch_id: int) -> None:
     write_batch(deltas.select(*DELTA_COLUMNS), f"{table_dir}/deltas", batch_id)
 
 
+def write_snapshot(deltas: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Replace all deltas up to a micro-batch, its own included."""
+    write_batch(deltas.select(*DELTA_COLUMNS), f"{table_dir}/snapshot", batch_id)
+
+
+def write_items(items: DataFrame, table_dir: str, batch_id: int) -> None:
+    write_batch(items.select(*ITEM_COLUMNS), f"{table_dir}/items", batch_id)
+
+
+def read_items(spark: SparkSession, table_dir: str, upto: int) -> DataFrame:
+    """The items of all micro-batches up to ``upto`` and of the last load."""
+    missing = {b for b in latest_attempts(spark, f"{table_dir}/clock") if b < upto} - set(latest_attempts(spark, f"{table_dir}/items"))
+    if missing:
+        raise RuntimeError(f"{table_dir} lacks the items of batches {sorted(missing)}: load its past records again")
+    return read_batches(spark, f"{table_dir}/items", before=upto + 1).select(*ITEM_COLUMNS)
+
+
 def write_quarantine(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     write_batch(rows, f"{table_dir}/quarantine", batch_id)
 

@@ -287,6 +287,26 @@ def test_offsets_may_arrive_out_of_order_and_copies_in_later_batches_do_not_coun
         assert table(store.read_hourly_sales(spark, f"{run}/table")) == [(0, 1, Decimal("1.00"), Decimal("4.00"), 4)]
 
 
+def test_lateness_does_not_depend_on_the_order_in_which_offsets_arrive(spark):
+    hour = 3_600_000
+    files = [
+        [(0, 4, 5 * hour, [product(1, 4)]), (1, 0, 1000, [product(2, 1)])],
+        # On time, though offset 4 came before them.
+        [(0, 0, 1000, [product(1, 1)]), (0, 1, 2000, [product(1, 2)]), (0, 3, 3000, [product(1, 9)])],
+        # Makes offset 3 late, which counted until now.
+        [(0, 2, 3 * hour, [product(1, 3)]), (0, 5, 4000, [product(1, 5)])],
+        [(0, 6, 5 * hour + 1, [product(1, 6)]), (1, 1, 9 * hour, [product(2, 2)])],
+    ]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, recs in enumerate(files):
+        hourly.enriched_batch(enriched_records(spark, recs), i, f"{run}/table")
+        assert table(store.read_hourly_sales(spark, f"{run}/table")) == table(sales.hourly_sales_with_grace(_all(spark, files[: i + 1])))
+    run_hourly_sales_backfill(_all(spark, files[:1]), f"{run}/loaded")
+    for i, recs in enumerate(files[1:]):
+        hourly.enriched_batch(enriched_records(spark, recs), i, f"{run}/loaded")
+    assert table(store.read_hourly_sales(spark, f"{run}/loaded")) == table(sales.hourly_sales_with_grace(_all(spark, files)))
+
+
 def test_watermark_job_keeps_old_items_of_open_hours(spark):
     minute = 60_000
     files = [
