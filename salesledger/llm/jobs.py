@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesledger.llm.lexical_search import build_index, search
 from salesledger.llm.licenses import scan_licenses
 from salesledger.llm.line_runs import drop_repeated_runs
 from salesledger.llm.mixing import mix_sources
@@ -97,3 +98,8 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = learn_rules(counts, _read(spark, base_dir, "labels").where(~held_out()))
     judged = judge_documents(counts, rules)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank the documents that come closest to each benchmark item by their words, to look for leaked ones."""
+    return search(build_index(_read(spark, base_dir, "documents")), _read(spark, base_dir, "benchmark"))
