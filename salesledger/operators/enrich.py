@@ -212,12 +212,9 @@ def order_enrichment(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Quarantine rows of the enrichment stage: every refused distinct record of ``decoded`` with its reason.
-
-    Columns: topic, partition, offset, timestamp, order_id, reject_reason, product_id.
-    """
-    undecodable = distinct_records(decoded).select(
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """The distinct records of ``decoded`` that fail the order checks, with the first failed one."""
+    return distinct_records(decoded).select(
         *RECORD_ID,
         "timestamp",
         "order_id",
@@ -227,4 +224,17 @@ def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
         .alias("reject_reason"),
         F.lit(None).cast("bigint").alias("product_id"),
     ).filter(F.col("reject_reason").isNotNull())
-    return undecodable.unionByName(withheld_decoded(decoded, catalog))
+
+
+def refused_decoded(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Quarantine rows of the enrichment stage: every refused distinct record of ``decoded`` with its reason.
+
+    Columns: topic, partition, offset, timestamp, order_id, reject_reason, product_id.
+    """
+    return undecodable(decoded).unionByName(withheld_decoded(decoded, catalog))
+
+
+def all_refused(decoded: DataFrame, enriched: DataFrame) -> DataFrame:
+    """:func:`refused_decoded` where the records are enriched already, without another look at the catalog."""
+    unfinished = undecodable(decoded)
+    return unfinished.unionByName(enriched.filter(F.col("reject_reason").isNotNull()).select(unfinished.columns))

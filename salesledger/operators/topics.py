@@ -25,12 +25,22 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def before_cutover(records: DataFrame, cutover: dt.datetime) -> DataFrame:
-    """Per topic partition, the records before the first offset whose time is at or after ``cutover``."""
-    later = records.filter(F.col("timestamp") >= F.lit(cutover))
-    first = later.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
-    kept = records.join(first, ["topic", "partition"], "left").filter("_first is null or offset < _first")
-    return kept.select(*records.columns)
+def cutover_offsets(records: DataFrame, cutover: dt.datetime) -> DataFrame:
+    """Per topic partition, ``first_live``: the first offset whose time is at or after ``cutover``, or the one after the last."""
+    live = F.when(F.col("timestamp") >= F.lit(cutover), F.col("offset"))
+    return records.groupBy("topic", "partition").agg(F.coalesce(F.min(live), F.max("offset") + 1).alias("first_live"))
+
+
+def before_cutover(records: DataFrame, first_live: DataFrame) -> DataFrame:
+    """The records that come before the live ones of their topic partition (see :func:`cutover_offsets`)."""
+    both = records.join(first_live, ["topic", "partition"])
+    return both.filter("offset < first_live").select(*records.columns)
+
+
+def after_cutover(records: DataFrame, first_live: DataFrame) -> DataFrame:
+    """The live records, also those of topic partitions that are new since."""
+    both = records.join(first_live, ["topic", "partition"], "left")
+    return both.filter("first_live is null or offset >= first_live").select(*records.columns)
 
 
 def decoded_orders(records: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from salesledger.operators import catalog as cat_ops
 from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, topics
 from salesledger.plans import replay
 from salesledger.plans.topic_sales import staged_topic_hourly_sales
-from salesledger.sources.sinks import new_run_dir
+from salesledger.sources.sinks import new_run_dir, written
+from salesledger.streaming.sales_table import TABLE_NAME
 from salesledger.sources.tables import read_catalog, read_requests, read_submissions, read_topic, table_path
 
 
@@ -46,9 +47,7 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh folder and read back, to keep it and to use it more than once."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return written(df, new_run_dir(df.sparkSession, job))
 
 
 # Intake
@@ -194,7 +193,9 @@ def order_replay_at_past_prices(spark: SparkSession, base_dir: str) -> DataFrame
 # The hourly sales table and its reads
 def hourly_sales_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the hourly sales table (in a fresh folder) with a replay of the enriched stream."""
-    return replay.run_hourly_sales_backfill(_enriched(spark, base_dir), new_run_dir(spark, "hourly_sales_backfill"))
+    return replay.run_hourly_sales_backfill(
+        _enriched(spark, base_dir), new_run_dir(spark, "hourly_sales_backfill"), TABLE_NAME
+    )
 
 
 def _sales_table(spark: SparkSession, base_dir: str) -> DataFrame:

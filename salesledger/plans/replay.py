@@ -10,11 +10,10 @@ from salesledger.functions import reasons
 from salesledger.functions.time import submission_key
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.items import clocked_records, explode_items, judge_records
-from salesledger.operators.sales import fold_hourly, stream_order_key
-from salesledger.sources.sinks import read_latest_version, write_version
-from salesledger.streaming import store
-from salesledger.streaming.seen import remember
+from salesledger.operators.items import clocked_records, explode_items
+from salesledger.operators.sales import fold_hourly
+from salesledger.sources.sinks import written
+from salesledger.streaming import sales_table
 
 
 def _submission_items(submissions: DataFrame) -> DataFrame:
@@ -89,40 +88,30 @@ def run_order_to_hourly_sales(
 ) -> DataFrame:
     """Replay submissions end to end: write the quarantine and the hourly sales table.
 
-    Each gets a new version under ``out_dir``; returns the sales table read back.
+    Both go to new folders under ``out_dir``; returns the sales table read back.
     """
-    spark = submissions.sparkSession
-    write_version(withheld_submissions(submissions, catalog), f"{out_dir}/quarantine")
-    write_version(submission_sales(submissions, catalog, cfg), f"{out_dir}/hourly_sales")
-    return read_latest_version(spark, f"{out_dir}/hourly_sales")
+    written(withheld_submissions(submissions, catalog), f"{out_dir}/quarantine")
+    return written(submission_sales(submissions, catalog, cfg), f"{out_dir}/hourly_sales")
 
 
-def run_hourly_sales_backfill(enriched_topic: DataFrame, table_dir: str, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Replay enriched records into the hourly sales table, replacing its contents, and return the table.
+def run_hourly_sales_backfill(
+    enriched_topic: DataFrame, table_dir: str, name: str | None = None, cfg: LedgerConfig = DEFAULT
+) -> DataFrame:
+    """Replay enriched records into a new hourly sales table at ``table_dir`` and return the table.
 
     Applies the exact per-record grace rule.  This is the table that
-    :mod:`salesledger.streaming.hourly` keeps current: the load leaves its items
-    and each partition's clock and consumed offsets behind, so a stream that carries on
-    neither reopens a window nor counts a loaded record again.  Earlier
-    contents stay untouched in their own folders.
-
-    The grace rule reads the records twice (once for the per-slice clock,
-    once for the items).  Decoding the JSON is the costly part, so the
-    decoded records are first written once, compactly, under the table's
-    ``staged`` folder; the clock pass then reads only four of their columns.
+    :mod:`salesledger.streaming.hourly` keeps current, so a stream can carry on in
+    it: it neither reopens a window nor counts a loaded record again.  With a
+    ``name``, the view of that name shows this table from now on, in place of what
+    it showed before.
     """
-    spark = enriched_topic.sparkSession
-    records = stage_records(enriched_topic, f"{table_dir}/staged")
-    contents = store.new_contents(table_dir)
-    store.write_items(explode_items(records), contents, store.LOADED)
-    store.write_clock(spark, None, records, contents, store.LOADED)
-    remember(enriched_topic, contents, store.LOADED, cfg.offset_slice)
-    on_time = judge_records(records, cfg).filter(F.col("on_time"))
-    store.load(store.fold_deltas(on_time, stream_order_key()), contents)
-    return store.read_hourly_sales(spark, table_dir, cfg)
+    items = explode_items(clocked_records(enriched_topic))
+    sales_table.add_items(items, table_dir, sales_table.LOADED, cfg)
+    if name:
+        sales_table.name_table(enriched_topic.sparkSession, table_dir, name, cfg)
+    return sales_table.read_hourly_sales(enriched_topic.sparkSession, table_dir, cfg)
 
 
 def stage_records(enriched_topic: DataFrame, folder: str) -> DataFrame:
     """Decode the enriched stream once: write its item-carrying records compactly, return them read back."""
-    spark = enriched_topic.sparkSession
-    return spark.read.parquet(write_version(clocked_records(enriched_topic), folder))
+    return written(clocked_records(enriched_topic), folder)

@@ -11,7 +11,7 @@ from salesledger.operators.enrich import passing_order_checks
 from salesledger.operators.items import judge_items, with_stream_time
 from salesledger.operators.sales import fold_hourly, stream_order_key
 from salesledger.operators.topics import RECORD_ID, decoded_orders
-from salesledger.sources.sinks import write_version
+from salesledger.sources.sinks import written
 
 
 def accepted_topic_items(order_topic: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def staged_topic_hourly_sales(
     The grace rule reads its input twice (clock and items); reading a
     compact written copy avoids decoding and joining the orders twice.
     """
-    spark = order_topic.sparkSession
-    staged = spark.read.parquet(write_version(accepted_topic_items(order_topic, catalog), folder))
+    staged = written(accepted_topic_items(order_topic, catalog), folder)
     items = with_stream_time(staged, cfg, row_key=("offset", "pos"))
     on_time = judge_items(items, cfg).filter(F.col("on_time"))
     return fold_hourly(on_time, stream_order_key(), cfg)

@@ -1,23 +1,17 @@
 """Writers: topic captures in Kafka's layout, quarantine and result tables.
 
 A topic is stored as Parquet with Kafka's columns (key, value, topic,
-partition, offset, timestamp).  Nothing is ever overwritten or deleted:
-
-* each write of micro-batch n goes to a fresh ``<path>/batch_id=<n>/attempt=<id>``
-  folder, and readers take the latest complete attempt of every batch, so a
-  retried batch replaces its earlier attempt instead of adding to it;
-* a table that is replaced as a whole gets a fresh ``<path>/version=<id>``
-  folder, and readers take the latest complete version.
-
-Attempt and version ids grow with time, so "latest" is the largest id.
+partition, offset, timestamp).  Nothing is ever overwritten or deleted.
+Streaming jobs add each micro-batch's rows to a folder of its own; a retried
+one adds them again, so readers name the key that tells rows apart.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,83 +35,44 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def fresh_id() -> str:
-    """An id that sorts after every id made before it (time first, then a random part)."""
-    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-
-def _complete(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching ``pattern`` whose write finished (they hold a _SUCCESS marker)."""
-    fs, jvm = _fs(spark, pattern)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS"))
-    if found is None:
-        return []
-    return [str(st.getPath().getParent().toString()) for st in found]
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, to keep it and to use it more than once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to a fresh attempt folder of ``<path>/batch_id=<n>``."""
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={fresh_id()}")
-
-
-def latest_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id -> folder of its latest complete attempt, for every micro-batch under ``path``."""
-    best: dict[int, str] = {}
-    for folder in _complete(spark, f"{path.rstrip('/')}/batch_id=*/attempt=*"):
-        batch_folder, _, _ = folder.rpartition("/")
-        batch_id = int(batch_folder.rpartition("batch_id=")[2])
-        if folder > best.get(batch_id, ""):
-            best[batch_id] = folder
-    return best
+    """Add the rows of a micro-batch to ``<path>/batch_id=<n>``."""
+    df.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def latest_attempt(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    """Folder of the latest complete attempt of one micro-batch, without listing the others."""
-    return max(_complete(spark, f"{path.rstrip('/')}/batch_id={batch_id}/attempt=*"), default=None)
+def read_batches(spark: SparkSession, path: str, *key: str) -> DataFrame:
+    """The rows of all micro-batches under ``path`` with their ``batch_id``, one for each value of ``key``.
 
-
-def read_batches(
-    spark: SparkSession, path: str, after: int | None = None, before: int | None = None
-) -> DataFrame | None:
-    """Rows of the micro-batches under ``path`` with after < batch_id < before, or None if there are none.
-
-    Each batch is read from its latest complete attempt and keeps its
-    ``batch_id`` column.
+    A retried micro-batch adds its rows again, and so do copies of records in later ones.
     """
-    folders = [
-        f for b, f in sorted(latest_attempts(spark, path).items())
-        if (after is None or b > after) and (before is None or b < before)
-    ]
-    if not folders:
-        return None
-    return spark.read.option("basePath", path.rstrip("/")).parquet(*folders).drop("attempt")
-
+    return spark.read.parquet(path).dropDuplicates(list(key))
 
-def write_version(df: DataFrame, path: str) -> str:
-    """Write a new complete version of a table; returns its folder."""
-    folder = f"{path.rstrip('/')}/version={fresh_id()}"
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
 
-
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of a table written by :func:`write_version`."""
-    folders = sorted(_complete(spark, f"{path.rstrip('/')}/version=*"))
-    if not folders:
-        raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(folders[-1])
+def time_header(timestamp: Column) -> Column:
+    """Kafka headers that hold a record's own time, in milliseconds since the epoch."""
+    return F.array(F.struct(F.lit("timestamp").alias("key"), F.unix_millis(timestamp).cast("string").cast("binary").alias("value")))
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Append key/value records to a live Kafka topic (needs the Kafka connector)."""
+    """Append records to a live Kafka topic (needs the Kafka connector).
+
+    Spark can't set a record's time there, so it travels in a header, where
+    :func:`salesledger.sources.tables.stream_kafka` finds it.
+    """
     (
-        df.select("key", "value")
+        df.select("key", "value", time_header(F.col("timestamp")).alias("headers"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)

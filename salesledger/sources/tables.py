@@ -125,6 +125,13 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return stream_table(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
 
 
+def with_own_time(records: DataFrame) -> DataFrame:
+    """Records with ``headers``, timed by the header ``timestamp`` where they have it."""
+    own = F.filter("headers", lambda h: h["key"] == "timestamp")
+    sent = F.timestamp_millis(F.get(own, F.lit(0))["value"].cast("string").cast("long"))
+    return records.withColumn("timestamp", F.coalesce(sent, "timestamp"))
+
+
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
     """A live Kafka topic from its earliest offset (needs the Kafka connector on the classpath).
 
@@ -136,7 +143,8 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("includeHeaders", "true")
     )
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
+    return with_own_time(reader.load()).select(*[f.name for f in TOPIC_SCHEMA.fields])

@@ -1,9 +1,8 @@
-"""Intake and enrichment streams, and two alternative ways of timing the hourly sales.
+"""Intake and enrichment streams, topic readers, and hourly sales timed by Spark's watermark.
 
-Every job writes each micro-batch into fresh ``batch_id=<n>/attempt=<id>``
-folders (readers take each batch's latest complete attempt) and keeps its
-position in a checkpoint, so after a stop it resumes without losing a
-record, and a retried batch replaces its own output instead of repeating it.
+Every job adds each micro-batch's rows to a ``batch_id=<n>`` folder and keeps its
+position in a checkpoint, so after a stop it resumes without losing a record.  A
+retried batch repeats rows, as topics may; readers tell them apart by record id.
 """
 
 from __future__ import annotations
@@ -12,34 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
-from salesledger.functions.reasons import UNPRICED_PRODUCT
-from salesledger.functions.time import window_start
 from salesledger.operators import enrich, intake, topics
 from salesledger.operators.items import checked_enriched, explode_items
 from salesledger.operators.sales import SALES_COLUMNS, stream_order_key
 from salesledger.sources.sinks import read_batches, write_batch
 from salesledger.sources.tables import spread
-from salesledger.streaming import store
-from salesledger.streaming.seen import only_new, remember
 from salesledger.streaming.hourly import _trigger
 
 
 def order_intake_batch(batch: DataFrame, batch_id: int, out_dir: str, partitions: int = 2) -> None:
     """Validate one micro-batch of submissions: publish accepted orders, quarantine the rest."""
-    batch = spread(batch).persist()
-    checked = intake.checked_submissions(batch).persist()
+    checked = intake.checked_submissions(spread(batch)).persist()
     accepted = checked.filter(F.col("reject_reason").isNull())
     write_batch(accepted.select("seq", "customer_id", "order_id", "product_ids", "ts"), f"{out_dir}/accepted", batch_id)
-    write_batch(
-        intake.as_topic_records(intake.publish_orders(batch), partitions), f"{out_dir}/orders_topic", batch_id
-    )
-    write_batch(
-        checked.filter(F.col("reject_reason").isNotNull()).select("seq", "body", "reject_reason"),
-        f"{out_dir}/quarantine",
-        batch_id,
-    )
+    records = intake.as_topic_records(intake.order_records(accepted), partitions)
+    write_batch(records, f"{out_dir}/orders_topic", batch_id)
+    refused = checked.filter(F.col("reject_reason").isNotNull())
+    write_batch(refused.select("seq", "body", "reject_reason"), f"{out_dir}/quarantine", batch_id)
     checked.unpersist()
-    batch.unpersist()
 
 
 def start_order_intake(
@@ -57,24 +46,16 @@ def start_order_intake(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def order_enrichment_batch(
-    batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str, restamp: bool = False
-) -> DataFrame:
+def order_enrichment_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
     """Enrich one micro-batch of order records.
 
     Logs every consumed record to the audit table first, then writes the
     accepted orders, their enriched-orders records and the quarantine.
-    With ``restamp`` the enriched records carry the time of enrichment
-    instead of the order's time, as a producer without explicit timestamps
-    would.  Returns the accepted enriched orders of the batch.
     """
-    batch = only_new(spread(batch), out_dir, batch_id).persist()
-    write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
+    batch = spread(batch).persist()
+    write_batch(topics.audit_view(batch), f"{out_dir}/audit", batch_id)
     decoded = topics.decoded_orders(batch).persist()
-    enriched = enrich.enrichment_decoded(decoded, catalog)
-    if restamp:
-        enriched = enriched.withColumn("timestamp", F.current_timestamp())
-    enriched = enriched.persist()
+    enriched = enrich.enrichment_decoded(decoded, catalog).persist()
     accepted = enrich.accepted_enrichment(enriched)
     write_batch(
         accepted.select("customer_id", "order_id", "products", "partition", "offset", "timestamp"),
@@ -82,11 +63,10 @@ def order_enrichment_batch(
         batch_id,
     )
     write_batch(enrich.as_enriched_records(accepted), f"{out_dir}/enriched_topic", batch_id)
-    write_batch(enrich.refused_decoded(decoded, catalog), f"{out_dir}/quarantine", batch_id)
-    remember(batch, out_dir, batch_id)
+    write_batch(enrich.all_refused(decoded, enriched), f"{out_dir}/quarantine", batch_id)
+    enriched.unpersist()
     decoded.unpersist()
     batch.unpersist()
-    return enriched
 
 
 def start_order_enrichment(
@@ -94,61 +74,12 @@ def start_order_enrichment(
     catalog: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    restamp: bool = False,
     available_now: bool = False,
     processing_time: str | None = None,
 ):
     """Start enrichment: orders topic in; audit, enriched topic, accepted orders and quarantine out."""
-
-    def run(df: DataFrame, bid: int) -> None:
-        order_enrichment_batch(df, bid, catalog, out_dir, restamp).unpersist()
-
-    writer = orders.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def enrichment_time_batch(
-    batch: DataFrame, batch_id: int, catalog: DataFrame, table_dir: str, cfg: LedgerConfig = DEFAULT
-) -> None:
-    """Enrich a micro-batch, stamp it with the current time and fold it into the sales table.
-
-    Stamps only grow, so every item is within the grace of its window and
-    none is dropped as late.  Orders with a product that has no price cannot
-    be added up; they are quarantined.
-    """
-    enriched = order_enrichment_batch(batch, batch_id, catalog, f"{table_dir}/enrichment", restamp=True)
-    table_dir = store.current(batch.sparkSession, table_dir)
-    unpriced = F.exists("products", lambda p: p["price"].isNull())
-    publishable = enrich.accepted_enrichment(enriched)
-    first = F.filter("products", lambda p: p["price"].isNull())[0]["id"]
-    store.write_quarantine(
-        publishable.filter(unpriced).select(
-            *topics.RECORD_ID, "timestamp", "order_id", F.lit(UNPRICED_PRODUCT).alias("reject_reason"), first.alias("product_id")
-        ),
-        table_dir,
-        batch_id,
-    )
-    accepted = publishable.filter(~unpriced).select(
-        "topic", "partition", "offset", "timestamp",
-        F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
-    )
-    items = explode_items(accepted).withColumn("window_start", window_start(F.col("timestamp"), cfg.window_ms))
-    store.write_deltas(store.fold_deltas(items, stream_order_key()), table_dir, batch_id)
-    enriched.unpersist()
-
-
-def start_enrichment_time_sales(
-    orders: DataFrame,
-    catalog: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    cfg: LedgerConfig = DEFAULT,
-    available_now: bool = False,
-    processing_time: str | None = None,
-):
-    """Start hourly sales windowed on the wall-clock time at which each order is enriched."""
     writer = orders.writeStream.foreachBatch(
-        lambda df, bid: enrichment_time_batch(df, bid, catalog, table_dir, cfg)
+        lambda df, bid: order_enrichment_batch(df, bid, catalog, out_dir)
     ).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
 
@@ -208,7 +139,7 @@ def start_watermark_sales(
 
 def read_watermark_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The watermark-timed table: per key, the row of the latest micro-batch that updated it."""
-    updates = read_batches(spark, f"{table_dir}/updates")
+    updates = read_batches(spark, f"{table_dir}/updates", "batch_id", "window_start", "product_id")
     measures = [c for c in SALES_COLUMNS if c not in ("window_start", "product_id")]
     latest = F.max_by(F.struct(*measures), F.col("batch_id")).alias("_row")
     return updates.groupBy("window_start", "product_id").agg(latest).select(
@@ -218,9 +149,9 @@ def read_watermark_sales(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def topic_reader_batch(batch: DataFrame, batch_id: int, decode, out_dir: str) -> None:
-    """Decode one micro-batch of a topic and write its distinct records, plus the audit log."""
+    """Decode one micro-batch of a topic and write its records, plus the audit log."""
     batch = spread(batch).persist()
-    write_batch(topics.distinct_records(topics.audit_view(batch)), f"{out_dir}/audit", batch_id)
+    write_batch(topics.audit_view(batch), f"{out_dir}/audit", batch_id)
     write_batch(decode(batch), f"{out_dir}/records", batch_id)
     batch.unpersist()
 

@@ -1,15 +1,9 @@
 """Streaming jobs that keep the hourly sales table current.
 
-Both jobs apply the exact per-record grace rule: an item counts only if its
-window's end plus the grace lies after the stream time of its topic
-partition, the greatest item timestamp seen there so far in offset order.
-Within a micro-batch the stream time is computed like in batch (offset
-slices, prefix maximum); across micro-batches each partition's clock is
-carried in the table's ``clock`` folder.  Offsets may arrive in any order: when
-a record comes after one at a higher offset, all items so far are judged again,
-so the table is the same as if they had come in order.  A record whose offset
-an earlier micro-batch held is a copy and is skipped; copies within a
-micro-batch are removed by key.
+Both apply the exact per-record grace rule: an item counts only if its window's
+end plus the grace lies after the greatest item timestamp of its topic partition
+up to it in offset order.  Records may arrive in any order and more than once;
+see :mod:`salesledger.streaming.sales_table`.
 """
 
 from __future__ import annotations
@@ -19,54 +13,28 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
 from salesledger.operators.enrich import refused_decoded, unpriced_decoded
-from salesledger.operators.items import checked_enriched, explode_items, judge_items, with_stream_time
-from salesledger.operators.sales import stream_order_key
-from salesledger.operators.topics import RECORD_ID, audit_view, decoded_orders, distinct_records
+from salesledger.operators.items import checked_enriched, explode_items
+from salesledger.operators.topics import RECORD_ID, audit_view, decoded_orders
 from salesledger.plans.topic_sales import accepted_items_decoded
 from salesledger.sources.sinks import write_batch
 from salesledger.sources.tables import spread
-from salesledger.streaming import store
-from salesledger.streaming.seen import any_behind, only_new, remember
-
-
-def _count_items(items_with_clock: DataFrame, table_dir: str, batch_id: int, cfg: LedgerConfig) -> None:
-    store.write_items(items_with_clock, table_dir, batch_id)
-    write = store.write_deltas
-    if any_behind(items_with_clock, table_dir, batch_id):
-        # The carried clock holds records at higher offsets, and the new ones may make items behind them late.
-        every = store.read_items(items_with_clock.sparkSession, table_dir, batch_id)
-        items_with_clock = with_stream_time(every, cfg, row_key=("offset", "pos"))
-        write = store.write_snapshot
-    on_time = judge_items(items_with_clock, cfg).filter(F.col("on_time"))
-    write(store.fold_deltas(on_time, stream_order_key()), table_dir, batch_id)
+from salesledger.streaming import sales_table
 
 
 def enriched_batch(batch: DataFrame, batch_id: int, table_dir: str, cfg: LedgerConfig = DEFAULT) -> None:
     """Fold one micro-batch of enriched records into the table."""
-    spark = batch.sparkSession
-    table_dir = store.current(spark, table_dir)
-    batch = only_new(spread(batch), table_dir, batch_id).persist()
-    write_batch(distinct_records(audit_view(batch)), f"{table_dir}/audit", batch_id)
-    # Decoded once and kept for the quarantine, the clock and the items of this batch.
+    batch = spread(batch).persist()
+    write_batch(audit_view(batch), f"{table_dir}/audit", batch_id)
+    # Decoded once and kept for the quarantine and the items of this batch.
     checked = checked_enriched(batch).persist()
-    refused = distinct_records(checked.filter(F.col("reject_reason").isNotNull())).select(
-        *RECORD_ID, "timestamp", "reject_reason"
-    )
-    store.write_quarantine(refused, table_dir, batch_id)
-    clock = store.read_clock(spark, table_dir, batch_id)
-    records = checked.filter(F.col("reject_reason").isNull() & (F.size("products") > 0)).select(
+    refused = checked.filter(F.col("reject_reason").isNotNull())
+    write_batch(refused.select(*RECORD_ID, "timestamp", "reject_reason"), f"{table_dir}/quarantine", batch_id)
+    records = checked.filter(F.col("reject_reason").isNull()).select(
         *RECORD_ID,
         "timestamp",
         F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price"))).alias("products"),
     )
-    # Kept so that the two passes of the stream-time computation share one evaluation.
-    records = explode_items(records).persist()
-    timed = with_stream_time(records, cfg, carried=clock, row_key=("offset", "pos")).persist()
-    _count_items(timed, table_dir, batch_id, cfg)
-    store.write_clock(spark, clock, timed, table_dir, batch_id)
-    remember(batch, table_dir, batch_id, cfg.offset_slice)
-    timed.unpersist()
-    records.unpersist()
+    sales_table.add_items(explode_items(records), table_dir, batch_id, cfg)
     checked.unpersist()
     batch.unpersist()
 
@@ -75,20 +43,10 @@ def orders_batch(
     batch: DataFrame, batch_id: int, catalog: DataFrame, table_dir: str, cfg: LedgerConfig = DEFAULT
 ) -> None:
     """Enrich one micro-batch of order records and fold its accepted items into the table."""
-    spark = batch.sparkSession
-    table_dir = store.current(spark, table_dir)
-    decoded = decoded_orders(only_new(spread(batch), table_dir, batch_id)).persist()
+    decoded = decoded_orders(spread(batch)).persist()
     refused = refused_decoded(decoded, catalog).unionByName(unpriced_decoded(decoded, catalog))
-    store.write_quarantine(refused, table_dir, batch_id)
-    clock = store.read_clock(spark, table_dir, batch_id)
-    # Kept so that the two passes of the stream-time computation share one evaluation.
-    items = accepted_items_decoded(decoded, catalog).persist()
-    timed = with_stream_time(items, cfg, carried=clock, row_key=("offset", "pos")).persist()
-    _count_items(timed, table_dir, batch_id, cfg)
-    store.write_clock(spark, clock, timed, table_dir, batch_id)
-    remember(decoded, table_dir, batch_id, cfg.offset_slice)
-    timed.unpersist()
-    items.unpersist()
+    write_batch(refused, f"{table_dir}/quarantine", batch_id)
+    sales_table.add_items(accepted_items_decoded(decoded, catalog), table_dir, batch_id, cfg)
     decoded.unpersist()
 
 
@@ -103,20 +61,12 @@ def start_materialize_hourly_sales(
 ):
     """Start the job that keeps the table at ``table_dir`` current from the enriched stream.
 
-    With a ``name``, ``global_temp.<name>`` shows the table as of the latest
-    micro-batch.  Stop the job while past records are loaded into its table.
+    With a ``name``, the view of that name shows the table, and each micro-batch as it is written.
     """
-
-    def run(df: DataFrame, bid: int) -> None:
-        enriched_batch(df, bid, table_dir, cfg)
-        if name:
-            store.register_hourly_sales(df.sparkSession, table_dir, name)
-
     if name:
-        store.register_hourly_sales(enriched_stream.sparkSession, table_dir, name)
-    writer = enriched_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
-    writer = _trigger(writer, available_now, processing_time)
-    return writer.start()
+        sales_table.name_table(enriched_stream.sparkSession, table_dir, name, cfg)
+    writer = enriched_stream.writeStream.foreachBatch(lambda df, bid: enriched_batch(df, bid, table_dir, cfg))
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
 
 
 def start_order_topic_to_hourly_sales(
@@ -129,11 +79,18 @@ def start_order_topic_to_hourly_sales(
     processing_time: str | None = None,
 ):
     """Start the one-job path from the orders stream to the hourly sales table."""
-    writer = order_stream.writeStream.foreachBatch(
-        lambda df, bid: orders_batch(df, bid, catalog, table_dir, cfg)
-    ).option("checkpointLocation", checkpoint_dir)
-    writer = _trigger(writer, available_now, processing_time)
-    return writer.start()
+    writer = order_stream.writeStream.foreachBatch(lambda df, bid: orders_batch(df, bid, catalog, table_dir, cfg))
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
+
+
+def start_enrichment_time_sales(orders: DataFrame, catalog: DataFrame, table_dir: str, checkpoint_dir: str, **options):
+    """Start hourly sales windowed on the wall-clock time at which each order is enriched.
+
+    The clock is that of the micro-batch, which a retry keeps.  Copies of a record would
+    get different times, so Spark's streaming state drops them first.
+    """
+    stamped = orders.dropDuplicates(RECORD_ID).withColumn("timestamp", F.current_timestamp())
+    return start_order_topic_to_hourly_sales(stamped, catalog, table_dir, checkpoint_dir, **options)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):

@@ -13,13 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators.catalog import reduced_catalog
-from salesledger.operators.topics import before_cutover
+from salesledger.operators.topics import after_cutover, before_cutover, cutover_offsets
 from salesledger.plans.replay import run_hourly_sales_backfill
-from salesledger.sources.sinks import new_run_dir, read_batches
+from salesledger.sources.sinks import new_run_dir, read_batches, written
 from salesledger.sources.tables import read_catalog, read_topic, stream_submissions, stream_topic, table_path
-from salesledger.streaming import hourly, product_orders, store
+from salesledger.streaming import hourly, product_orders, sales_table
 from salesledger.streaming.flows import (
-    start_enrichment_time_sales,
     start_order_enrichment,
     start_order_intake,
     start_read_enriched_orders,
@@ -36,8 +35,7 @@ def _read_topic(spark: SparkSession, base_dir: str, topic: str, start) -> DataFr
     run = new_run_dir(spark, f"read_{topic}")
     source = stream_topic(spark, table_path(base_dir, topic), FILES_PER_BATCH)
     hourly.run_to_end(start(source, run, f"{run}/checkpoint", available_now=True))
-    # A record may be copied in a later micro-batch.
-    return read_batches(spark, f"{run}/records").drop("batch_id").dropDuplicates(["partition", "offset"])
+    return read_batches(spark, f"{run}/records", "partition", "offset").drop("batch_id")
 
 
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,10 +53,10 @@ def materialize_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "materialize_hourly_sales")
     source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
     q = hourly.start_materialize_hourly_sales(
-        source, f"{run}/table", f"{run}/checkpoint", available_now=True, name=store.TABLE_NAME
+        source, f"{run}/table", f"{run}/checkpoint", available_now=True, name=sales_table.TABLE_NAME
     )
     hourly.run_to_end(q)
-    return store.read_hourly_sales(spark, f"{run}/table")
+    return sales_table.read_hourly_sales(spark, f"{run}/table")
 
 
 def hourly_sales_handover(
@@ -66,16 +64,16 @@ def hourly_sales_handover(
 ) -> DataFrame:
     """Load the records before ``cutover`` as one batch, then let the stream carry on in the same table.
 
-    The stream starts at the topic's earliest record; what was loaded is skipped.
+    The stream leaves out what was loaded.
     """
     run, path = new_run_dir(spark, "hourly_sales_handover"), table_path(base_dir, "enriched_topic")
-    run_hourly_sales_backfill(before_cutover(read_topic(spark, path), cutover), f"{run}/table")
-    source = stream_topic(spark, path, FILES_PER_BATCH)
-    q = hourly.start_materialize_hourly_sales(
-        source, f"{run}/table", f"{run}/checkpoint", available_now=True, name=store.TABLE_NAME
-    )
+    records = read_topic(spark, path)
+    first_live = written(cutover_offsets(records, cutover), f"{run}/first_live")
+    run_hourly_sales_backfill(before_cutover(records, first_live), f"{run}/table", sales_table.TABLE_NAME)
+    source = after_cutover(stream_topic(spark, path, FILES_PER_BATCH), first_live)
+    q = hourly.start_materialize_hourly_sales(source, f"{run}/table", f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return store.with_live_quantity(spark, f"{run}/table")
+    return sales_table.with_live_quantity(spark, f"{run}/table")
 
 
 def orders_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def order_topic_to_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame
         source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True
     )
     hourly.run_to_end(q)
-    return store.read_hourly_sales(spark, f"{run}/table")
+    return sales_table.read_hourly_sales(spark, f"{run}/table")
 
 
 def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +104,7 @@ def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     source = stream_submissions(spark, table_path(base_dir, "order_submissions"), FILES_PER_BATCH)
     q = start_order_intake(source, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return read_batches(spark, f"{run}/accepted").select("seq", "customer_id", "order_id", "product_ids", "ts")
+    return read_batches(spark, f"{run}/accepted", "seq").select("seq", "customer_id", "order_id", "product_ids", "ts")
 
 
 def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +114,7 @@ def order_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
     q = start_order_enrichment(source, catalog, run, f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return read_batches(spark, f"{run}/accepted").select(
+    return read_batches(spark, f"{run}/accepted", "partition", "offset").select(
         "customer_id", "order_id", "products", "partition", "offset", "timestamp"
     )
 
@@ -135,6 +133,6 @@ def hourly_sales_by_enrichment_time(spark: SparkSession, base_dir: str) -> DataF
     run = new_run_dir(spark, "hourly_sales_by_enrichment_time")
     source = stream_topic(spark, table_path(base_dir, "order_topic"), FILES_PER_BATCH)
     catalog = reduced_catalog(read_catalog(spark, table_path(base_dir, "product_catalog")))
-    q = start_enrichment_time_sales(source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True)
+    q = hourly.start_enrichment_time_sales(source, catalog, f"{run}/table", f"{run}/checkpoint", available_now=True)
     hourly.run_to_end(q)
-    return store.read_hourly_sales(spark, f"{run}/table")
+    return sales_table.read_hourly_sales(spark, f"{run}/table")

@@ -12,35 +12,35 @@ from pyspark.sql import functions as F
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.enrich import first_bad_elements, passing_order_checks
 from salesledger.operators.topics import RECORD_ID, decoded_orders
-from salesledger.sources.sinks import read_batches, write_batch
+from salesledger.sources.sinks import exists, read_batches, write_batch
 from salesledger.sources.tables import spread
 from salesledger.streaming.hourly import _trigger
-from salesledger.streaming.seen import only_new, remember
 
 TABLE_NAME = "orders_per_product"
 
 
 def product_orders_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, table_dir: str) -> None:
-    """Count the products of one micro-batch's accepted orders; an order refused for one element counts for none."""
-    new = only_new(spread(batch), table_dir, batch_id).persist()
-    orders = passing_order_checks(decoded_orders(new)).filter(F.col("key").isNotNull()).persist()
+    """Count the products of one micro-batch's accepted orders; an order refused for one element counts for none.
+
+    Copies of records must be gone already.
+    """
+    orders = passing_order_checks(decoded_orders(spread(batch))).filter(F.col("key").isNotNull()).persist()
     refused = first_bad_elements(orders, first_listings(catalog)).select(*RECORD_ID)
-    elements = orders.select(*RECORD_ID, F.posexplode("product_ids").alias("pos", "product_id"))
-    accepted = elements.dropDuplicates([*RECORD_ID, "pos"]).join(refused, RECORD_ID, "left_anti")
+    elements = orders.select(*RECORD_ID, F.explode("product_ids").alias("product_id"))
+    accepted = elements.join(refused, RECORD_ID, "left_anti")
     per_order = accepted.groupBy(*RECORD_ID, "product_id").agg(F.count("*").alias("units"))
     counts = per_order.groupBy("product_id").agg(F.count("*").alias("orders"), F.sum("units").alias("units"))
     write_batch(counts, f"{table_dir}/counts", batch_id)
-    remember(new, table_dir, batch_id)
     orders.unpersist()
-    new.unpersist()
 
 
 def read_product_orders(catalog: DataFrame, table_dir: str) -> DataFrame:
     """One row per listed product: ``product_id``, ``name`` of its first listing, ``orders`` and ``units``."""
     listed = first_listings(catalog).select(F.col("id").alias("product_id"), "name")
-    counts = read_batches(catalog.sparkSession, f"{table_dir}/counts")
-    if counts is None:
+    if not exists(catalog.sparkSession, f"{table_dir}/counts"):
         return listed.select("*", F.lit(0).cast("long").alias("orders"), F.lit(0).cast("long").alias("units"))
+    # A retried micro-batch has its counts twice.
+    counts = read_batches(catalog.sparkSession, f"{table_dir}/counts", "batch_id", "product_id")
     sums = counts.groupBy("product_id").agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return listed.join(sums, "product_id", "left").select("product_id", "name", zero("orders"), zero("units"))
@@ -62,5 +62,6 @@ def start_product_orders(
         read_product_orders(catalog, table_dir).createOrReplaceGlobalTempView(name)
 
     read_product_orders(catalog, table_dir).createOrReplaceGlobalTempView(name)
-    writer = orders.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
+    # Spark's streaming state drops copies of records, also those that come much later.
+    writer = orders.dropDuplicates(RECORD_ID).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()

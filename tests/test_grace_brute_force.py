@@ -74,7 +74,7 @@ def test_streamed_table_matches_a_plain_replay(spark):
     import tempfile
 
     from salesledger.sources.tables import stream_topic
-    from salesledger.streaming import hourly, store
+    from salesledger.streaming import hourly, sales_table
 
     rows, logical = _stream(11)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -87,7 +87,7 @@ def test_streamed_table_matches_a_plain_replay(spark):
         stream, f"{run}/table", f"{run}/ckpt", LedgerConfig(offset_slice=8), available_now=True
     )
     hourly.run_to_end(q)
-    got = store.read_hourly_sales(spark, f"{run}/table").select(
+    got = sales_table.read_hourly_sales(spark, f"{run}/table").select(
         F.unix_millis("window_start"), "product_id", "latest_price", "total_price_paid", "quantity"
     ).collect()
     assert sorted(tuple(r) for r in got) == _replay(logical)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from salesledger.config import LedgerConfig
 from salesledger.operators import sales
-from salesledger.operators.topics import before_cutover
+from salesledger.operators.topics import before_cutover, cutover_offsets
 from salesledger.plans import from_tables
 from salesledger.plans.replay import run_hourly_sales_backfill
 from salesledger.sources.tables import stream_topic
-from salesledger.streaming import hourly, product_orders, store
+from salesledger.streaming import hourly, product_orders, sales_table
 from salesledger.streaming.flows import read_watermark_sales, start_watermark_sales
 
 from rows import at, catalog_df, enriched_records, product, record, topic_df
@@ -52,13 +52,13 @@ def test_materialized_table_equals_batch_replay_across_restart(spark):
     _write_files(spark, src_dir, FILES[:2])
     stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
     hourly.run_to_end(hourly.start_materialize_hourly_sales(stream, table_dir, ckpt, available_now=True))
-    partial = table(store.read_hourly_sales(spark, table_dir))
+    partial = table(sales_table.read_hourly_sales(spark, table_dir))
     assert partial == table(sales.hourly_sales_with_grace(_all(spark, FILES[:2])))
 
     _write_files(spark, src_dir, FILES[2:], first=2)
     stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
     hourly.run_to_end(hourly.start_materialize_hourly_sales(stream, table_dir, ckpt, available_now=True))
-    final = table(store.read_hourly_sales(spark, table_dir))
+    final = table(sales_table.read_hourly_sales(spark, table_dir))
     assert final == table(sales.hourly_sales_with_grace(_all(spark, FILES)))
     first_window = [r for r in final if r[0] == 0 and r[1] == 1][0]
     # 20, 10 and 99 count (the clock is at 1:04:59.999 when 99 arrives); the price-1 item at offset 5
@@ -72,7 +72,7 @@ def test_retried_batch_never_counts_twice(spark):
     batch = enriched_records(spark, FILES[0])
     hourly.enriched_batch(batch, 0, table_dir)
     hourly.enriched_batch(batch, 0, table_dir)
-    assert table(store.read_hourly_sales(spark, table_dir)) == table(sales.hourly_sales_with_grace(batch))
+    assert table(sales_table.read_hourly_sales(spark, table_dir)) == table(sales.hourly_sales_with_grace(batch))
 
 
 def test_offset_slices_do_not_change_the_stream_result(spark):
@@ -84,7 +84,7 @@ def test_offset_slices_do_not_change_the_stream_result(spark):
         stream, f"{run}/table", f"{run}/ckpt", LedgerConfig(offset_slice=2), available_now=True
     )
     hourly.run_to_end(q)
-    assert table(store.read_hourly_sales(spark, f"{run}/table")) == table(
+    assert table(sales_table.read_hourly_sales(spark, f"{run}/table")) == table(
         sales.hourly_sales_with_grace(_all(spark, FILES))
     )
 
@@ -98,20 +98,6 @@ def test_watermark_stream_keeps_every_on_time_item(spark):
     assert table(read_watermark_sales(spark, f"{run}/table")) == table(sales.hourly_product_sales(_all(spark, FILES[:1])))
 
 
-def test_compaction_keeps_the_table(spark):
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table_dir = f"{run}/table"
-    for i, recs in enumerate(FILES[:2]):
-        hourly.enriched_batch(enriched_records(spark, recs), i, table_dir)
-    before = table(store.read_hourly_sales(spark, table_dir))
-    assert store.compact(spark, table_dir) == 1
-    assert table(store.read_hourly_sales(spark, table_dir)) == before
-    hourly.enriched_batch(enriched_records(spark, FILES[2]), 2, table_dir)
-    assert table(store.read_hourly_sales(spark, table_dir)) == table(
-        sales.hourly_sales_with_grace(_all(spark, FILES[:3]))
-    )
-
-
 def _orders_capture(spark, folder):
     """A small orders topic capture: accepted, unknown-product, keyless and broken records (all made up)."""
     from rows import at, catalog_df, record, topic_df
@@ -131,17 +117,15 @@ def _orders_capture(spark, folder):
 def test_enrichment_time_sales_count_every_accepted_item_in_the_hour_of_enrichment(spark):
     import datetime as dt
 
-    from salesledger.streaming.flows import start_enrichment_time_sales
-
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     catalog = _orders_capture(spark, f"{run}/src")
     started = dt.datetime.now(dt.timezone.utc)
-    q = start_enrichment_time_sales(
+    q = hourly.start_enrichment_time_sales(
         stream_topic(spark, f"{run}/src/*"), catalog, f"{run}/table", f"{run}/ckpt", available_now=True
     )
     hourly.run_to_end(q)
     ended = dt.datetime.now(dt.timezone.utc)
-    rows = table(store.read_hourly_sales(spark, f"{run}/table"))
+    rows = table(sales_table.read_hourly_sales(spark, f"{run}/table"))
     per_product = {}
     for ws, pid, latest, total, qty in rows:
         assert int(started.timestamp() * 1000) // 3_600_000 * 3_600_000 <= ws <= int(ended.timestamp() * 1000)
@@ -173,10 +157,10 @@ def test_intake_stream_publishes_what_the_checks_accept(spark):
     subs.coalesce(1).write.parquet(f"{run}/src/part-000")
     q = start_order_intake(stream_submissions(spark, f"{run}/src/*"), f"{run}/out", f"{run}/ckpt", available_now=True)
     hourly.run_to_end(q)
-    accepted = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/accepted").collect())
-    refused = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/quarantine").collect())
+    accepted = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/accepted", "seq").collect())
+    refused = sorted(r["seq"] for r in read_batches(spark, f"{run}/out/quarantine", "seq").collect())
     assert accepted == [1, 4] and refused == [2, 3]
-    published = read_batches(spark, f"{run}/out/orders_topic").drop("batch_id")
+    published = read_batches(spark, f"{run}/out/orders_topic", "partition", "offset").drop("batch_id")
     from salesledger.operators import topics
 
     back = sorted((r["offset"], r["order_id"], tuple(r["product_ids"])) for r in topics.read_orders(published).collect())
@@ -195,10 +179,10 @@ def test_topic_reader_resumes_from_its_position(spark):
         _write_files(spark, src_dir, files, first)
         stream = stream_topic(spark, f"{src_dir}/*", max_files_per_trigger=1)
         hourly.run_to_end(start_read_enriched_orders(stream, f"{run}/out", f"{run}/ckpt", available_now=True))
-    got = read_batches(spark, f"{run}/out/records").drop("batch_id")
+    got = read_batches(spark, f"{run}/out/records", "partition", "offset").drop("batch_id")
     # Every file is read once across the restart; the copy inside the last file collapses.
     assert got.count() == topics.read_enriched_orders(_all(spark, FILES)).count()
-    assert sorted(r["batch_id"] for r in read_batches(spark, f"{run}/out/records").select("batch_id").distinct().collect()) == [0, 1, 2, 3]
+    assert sorted(r["batch_id"] for r in read_batches(spark, f"{run}/out/records", "batch_id").collect()) == [0, 1, 2, 3]
 
 
 def test_watermark_moves_per_micro_batch_while_the_exact_rule_is_per_record(spark):
@@ -215,15 +199,15 @@ def test_watermark_moves_per_micro_batch_while_the_exact_rule_is_per_record(spar
         )
     )
     wm = {(r[0], r[1]): r[4] for r in table(read_watermark_sales(spark, f"{run}/wm"))}
-    exact = {(r[0], r[1]): r[4] for r in table(store.read_hourly_sales(spark, f"{run}/exact"))}
+    exact = {(r[0], r[1]): r[4] for r in table(sales_table.read_hourly_sales(spark, f"{run}/exact"))}
     assert wm[(0, 1)] == 2
     assert exact[(0, 1)] == 1
 
 
 def test_named_table_shows_every_micro_batch(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    units = lambda: spark.sql("SELECT sum(quantity) FROM global_temp.sold").first()[0]
-    store.register_hourly_sales(spark, f"{run}/table", "sold")
+    units = lambda: spark.sql("SELECT sum(quantity) FROM sold").first()[0]
+    sales_table.name_table(spark, f"{run}/table", "sold")
     assert units() is None  # nothing was written yet
     for upto, expected in ((1, 4), (2, 6)):
         _write_files(spark, f"{run}/src", FILES[upto - 1 : upto], first=upto)
@@ -235,29 +219,25 @@ def test_named_table_shows_every_micro_batch(spark):
 
 def test_stream_and_replay_keep_one_table(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table_dir = f"{run}/table"
-
-    def current():
-        return table(store.read_hourly_sales(spark, table_dir))
-
+    current = lambda: table(spark.table("kept_sales"))
     # The stream's first batch, a replay that replaces it, and the stream again with copies of what was loaded.
-    hourly.enriched_batch(enriched_records(spark, [(0, 9, 1000, [product(7, 7)])]), 0, table_dir)
+    sales_table.name_table(spark, f"{run}/old", "kept_sales")
+    hourly.enriched_batch(enriched_records(spark, [(0, 9, 1000, [product(7, 7)])]), 0, f"{run}/old")
     assert current() == [(0, 7, Decimal("7.00"), Decimal("7.00"), 1)]
-    run_hourly_sales_backfill(_all(spark, FILES[:2]), table_dir)
+    table_dir = f"{run}/new"
+    run_hourly_sales_backfill(_all(spark, FILES[:2]), table_dir, "kept_sales")
     assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES[:2])))
     for i in (1, 2, 3):
         hourly.enriched_batch(enriched_records(spark, FILES[i]), i, table_dir)
     assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES)))
-    live = {(r.window_start.timestamp(), r.product_id): r.live_quantity for r in store.with_live_quantity(spark, table_dir).collect()}
+    live = {(r.window_start.timestamp(), r.product_id): r.live_quantity for r in sales_table.with_live_quantity(spark, table_dir).collect()}
     # Of files 2 and 3, which came after the load: 99 and 9 in the first hour, products 2 and 3 in the second.
     assert live == {(0, 1): 1, (0, 2): 1, (3600, 1): 0, (3600, 2): 1, (3600, 3): 1}
-    store.compact(spark, table_dir)
-    assert current() == table(sales.hourly_sales_with_grace(_all(spark, FILES)))
 
 
 def test_cutover_splits_each_partition_at_its_first_late_record(spark):
     records = enriched_records(spark, [(0, 0, 1000, []), (0, 1, 9000, []), (0, 2, 2000, []), (1, 0, 3000, [])])
-    kept = before_cutover(records, at(9000)).select("partition", "offset").collect()
+    kept = before_cutover(records, cutover_offsets(records, at(9000))).select("partition", "offset").collect()
     assert sorted(map(tuple, kept)) == [(0, 0), (1, 0)]
 
 
@@ -268,8 +248,11 @@ def test_orders_per_product_over_two_batches(spark):
     first = [order(0, "[1, 1, 2]"), order(0, "[1, 1, 2]"), order(1, "[1, 99]"), order(2, "[]")]
     again = [order(0, "[1, 1, 2]"), order(3, "[1]"), order(4, "[1, null]"), record(0, 5, 1000, "{bad", topic="orders")]
     for i, rows in enumerate((first, again)):
-        product_orders.product_orders_batch(topic_df(spark, rows), i, catalog, run)
-    got = product_orders.read_product_orders(catalog, run).collect()
+        topic_df(spark, rows).coalesce(1).write.parquet(f"{run}/src/part-{i}")
+        stream = stream_topic(spark, f"{run}/src/*")
+        q = product_orders.start_product_orders(stream, catalog, f"{run}/table", f"{run}/ckpt", available_now=True)
+        hourly.run_to_end(q)
+    got = product_orders.read_product_orders(catalog, f"{run}/table").collect()
     assert sorted(map(tuple, got)) == [(1, "Pen", 2, 3), (2, None, 1, 1), (3, "Ink", 0, 0)]
 
 
@@ -284,7 +267,7 @@ def test_offsets_may_arrive_out_of_order_and_copies_in_later_batches_do_not_coun
     for _ in range(2):  # the second start finds nothing new
         stream = stream_topic(spark, f"{run}/src/*", max_files_per_trigger=1)
         hourly.run_to_end(hourly.start_materialize_hourly_sales(stream, f"{run}/table", f"{run}/ckpt", available_now=True))
-        assert table(store.read_hourly_sales(spark, f"{run}/table")) == [(0, 1, Decimal("1.00"), Decimal("4.00"), 4)]
+        assert table(sales_table.read_hourly_sales(spark, f"{run}/table")) == [(0, 1, Decimal("1.00"), Decimal("4.00"), 4)]
 
 
 def test_lateness_does_not_depend_on_the_order_in_which_offsets_arrive(spark):
@@ -300,11 +283,11 @@ def test_lateness_does_not_depend_on_the_order_in_which_offsets_arrive(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, recs in enumerate(files):
         hourly.enriched_batch(enriched_records(spark, recs), i, f"{run}/table")
-        assert table(store.read_hourly_sales(spark, f"{run}/table")) == table(sales.hourly_sales_with_grace(_all(spark, files[: i + 1])))
+        assert table(sales_table.read_hourly_sales(spark, f"{run}/table")) == table(sales.hourly_sales_with_grace(_all(spark, files[: i + 1])))
     run_hourly_sales_backfill(_all(spark, files[:1]), f"{run}/loaded")
     for i, recs in enumerate(files[1:]):
         hourly.enriched_batch(enriched_records(spark, recs), i, f"{run}/loaded")
-    assert table(store.read_hourly_sales(spark, f"{run}/loaded")) == table(sales.hourly_sales_with_grace(_all(spark, files)))
+    assert table(sales_table.read_hourly_sales(spark, f"{run}/loaded")) == table(sales.hourly_sales_with_grace(_all(spark, files)))
 
 
 def test_watermark_job_keeps_old_items_of_open_hours(spark):
@@ -325,9 +308,8 @@ def test_watermark_job_keeps_old_items_of_open_hours(spark):
 
 
 def test_enrichment_and_sales_from_orders_account_for_every_record(spark):
-    from rows import at, catalog_df, record, topic_df
     from salesledger.sources.sinks import read_batches
-    from salesledger.streaming.flows import enrichment_time_batch, order_enrichment_batch
+    from salesledger.streaming.flows import order_enrichment_batch
 
     catalog = catalog_df(spark, [(1, "Mug", 8.0, 1), (2, "No price", None, 2)])
     order = lambda offset, ids: record(0, offset, 1000, f'{{"orderId":"o{offset}","productIds":{ids}}}', topic="orders")
@@ -335,18 +317,32 @@ def test_enrichment_and_sales_from_orders_account_for_every_record(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, rows in enumerate(batches):
         df = topic_df(spark, rows)
+        df.coalesce(1).write.parquet(f"{run}/src/part-{i}")
         hourly.orders_batch(df, i, catalog, f"{run}/sales")
-        order_enrichment_batch(df, i, catalog, f"{run}/enriched").unpersist()
-        enrichment_time_batch(df, i, catalog, f"{run}/timed")
-    reasons = {(r.offset, r.reject_reason) for r in read_batches(spark, f"{run}/sales/quarantine").collect()}
+        order_enrichment_batch(df, i, catalog, f"{run}/enriched")
+        stream = stream_topic(spark, f"{run}/src/*")
+        hourly.run_to_end(hourly.start_enrichment_time_sales(stream, catalog, f"{run}/timed", f"{run}/ckpt", available_now=True))
+    reasons = {(r.offset, r.reject_reason) for r in read_batches(spark, f"{run}/sales/quarantine", "offset").collect()}
     assert reasons == {(2, "unpriced_product"), (3, "unknown_product")}
+    refused = read_batches(spark, f"{run}/enriched/quarantine", "offset").collect()
+    assert [(r.offset, r.reject_reason, r.product_id, r.order_id) for r in refused] == [(3, "unknown_product", 9, "o3")]
     for name in ("sales", "timed"):
-        rows = table(store.read_hourly_sales(spark, f"{run}/{name}"))
-        assert [r[1:] for r in rows] == [(1, Decimal("8.00"), Decimal("24.00"), 3)]
-    published = read_batches(spark, f"{run}/enriched/enriched_topic").select("offset").collect()
+        rows = table(sales_table.read_hourly_sales(spark, f"{run}/{name}"))
+        # Enrichment may cross the hour between the two runs.
+        assert {r[1] for r in rows} == {1} and sum(r[3] for r in rows) == 24 and sum(r[4] for r in rows) == 3
+    published = read_batches(spark, f"{run}/enriched/enriched_topic", "offset").select("offset").collect()
     assert sorted(r.offset for r in published) == [0, 1, 2]
 
 
+def test_record_time_travels_in_a_header(spark):
+    from salesledger.sources.sinks import time_header
+    from salesledger.sources.tables import with_own_time
+
+    rows = topic_df(spark, [record(0, 0, 1234, "{}"), record(0, 1, 5678, "{}")])
+    sent = rows.select("offset", F.lit(at(9999)).alias("timestamp"), F.when(F.col("offset") == 0, time_header(F.col("timestamp"))).alias("headers"))
+    assert sorted(with_own_time(sent).select("offset", F.unix_millis("timestamp")).collect()) == [(0, 1234), (1, 9999)]
+
+
 def test_reports_keep_what_they_publish(spark, tmp_path):
     """Jobs that publish or quarantine leave their rows in the shared folder and return them from there."""
     order = '{"orderId": "a", "productIds": [1, 9]}'
