@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT, LedgerConfig
-from salesledger.functions.time import add_ms, window_end, window_start
+from salesledger.functions.time import add_ms, blocks_between, blocks_of, window_end, window_start
 from salesledger.operators.sales import SALES_COLUMNS, stream_order_key
 
 _MEASURES = [c for c in SALES_COLUMNS if c != "product_id"]
@@ -39,17 +39,13 @@ def latest_sales_snapshot(sales: DataFrame) -> DataFrame:
     return latest_windows(sales)
 
 
-def _range_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
+def _range_answers(sales: DataFrame, requests: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     ranged = requests.filter(
-        F.col("product_id").isNotNull()
-        & F.col("time_from").isNotNull()
-        & F.col("time_to").isNotNull()
-        & (F.col("time_from") <= F.col("time_to"))
-    ).select("request_id", "product_id", "time_from", "time_to")
-    joined = ranged.join(sales, "product_id").filter(
-        F.col("window_start").between(F.col("time_from"), F.col("time_to"))
+        F.col("product_id").isNotNull() & F.col("time_from").isNotNull() & F.col("time_to").isNotNull()
     )
-    return joined.select(*ANSWER_COLUMNS)
+    block = F.explode(blocks_between(F.col("time_from"), F.col("time_to"), cfg.window_ms)).alias("block")
+    asked = ranged.select("request_id", "product_id", block)
+    return asked.join(sales.withColumn("block", F.explode(blocks_of(F.col("window_start")))), ["product_id", "block"]).select(*ANSWER_COLUMNS)
 
 
 def fetch_sales_windows(sales: DataFrame, requests: DataFrame) -> DataFrame:
@@ -148,7 +144,7 @@ def sales_answers_at_request_time(steps: DataFrame, requests: DataFrame, cfg: Le
     latest, ranged = asks.filter("time_from is null"), asks.filter("time_from is not null")
     sales, still_open = _summed(steps, cfg), _open_answers(steps, asks, cfg)
     closed = ranged.withColumn("time_to", F.least("time_to", F.expr("first_open - INTERVAL 1 MILLISECOND")))
-    in_range = _range_answers(sales, closed).unionByName(still_open.join(ranged, "request_id", "left_semi"))
+    in_range = _range_answers(sales, closed, cfg).unionByName(still_open.join(ranged, "request_id", "left_semi"))
     newest = _last_closed(sales, latest).unionByName(still_open.join(latest, "request_id", "left_semi"))
     row = F.max(F.struct(*_MEASURES)).alias("row")
     newest = newest.groupBy("request_id", "product_id").agg(row).select("request_id", "product_id", "row.*")

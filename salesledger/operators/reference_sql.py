@@ -517,3 +517,44 @@ lists AS (
 SELECT o.customer_id, o.order_id, coalesce(l.products, o.products) AS products, partition, "offset", o.timestamp
 FROM orders o LEFT JOIN lists l USING (partition, "offset")
 """
+
+TOTALS_BY_LEVEL_SQL = f"""
+WITH items AS (
+  SELECT i.*, r.customer_id, (i.timestamp AT TIME ZONE 'UTC')::DATE AS day, hash(partition, "offset") AS record
+  FROM ({EXPLODED_ORDER_ITEMS_SQL}) i JOIN ({TOPIC_ENRICHED_SQL}) r USING (partition, "offset")
+)
+SELECT 'product' AS level, product_id, NULL::VARCHAR AS customer_id, NULL::DATE AS day, count(DISTINCT record) AS orders,
+       count(*) AS units, sum(price)::DECIMAL(28,2) AS total_paid FROM items GROUP BY product_id
+UNION ALL SELECT 'customer', NULL, customer_id, NULL, count(DISTINCT record), count(*), sum(price) FROM items GROUP BY customer_id
+UNION ALL SELECT 'day', NULL, NULL, day, count(DISTINCT record), count(*), sum(price) FROM items GROUP BY day
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(DISTINCT record), count(*), sum(price) FROM items
+"""
+
+BEST_SELLERS_SQL = f"""
+SELECT window_start, product_id, rank() OVER (PARTITION BY window_start ORDER BY quantity DESC)::INTEGER AS rank, quantity AS units
+FROM ({SALES_QUANTITY_SQL}) QUALIFY rank() OVER (PARTITION BY window_start ORDER BY quantity DESC) <= 10
+"""
+
+# Sessions end after 30 minutes without an order.
+BUYING_SESSIONS_SQL = f"""
+WITH paid AS (
+  SELECT partition, "offset", count(*) AS units, sum(price) AS paid FROM ({EXPLODED_ORDER_ITEMS_SQL}) GROUP BY ALL
+), orders AS (
+  SELECT r.customer_id, r.timestamp AS ts, coalesce(units, 0) AS units, coalesce(paid, 0) AS paid
+  FROM ({TOPIC_ENRICHED_SQL}) r JOIN ({ENRICHED_REJECT_REASONS_SQL}) c USING (partition, "offset") LEFT JOIN paid USING (partition, "offset")
+  WHERE reject_reason IS NULL AND r.customer_id IS NOT NULL
+), starts AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY customer_id ORDER BY ts) + INTERVAL 30 MINUTES, true)::INT AS begins FROM orders
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY ts) AS session FROM starts
+)
+SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS orders, sum(units)::BIGINT AS units,
+       sum(paid)::DECIMAL(28,2) AS total_paid
+FROM numbered GROUP BY customer_id, session
+"""
+
+# Hours that every topic partition has left behind by the grace.
+CLOSED_HOURS_SQL = f"""
+WITH reached AS (SELECT partition, max(stream_time) AS t FROM ({GRACE_VERDICTS_SQL}) GROUP BY partition)
+SELECT * FROM ({HOURLY_SALES_WITH_GRACE_SQL}) WHERE window_end + INTERVAL 5 MINUTES <= (SELECT min(t) FROM reached)
+"""

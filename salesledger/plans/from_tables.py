@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators import catalog as cat_ops
-from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, topics
+from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, summaries, topics, totals
 from salesledger.plans import replay
 from salesledger.plans.topic_sales import staged_topic_hourly_sales
 from salesledger.sources.sinks import new_run_dir, written
@@ -190,6 +190,22 @@ def order_replay_at_past_prices(spark: SparkSession, base_dir: str) -> DataFrame
     return prices.at_past_prices(_written(orders, job), _written(charged, job))
 
 
+def sales_totals_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All sales by product, by customer, by day and overall, in one report."""
+    return totals.sales_totals_by_level(_enriched(spark, base_dir))
+
+
+def hourly_best_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling products of every hour."""
+    return totals.hourly_best_sellers(_enriched(spark, base_dir))
+
+
+def buyers_and_prices_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different buyers and typical prices for every requested period, from a written table of summaries."""
+    kept = _written(summaries.sales_summaries(_enriched(spark, base_dir)), "sales_summaries")
+    return summaries.buyers_and_prices_by_period(kept, _requests(spark, base_dir))
+
+
 # The hourly sales table and its reads
 def hourly_sales_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the hourly sales table (in a fresh folder) with a replay of the enriched stream."""
