@@ -69,6 +69,25 @@ def start_materialize_hourly_sales(
     return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
 
 
+def start_closed_hour_feed(
+    enriched_stream: DataFrame, table_dir: str, checkpoint_dir: str, cfg: LedgerConfig = DEFAULT, available_now: bool = False,
+    processing_time: str | None = None,
+):
+    """Start the job that hands on each hour's sales once, when no item can count in it any more.
+
+    It keeps an hourly sales table at ``table_dir`` to do so; the feed is its folder
+    ``closed``.  Figures there are never revised, so the records of a topic partition must
+    come in the order of their offsets, and every partition's first items in the first micro-batch.
+    """
+
+    def run(df: DataFrame, bid: int) -> None:
+        enriched_batch(df, bid, table_dir, cfg)
+        sales_table.feed_closed_hours(df.sparkSession, table_dir, bid)
+
+    writer = enriched_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_order_topic_to_hourly_sales(
     order_stream: DataFrame,
     catalog: DataFrame,

@@ -17,7 +17,7 @@ from salesledger.operators.topics import after_cutover, before_cutover, cutover_
 from salesledger.plans.replay import run_hourly_sales_backfill
 from salesledger.sources.sinks import new_run_dir, read_batches, written
 from salesledger.sources.tables import read_catalog, read_topic, stream_submissions, stream_topic, table_path
-from salesledger.streaming import hourly, product_orders, sales_table
+from salesledger.streaming import hourly, product_orders, sales_table, sessions
 from salesledger.streaming.flows import (
     start_order_enrichment,
     start_order_intake,
@@ -76,6 +76,22 @@ def hourly_sales_handover(
     return sales_table.with_live_quantity(spark, f"{run}/table")
 
 
+def closed_hour_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed of hours whose sales are final, after streaming the whole enriched topic."""
+    run = new_run_dir(spark, "closed_hour_sales_feed")
+    source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
+    hourly.run_to_end(hourly.start_closed_hour_feed(source, f"{run}/table", f"{run}/checkpoint", available_now=True))
+    return read_batches(spark, f"{run}/table/closed", "window_start", "product_id").drop("batch_id")
+
+
+def customer_buying_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's buying sessions after streaming the whole enriched topic."""
+    run = new_run_dir(spark, "customer_buying_sessions")
+    source = stream_topic(spark, table_path(base_dir, "enriched_topic"), FILES_PER_BATCH)
+    hourly.run_to_end(sessions.start_buying_sessions(source, f"{run}/table", f"{run}/checkpoint", available_now=True))
+    return sessions.read_sessions(spark, f"{run}/table")
+
+
 def orders_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many accepted orders and units every listed product has, after streaming the whole orders topic."""
     run = new_run_dir(spark, "orders_per_product")

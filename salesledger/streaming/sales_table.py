@@ -154,3 +154,27 @@ def add_items(items: DataFrame, table_dir: str, batch_id: int, cfg: LedgerConfig
     )
     _append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{table_dir}/sales")
     new.unpersist()
+
+
+def closed_until(spark: SparkSession, table_dir: str, batch_id: int):
+    """The start of the last hour in which no item can count any more after a micro-batch, or None.
+
+    That needs every topic partition with items to have left the hour and its grace behind.
+    """
+    if batch_id < 0 or not exists(spark, f"{table_dir}/hours/batch_id={batch_id}"):
+        return None
+    ended = F.max(F.when(F.col("late_from").isNotNull(), F.col("window_start")))
+    each = _read_hours(spark, table_dir, batch_id).groupBy(*PARTITION).agg(ended.alias("ended"))
+    return each.agg(F.when(F.count("*") == F.count("ended"), F.min("ended"))).first()[0]
+
+
+def feed_closed_hours(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Add the hours that a micro-batch closed to the folder ``closed``."""
+    if exists(spark, f"{table_dir}/closed/batch_id={batch_id}/_SUCCESS"):
+        return  # a retry
+    before, now = (closed_until(spark, table_dir, b) for b in (batch_id - 1, batch_id))
+    sales = read_hourly_sales(spark, table_dir)
+    newly = F.lit(now is not None) & (F.col("window_start") <= F.lit(now))
+    if before is not None:
+        newly &= F.col("window_start") > F.lit(before)
+    write_batch(sales.where(newly), f"{table_dir}/closed", batch_id)

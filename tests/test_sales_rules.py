@@ -17,17 +17,17 @@ def table(df):
     return sorted(tuple(r) for r in out)
 
 
-def test_items_of_several_customers_merge_per_product(spark):
-    src = enriched_records(
-        spark,
-        [
-            (0, 0, 1000, [product(1, 42.0), product(2, 27.5)]),
-            (0, 1, 2000, [product(1, 42.0)]),
-        ],
-    )
-    assert table(sales.hourly_product_sales(src)) == [
-        (0, 1, Decimal("42.00"), Decimal("84.00"), 2),
-        (0, 2, Decimal("27.50"), Decimal("27.50"), 1),
+def test_orders_of_all_customers_and_partitions_add_up_per_product_and_hour(spark):
+    rows = [
+        record(2, 40, 5_400_000, enriched_value("tea", [product(31, 4.25), product(8, 0.5), product(31, 4.25)]), key="mila"),
+        record(5, 7, 7_100_000, enriched_value("cups", [product(8, 0.75)]), key="oskar"),
+        record(2, 41, 7_300_000, enriched_value("more tea", [product(31, 4.0)]), key="mila"),
+        record(5, 8, 3_700_000, enriched_value("nothing", []), key="zoe"),
+    ]
+    assert table(sales.hourly_product_sales(topic_df(spark, rows))) == [
+        (3_600_000, 8, Decimal("0.75"), Decimal("1.25"), 2),
+        (3_600_000, 31, Decimal("4.25"), Decimal("8.50"), 2),
+        (7_200_000, 31, Decimal("4.00"), Decimal("4.00"), 1),
     ]
 
 
