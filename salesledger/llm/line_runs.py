@@ -1,17 +1,17 @@
-"""Removes passages that repeat across documents, by hashes of every stretch of so many words.
-
-Two places hold the same passage where their windows of ``min_words`` words are
-equal, so all windows of a longer copy are equal too, wherever it starts in a
-line.  To spare hashing and comparing every window, some words are anchors,
-chosen by their own content, so copies have the same anchors.  Only windows
-whose first anchor occurs again, with the words behind it, can have a copy.
-Words in windows that an earlier place holds are deleted.  Everything is
-DataFrame operations.
+"""Removes passages that repeat across documents, by prefix doubling over their words.
+
+Prefix doubling names every place of a text by the 1, 2, 4, ... words from there on,
+up to ``min_words``.  Places with equal names hold the same passage, so all places in
+a longer copy have equal names too, wherever it starts in a line.  To spare naming and
+comparing every place, some words are anchors, chosen by their own content, so copies
+have the same anchors.  Only windows whose anchors all occur again, with the words
+behind them, can have a copy.  Words in windows that an earlier place holds are
+deleted.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.llm.texts import SPACES, let, staged
@@ -40,66 +40,102 @@ def _words(docs: DataFrame) -> Column:
 def _anchors(words: Column, min_words: int) -> Column:
     """``start`` to ``at`` are the windows whose first anchor is the word ``at``; ``gram`` hashes the words from there.
 
-    A window without an anchor has its own first word as one.
+    ``next`` is the anchor behind it.  A window without an anchor has its own first word as one (``own``).
     """
     held = min(ANCHOR_WORDS, min_words)
     reach = min_words - held + 1  # an anchor and the words behind it lie in the windows of so many starts
     end = F.size(words) - held + 1
+    nothing = F.lit(None).cast("int")
+
+    def described(chosen: Column) -> Column:
+        def anchor(start: Column, at: Column, next: Column, own: bool) -> Column:
+            gram = F.xxhash64(F.slice(words, at + 1, held))
+            return F.struct(start.alias("start"), at.alias("at"), next.alias("next"), F.lit(own).alias("own"), gram.alias("gram"))
 
-    def with_gaps(chosen: Column) -> Column:
         def own(at: Column, j: Column) -> Column:
             after = F.coalesce(F.get(chosen, j + 1), end)
             return F.when(after - at > reach, F.sequence(at + 1, after - reach)).otherwise(F.array().cast("array<int>"))
 
-        return F.array_sort(F.concat(F.filter(chosen, lambda at: at >= 0), F.flatten(F.transform(chosen, own))))
-
-    def described(every: Column) -> Column:
-        return F.transform(
-            every,
-            lambda at, j: F.struct(
-                F.greatest(F.coalesce(F.get(every, j - 1) + 1, F.lit(0)), at - reach + 1).alias("start"),
-                at.alias("at"),
-                F.xxhash64(F.slice(words, at + 1, held)).alias("gram"),
-            ),
+        picked = F.transform(
+            F.slice(chosen, 2, F.size(chosen)),
+            lambda at, j: anchor(F.greatest(F.get(chosen, j) + 1, at - reach + 1), at, F.get(chosen, j + 2), False),
         )
+        alone = F.transform(F.flatten(F.transform(chosen, own)), lambda at: anchor(at, at, nothing, True))
+        return F.concat(picked, alone)
+
+    marked = F.transform(words, lambda w, i: F.when((F.hash(w) % ANCHOR_EVERY == 0) & (i < end), i))
+    return let(F.concat(F.array(F.lit(-1)), F.array_compact(marked)), described)
+
+
+def _names(words: Column, min_words: int) -> Column:
+    """A name for the ``min_words`` words from every place on, equal where these words are.
+
+    Prefix doubling: names for 2, 4, 8, ... words are made of two names for half as many.
+    The last ``min_words - 1`` names are of no use.
+    """
+
+    def both(names: Column, step: int) -> Column:
+        return F.zip_with(names, F.slice(names, step + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
 
-    picked = F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.hash(F.get(words, i)) % ANCHOR_EVERY == 0)
-    return let(let(F.concat(F.array(F.lit(-1)), picked), with_gaps), described)
+    def longer(names: Column, held: int) -> Column:
+        if 2 * held > min_words:
+            return both(names, min_words - held) if held < min_words else names
+        return let(both(names, held), lambda x: longer(x, 2 * held))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda x: longer(x, 1))
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Hashes of the windows that may have a copy, each with the place (``i``) of its first word."""
+    """Names of the windows that may have a copy, each with the place (``i``) of its first word.
+
+    Of documents with the same text only the first is looked at.
+    """
     anchors = F.when(F.size("words") >= min_words, let(F.col("words"), lambda w: _anchors(w, min_words)))
     rows = docs.select(*_key(docs), _words(docs).alias("words")).select(*DOC, F.explode(anchors).alias("a"))
     rows = staged(rows.select(*DOC, "a.*"), "line_runs")
-    often = staged(rows.groupBy("gram").count().where("count > 1").select("gram"), "line_runs")
-    starts = rows.join(often, "gram").groupBy(*DOC).agg(F.collect_set(F.struct("start", "at")).alias("starts"))
+    differ = lambda c: F.min(c) != F.max(c)
+    often = rows.groupBy("gram").agg((differ("version") | differ("at")).alias("often")).where("often")
+    shared = rows.join(staged(often.select("gram"), "line_runs"), "gram")
+    shared = shared.groupBy("version", "own", "at", "start", "next").agg(F.min("doc").alias("doc"))
+    # A window with an anchor that occurs once has no copy: the next such anchor ends the starts before it.
+    reach = min_words - min(ANCHOR_WORDS, min_words) + 1
+    backwards = Window.partitionBy("version", "own").orderBy(F.desc("at"))
+    once = F.when(~F.lag("at").over(backwards).eqNullSafe(F.col("next")), F.col("next"))
+    shared = shared.repartition("version").withColumn("once", once)
+    until = F.least("at", F.last("once", ignorenulls=True).over(backwards) - reach)
+    starts = shared.withColumn("until", until).where("start <= until").groupBy("version").agg(
+        F.min("doc").alias("doc"), F.collect_list(F.struct("start", "until")).alias("starts")
+    )
     starts = staged(starts, "line_runs").hint("shuffle_hash")
     doc, version = _key(docs)
     both = docs.join(starts, (doc == starts["doc"]) & (version == starts["version"]))
 
-    def hashed(words: Column) -> Column:
-        last = F.size(words) - min_words
+    def named(names: Column) -> Column:
+        last = F.size(names) - min_words
         places = F.flatten(F.transform(
-            F.filter("starts", lambda s: s["start"] <= last), lambda s: F.sequence(s["start"], F.least(s["at"], last))
-        ))
-        return F.transform(places, lambda i: let(
-            F.slice(words, i + 1, min_words),
-            lambda x: F.struct(i.alias("i"), F.xxhash64(x).alias("window"), F.hash(x).alias("check")),
+            F.filter("starts", lambda s: s["start"] <= last), lambda s: F.sequence(s["start"], F.least(s["until"], last))
         ))
+        return F.transform(places, lambda i: F.struct(i.alias("i"), F.get(names, i).alias("window")))
 
-    found = both.select(starts["doc"], starts["version"], F.explode(let(_words(docs), hashed)).alias("w"))
+    found = both.select(starts["doc"], starts["version"], F.explode(let(_names(_words(docs), min_words), named)).alias("w"))
     return staged(found.select(*DOC, "w.*"), "line_runs")
 
 
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose text an earlier one has too."""
+    keys = docs.where("text is not null").select(*_key(docs)).distinct()
+    first = keys.groupBy("version").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return keys.join(first, "version").where("doc > first").select(*DOC)
+
+
 def _copied_words(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document, the ``runs`` of words (``first`` to ``last``) that an earlier place already holds."""
     windows = _windows(docs, min_words)
-    same, place = ["window", "check"], F.struct(*DOC, "i")
-    first = windows.groupBy(*same).agg(F.min(place).alias("first"), F.max(place).alias("other"))
+    place = F.struct(*DOC, "i")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("other"))
     first = staged(first.where("first != other").drop("other"), "line_runs")
     apart = (F.col("first.doc") != F.col("doc")) | (F.col("first.version") != F.col("version"))
-    later = windows.join(first, same).where((place > F.col("first")) & (apart | (F.col("i") >= F.col("first.i") + min_words)))
+    later = windows.join(first, "window").where((place > F.col("first")) & (apart | (F.col("i") >= F.col("first.i") + min_words)))
     starts = later.groupBy(*DOC).agg(F.array_sort(F.collect_set("i")).alias("starts"))
 
     def runs(at: Column) -> Column:
@@ -156,10 +192,13 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rows that repeat both id and text count as one document.
     """
     # Hashing the short runs spares sorting the texts, and the plan is the same at every size.
-    runs = staged(_copied_words(docs, min_words), "line_runs").hint("shuffle_hash")
+    runs = _copied_words(docs, min_words).unionByName(_whole_copies(docs), allowMissingColumns=True)
+    runs = staged(runs.withColumn("copied", F.lit(True)), "line_runs").hint("shuffle_hash")
     doc, version = _key(docs)
     both = docs.join(runs, (doc == runs["doc"]) & (version == runs["version"]), "left")
-    cut = F.when(runs["runs"].isNotNull(), _cut(docs["text"].cast("string"), runs["runs"]))
+    words = F.size(_words(docs))
+    every = F.when(words >= min_words, F.array(F.struct(F.lit(0).alias("first"), (words - 1).alias("last"))))
+    cut = F.when(runs["copied"], let(F.coalesce(runs["runs"], every), lambda r: F.when(r.isNotNull(), _cut(docs["text"].cast("string"), r))))
     kept = [docs[c] for c in docs.columns if c != "removed_lines"]
     rows = both.select(F.struct(*kept).alias("row"), cut.alias("cut"))
     text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
