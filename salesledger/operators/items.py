@@ -25,6 +25,12 @@ def validate_enriched_orders(enriched_topic: DataFrame) -> DataFrame:
     return distinct_records(checked_enriched(enriched_topic)).select("partition", "offset", "reject_reason")
 
 
+def checked_prices(enriched_topic: DataFrame) -> DataFrame:
+    """Decoded enriched records with their refusal reason, cut to what sales need: product ids and prices."""
+    products = F.transform("products", lambda p: F.struct(p["id"].alias("id"), p["price"].alias("price")))
+    return checked_enriched(enriched_topic).select(*RECORD_ID, "timestamp", "reject_reason", products.alias("products"))
+
+
 def valid_enriched(enriched_topic: DataFrame, with_names: bool = True) -> DataFrame:
     """Valid enriched records (copies not yet removed).
 

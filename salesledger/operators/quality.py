@@ -10,7 +10,7 @@ from salesledger.functions.time import window_start
 from salesledger.operators.catalog import first_listings
 from salesledger.operators.enrich import decodable_orders, refused_decoded
 from salesledger.operators.intake import checked_submissions
-from salesledger.operators.items import checked_enriched, graced_items
+from salesledger.operators.items import checked_enriched, graced_items, judge_records
 from salesledger.operators.topics import RECORD_ID, distinct_records
 
 HOUR_MS = 3_600_000
@@ -70,15 +70,13 @@ def intake_reconciliation(
     submissions: DataFrame,
     orders: DataFrame,
     catalog: DataFrame,
-    enriched_topic: DataFrame,
+    checked: DataFrame,
     cfg: LedgerConfig = DEFAULT,
-    judged: DataFrame | None = None,
 ) -> DataFrame:
     """Input, accepted and refused counts of each stage; refused = input - accepted everywhere.
 
-    ``orders`` is as in :func:`order_reject_counts`.
-    ``judged`` optionally gives the enriched stream's items already judged
-    by the grace rule (for example from staged records).
+    ``orders`` is as in :func:`order_reject_counts`, ``checked`` the enriched stream as
+    :func:`salesledger.operators.items.checked_prices` gives it.  It is read three times, so write it first.
     """
     intake = checked_submissions(submissions).agg(
         F.count(F.lit(1)).alias("input_count"),
@@ -89,12 +87,11 @@ def intake_reconciliation(
     enrichment = records.unionByName(refused).agg(
         F.sum("_in").alias("input_count"), (F.sum("_in") - F.sum("_out")).alias("accepted")
     ).select(F.lit("enrichment").alias("stage"), "*")
-    aggregation = distinct_records(checked_enriched(enriched_topic)).agg(
+    aggregation = distinct_records(checked.select(*RECORD_ID, "reject_reason")).agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
     ).select(F.lit("aggregation").alias("stage"), "*")
-    judged = graced_items(enriched_topic, cfg) if judged is None else judged
-    items = judged.agg(
+    items = judge_records(checked.where("reject_reason is null and size(products) > 0").drop("reject_reason"), cfg).agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("on_time")).alias("accepted"),
     ).select(F.lit("items").alias("stage"), "*")

@@ -10,16 +10,22 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesledger.config import DEFAULT
 from salesledger.operators import catalog as cat_ops
 from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, summaries, topics, totals
 from salesledger.plans import replay
 from salesledger.plans.topic_sales import staged_topic_hourly_sales
-from salesledger.sources.sinks import new_run_dir, written
+from salesledger.sources.sinks import append_to_topic, new_run_dir, topic_dir, written
 from salesledger.streaming.sales_table import TABLE_NAME
 from salesledger.sources.tables import read_catalog, read_requests, read_submissions, read_topic, table_path
 
 
+#: Partitions of the orders stream that is published to.
+PARTITIONS = 2
+
+
 def _subs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_submissions(spark, table_path(base_dir, "order_submissions"))
 
@@ -62,8 +68,10 @@ def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the accepted submissions as records of the orders stream (customer key, JSON value)."""
-    return _written(intake.publish_orders(_subs(spark, base_dir)), "publish_orders")
+    """Append the accepted submissions to the orders stream, as records with customer key and JSON value."""
+    records = intake.as_topic_records(intake.publish_orders(_subs(spark, base_dir)), PARTITIONS)
+    sent = append_to_topic(records, topic_dir(spark, DEFAULT.orders_topic))
+    return sent.select(F.col("offset").alias("seq"), "key", "value", "topic", "timestamp")
 
 
 # Topics
@@ -95,9 +103,9 @@ def reject_unknown_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the fully enriched orders as records of the enriched-orders stream."""
+    """Append the fully enriched orders to the enriched-orders stream."""
     records = enrich.publish_enriched_orders(_orders(spark, base_dir), _listings(spark, base_dir))
-    return _written(records, "publish_enriched_orders")
+    return append_to_topic(records, topic_dir(spark, DEFAULT.enriched_topic))
 
 
 def unknown_product_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,11 +270,11 @@ def order_topic_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Data quality
-
-
 def _decoded_orders(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
     """The distinct records of the orders topic, decoded once for all the checks of a report."""
     return _written(topics.distinct_records(topics.decoded_orders(_orders(spark, base_dir))), job)
+
+
 def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refused records per stage, reason and hour."""
     return quality.order_reject_counts(
@@ -276,10 +284,6 @@ def order_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intake_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input, accepted and refused counts of every stage."""
-    return quality.intake_reconciliation(
-        _subs(spark, base_dir),
-        _decoded_orders(spark, base_dir, "intake_reconciliation"),
-        _listings(spark, base_dir),
-        _enriched(spark, base_dir),
-        judged=_judged(spark, base_dir, "intake_reconciliation"),
-    )
+    job = "intake_reconciliation"
+    checked = _written(items.checked_prices(_enriched(spark, base_dir)), job)
+    return quality.intake_reconciliation(_subs(spark, base_dir), _decoded_orders(spark, base_dir, job), _listings(spark, base_dir), checked)

@@ -16,15 +16,13 @@ from salesledger.sources.sinks import written
 from salesledger.streaming import sales_table
 
 
-def _submission_items(submissions: DataFrame) -> DataFrame:
-    orders = checked_submissions(submissions).filter(
-        F.col("reject_reason").isNull() & F.col("customer_id").isNotNull()
-    )
-    return orders.select("seq", "ts", F.posexplode("product_ids").alias("pos", "product_id"))
-
+def priced_items(checked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Items of submissions that pass the checks and have a customer, with their listing's price.
 
-def _priced_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Items with their listing's price (_price) and whether the id is listed at all (_listed)."""
+    ``_price`` is null where there is none, ``_listed`` where the id is not listed at all.
+    """
+    orders = checked.filter(F.col("reject_reason").isNull() & F.col("customer_id").isNotNull())
+    items = orders.select("seq", "ts", F.posexplode("product_ids").alias("pos", "product_id"))
     listings = first_listings(catalog).select(
         F.col("id").alias("product_id"), F.col("price").alias("_price"), F.lit(True).alias("_listed")
     )
@@ -49,38 +47,27 @@ def _first_bad_items(priced_items: DataFrame) -> DataFrame:
     )
 
 
-def submission_sales(submissions: DataFrame, catalog: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
-    """Hourly sales over every accepted submission, priced from the catalog, with no lateness cut.
+def submission_sales(priced: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """Hourly sales over every accepted submission, given its :func:`priced_items`, with no lateness cut.
 
-    An order is withheld when it fails the order checks, has no customer, or
-    any element is null, unlisted or listed without a price.  Items are
-    priced by one join on product id.  Only the withheld submissions
-    (normally few) are then collected per order; the good items are filtered
-    against them with an anti-join that adaptive execution broadcasts when
+    An order is withheld when any element is null, unlisted or listed without a price.
+    Only the withheld submissions (normally few) are collected per order; the good items
+    are filtered against them with an anti-join that adaptive execution broadcasts when
     that set is measured small, so items are not shuffled by order as well.
     """
-    priced = _priced_items(_submission_items(submissions), catalog)
     bad = _first_bad_items(priced).select("seq")
     good = priced.filter(F.col("_price").isNotNull()).join(bad, "seq", "left_anti")
     good = good.select("seq", "pos", "product_id", F.col("_price").alias("price"), F.col("ts").alias("timestamp"))
     return fold_hourly(good, submission_key(F.col("seq"), F.col("pos")), cfg)
 
 
-def withheld_submissions(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
+def withheld_submissions(checked: DataFrame, priced: DataFrame) -> DataFrame:
     """Quarantine of the submissions replay: every withheld submission with its reason."""
-    checked = checked_submissions(submissions)
-    refused = checked.filter(F.col("reject_reason").isNotNull()).select(
-        "seq", "customer_id", "body", "ts", "reject_reason", F.lit(None).cast("bigint").alias("product_id")
-    )
-    no_customer = checked.filter(F.col("reject_reason").isNull() & F.col("customer_id").isNull()).select(
-        "seq", "customer_id", "body", "ts", F.lit(reasons.MISSING_CUSTOMER_ID).alias("reject_reason"),
-        F.lit(None).cast("bigint").alias("product_id"),
-    )
-    bad = _first_bad_items(_priced_items(_submission_items(submissions), catalog))
-    bad = bad.join(checked.select("seq", "customer_id", "body", "ts"), "seq").select(
-        "seq", "customer_id", "body", "ts", "reject_reason", "product_id"
-    )
-    return refused.unionByName(no_customer).unionByName(bad)
+    columns = ["seq", "customer_id", "body", "ts"]
+    reason = F.coalesce("reject_reason", F.when(F.col("customer_id").isNull(), F.lit(reasons.MISSING_CUSTOMER_ID)))
+    refused = checked.select(*columns, reason.alias("reject_reason"), F.lit(None).cast("bigint").alias("product_id"))
+    bad = _first_bad_items(priced).join(checked.select(*columns), "seq").select(*columns, "reject_reason", "product_id")
+    return refused.filter(F.col("reject_reason").isNotNull()).unionByName(bad)
 
 
 def run_order_to_hourly_sales(
@@ -88,10 +75,13 @@ def run_order_to_hourly_sales(
 ) -> DataFrame:
     """Replay submissions end to end: write the quarantine and the hourly sales table.
 
-    Both go to new folders under ``out_dir``; returns the sales table read back.
+    Submissions are parsed once and priced once; both steps go to new folders under
+    ``out_dir`` too.  Returns the sales table read back.
     """
-    written(withheld_submissions(submissions, catalog), f"{out_dir}/quarantine")
-    return written(submission_sales(submissions, catalog, cfg), f"{out_dir}/hourly_sales")
+    checked = written(checked_submissions(submissions), f"{out_dir}/checked")
+    priced = written(priced_items(checked, catalog), f"{out_dir}/priced")
+    written(withheld_submissions(checked, priced), f"{out_dir}/quarantine")
+    return written(submission_sales(priced, cfg), f"{out_dir}/hourly_sales")
 
 
 def run_hourly_sales_backfill(

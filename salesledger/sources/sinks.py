@@ -60,6 +60,21 @@ def read_batches(spark: SparkSession, path: str, *key: str) -> DataFrame:
     return spark.read.parquet(path).dropDuplicates(list(key))
 
 
+def append_to_topic(records: DataFrame, topic_dir: str) -> DataFrame:
+    """Append records in Kafka's layout to a captured topic, and return those appended now.
+
+    Everything that is published to a topic shares its folder, so its readers see all of it.
+    """
+    run = uuid.uuid4().hex
+    records.withColumn("run", F.lit(run)).write.mode("append").parquet(topic_dir)
+    return records.sparkSession.read.parquet(topic_dir).where(F.col("run") == run).drop("run")
+
+
+def topic_dir(spark: SparkSession, topic: str) -> str:
+    """Where the captured topic of that name lies under the shared folder."""
+    return f"{shared_dir(spark)}/topics/{topic}"
+
+
 def time_header(timestamp: Column) -> Column:
     """Kafka headers that hold a record's own time, in milliseconds since the epoch."""
     return F.array(F.struct(F.lit("timestamp").alias("key"), F.unix_millis(timestamp).cast("string").cast("binary").alias("value")))

@@ -102,14 +102,16 @@ def test_enriched_records_read_back_with_prices(spark):
 def test_submission_replay_counts_resubmissions_and_prices_from_the_catalog(spark):
     subs = submissions_df(spark, BODIES)
     cat = catalog_df(spark, CATALOG)
-    rows = replay.submission_sales(subs, cat).select(
+    checked = intake.checked_submissions(subs)
+    priced = replay.priced_items(checked, cat)
+    rows = replay.submission_sales(priced).select(
         F.unix_millis("window_start").alias("ws"), "product_id", "latest_price", "total_price_paid", "quantity"
     ).collect()
     assert sorted(tuple(r) for r in rows) == [
         (0, 1, Decimal("18.40"), Decimal("73.60"), 4),
         (0, 3, Decimal("74.00"), Decimal("148.00"), 2),
     ]
-    withheld = {r["seq"]: r["reject_reason"] for r in replay.withheld_submissions(subs, cat).collect()}
+    withheld = {r["seq"]: r["reject_reason"] for r in replay.withheld_submissions(checked, priced).collect()}
     assert withheld[10] == "missing_customer_id"
     assert withheld[12] == "unknown_product"
     assert withheld[13] == "null_product_id"
@@ -162,3 +164,22 @@ def test_json_is_judged_strictly(spark):
     subs = submissions_df(spark, [(i, "c", text, 0) for i, text in enumerate(good + bad)])
     got = [r["reject_reason"] for r in intake.validate_orders(subs).orderBy("seq").collect()]
     assert got == [None] * len(good) + ["malformed_json"] * len(bad)
+
+
+def test_published_orders_share_one_stream(spark, tmp_path):
+    """Two publishing runs, then one reader of the topic."""
+    from salesledger.sources.sinks import append_to_topic
+    from salesledger.sources.tables import stream_topic
+    from salesledger.streaming.flows import start_read_orders
+    from salesledger.streaming.hourly import run_to_end
+    from salesledger.sources.sinks import read_batches
+
+    runs = [[(1, "ann", '{"orderId":"a","productIds":[5]}', 1000), (2, "bob", "{bad", 0)], [(3, None, '{"orderId":"b","productIds":[]}', 2000)]]
+    sent = []
+    for rows in runs:
+        records = intake.as_topic_records(intake.publish_orders(submissions_df(spark, rows)), 2)
+        sent.append(append_to_topic(records, f"{tmp_path}/orders").select("offset").collect())
+    assert [[r.offset for r in some] for some in sent] == [[1], [3]]
+    run_to_end(start_read_orders(stream_topic(spark, f"{tmp_path}/orders"), f"{tmp_path}/out", f"{tmp_path}/ckpt", available_now=True))
+    read = read_batches(spark, f"{tmp_path}/out/records", "partition", "offset").select("offset", "customer_id", "order_id", F.unix_millis("timestamp"))
+    assert sorted(map(tuple, read.collect())) == [(1, "ann", "a", 1000), (3, None, "b", 2000)]
