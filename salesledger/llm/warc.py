@@ -26,6 +26,15 @@ END = "\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 
+#: A SHA-1 digest as this module writes it.
+_SHA1 = re.compile("[A-Z2-7]{32}")
+
+#: Bytes that are unpacked at a time, so that a member costs no more than its own length.
+BLOCK = 1 << 16
+
+#: Archives hold one row of a task each, which Spark limits to two gigabytes.
+LONGEST = 1 << 30
+
 
 @dataclass
 class Record:
@@ -49,6 +58,21 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def agrees(stated: str, payload: bytes) -> bool:
+    """Whether a payload has the digest that its record states, written in hexadecimal, base32 or base64.
+
+    Without a name in front it is SHA-1.  Digests of unknown kinds can't be checked and count as right.
+    """
+    name, _, value = stated.rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    found = hashlib.new(name, payload).digest()
+    value = value.rstrip("=")
+    base32, base64_ = (code(found).decode().rstrip("=") for code in (base64.b32encode, base64.b64encode))
+    return value.upper() == base32 or value.lower() == found.hex() or value == base64_
+
+
 def _plain_record(data: bytes, at: int) -> Record:
     """The record that begins at a version line, or a ValueError that says what is wrong with it."""
     head_end = data.find(END.encode(), at)
@@ -65,8 +89,8 @@ def _plain_record(data: bytes, at: int) -> Record:
     if headers.get("content-type", "").startswith("application/http"):
         head, _, payload = payload.partition(END.encode())
         http = _headers(head.partition(b"\r\n")[2])
-    stated = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-    if stated and headers["warc-type"] != "revisit" and stated != digest(payload):
+    stated = headers.get("warc-payload-digest", "")
+    if stated and headers["warc-type"] != "revisit" and not agrees(stated, payload):
         raise ValueError("payload does not match its digest")
     return Record(at, end + 4, headers, http, payload)
 
@@ -77,15 +101,17 @@ def _record(data: bytes, at: int) -> list[Record]:
         if not _BEGIN.match(data, at):
             raise ValueError("no version line")
         return [_plain_record(data, at)]
-    unzip = zlib.decompressobj(31)
-    try:
-        inner = unzip.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError("damaged gzip member") from e
-    if not unzip.eof:
-        raise ValueError("gzip member does not end")
-    end = len(data) - len(unzip.unused_data)
-    found = list(read_records(inner))
+    unzip, parts, end = zlib.decompressobj(31), [], at
+    while not unzip.eof:
+        if end >= len(data):
+            raise ValueError("gzip member does not end")
+        try:
+            parts.append(unzip.decompress(data[end : end + BLOCK]))
+        except zlib.error as e:
+            raise ValueError("damaged gzip member") from e
+        end = min(end + BLOCK, len(data))
+    end -= len(unzip.unused_data)
+    found = list(read_records(b"".join(parts)))
     if not any(not r.problem for r in found):
         raise ValueError("no sound record in gzip member")
     for r in found:
@@ -124,8 +150,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """Every record of the archives under ``path``, and every gap with what was wrong there (``problem``).
 
     Plain archives and gzip members both work.  One task reads a file as a
-    whole, so files should be at most a few hundred megabytes.  The length and
-    digest of a revisit record are those of the payload it stands for.  With
+    whole, so files should be at most a few hundred megabytes.  Payloads are
+    checked by the digest that their record states (see :func:`agrees`);
+    ``payload_digest`` is their SHA-1.  The length and digest of a revisit record
+    are those of the payload it stands for.  With
     ``payloads`` off, the payloads are checked but not returned.  An archive
     without a sound record gives one gap; an empty one gives nothing.
     """
@@ -138,6 +166,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     revisit = r.headers.get("warc-type") == "revisit"
                     length = int(r.http.get("content-length", 0)) if revisit else len(r.payload)
                     stated = r.headers.get("warc-payload-digest", "").removeprefix("sha1:")
+                    stated = stated if revisit or _SHA1.fullmatch(stated) else ""
                     row = (r.headers.get("warc-type"), r.headers.get("warc-record-id"), r.headers.get("warc-target-uri"),
                            r.headers.get("warc-refers-to"), length, stated or digest(r.payload), r.payload if payloads else None)
                     rows.append((name.as_py(), r.start, r.end, r.problem or None, *(row if not r.problem else [None] * 7)))
@@ -175,7 +204,8 @@ def write_archives(
     the largest id is written in full and the others refer to it.  A record
     holds an HTTP response whose payload is the html in UTF-8; one that refers
     to another holds the response's headers only.  Archives are about
-    ``file_bytes`` long, as far as an average page tells.
+    ``file_bytes`` long, as far as an average page tells, and never over a gigabyte
+    unless a single page is.
 
     A null html is empty, and a null url is replaced by the page's own id.
     Repeated rows give repeated records; an empty table gives no records.
@@ -185,7 +215,7 @@ def write_archives(
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
     groups = rows.groupBy("sha1").agg(F.max("page_id").alias("full"), F.count("*").alias("n"), F.first(F.octet_length("html")).alias("bytes"))
     groups = staged(groups, "archives")
-    size = groups.agg(F.sum(F.col("bytes") * F.col("n")) / F.sum("n")).first()[0] or 0
+    size, largest = groups.agg(F.sum(F.col("bytes") * F.col("n")) / F.sum("n"), F.max("bytes")).first()
     copied = groups.where((F.col("n") > 1) & (F.col("bytes") >= min_bytes)).select(F.col("sha1").alias("same"), "full")
     both = rows.join(copied, F.col("sha1") == F.col("same"), "left")
 
@@ -212,7 +242,8 @@ def write_archives(
     )
     # A record ends in two line breaks, which the text writer puts behind each row.
     records = both.select(F.concat(headers, F.lit(END), block).alias("value"))
-    at_once = max(1, int(file_bytes // (size + 1000)))
+    head = 1000  # bytes of headers, about
+    at_once = max(1, int(min(file_bytes // ((size or 0) + head), LONGEST // ((largest or 0) + head))))
     records.write.option("lineSep", END).option("maxRecordsPerFile", at_once).text(path)
 
 

@@ -1,6 +1,8 @@
 """Archives by round trip and after damage; nearest neighbours against brute force."""
 
+import base64
 import gzip
+import hashlib
 
 import numpy as np
 
@@ -42,6 +44,24 @@ def test_salvage():
     assert list(read_records(b"")) == []
 
 
+def test_digests_of_all_kinds():
+    """Records whose digests other writers made, some of them wrong on purpose."""
+    sha256, md5, sha1 = (hashlib.new(n, b"one") for n in ("sha256", "md5", "sha1"))
+    right = [f"sha-256:{sha256.hexdigest()}", f"SHA256:{base64.b64encode(sha256.digest()).decode()}", f"md5:{md5.hexdigest().upper()}",
+             f"sha1:{sha1.hexdigest()}", sha1.hexdigest(), f"sha1:{digest(b'one').lower()}", "blake9:abc"]
+    wrong = [f"sha256:{sha1.hexdigest()}", f"md5:{md5.hexdigest()[:-1]}0x", f"sha1:{digest(b'two')}"]
+    for stated in right + wrong:
+        head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: {stated}\r\nContent-Length: 3\r\n\r\n"
+        assert [bool(r.problem) for r in read_records(head.encode() + b"one\r\n\r\n")] == [stated in wrong], stated
+
+
+def test_many_members():
+    """Each member is unpacked on its own: copying the rest of the file for each would take minutes."""
+    members = [gzip.compress(_record(b"x" * (i % 7 * 30_000))) for i in range(50)]
+    data = b"".join(members * 400)
+    assert len(data) > 1_000_000 and sum(not r.problem for r in read_records(data)) == 20_000
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((700, 24)).astype("f4")
