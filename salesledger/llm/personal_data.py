@@ -2,10 +2,10 @@
 
 Addresses and numbers of well-defined form are the seeds.  The words in front of
 them are patterns, and other number-like tokens behind the same words are
-candidates.  Patterns and the values they bring up form a graph, on which trust
-spreads from the seeds: a pattern is as good as the values it brings up, and a
-value as good as the patterns that bring it up.  Values behind trusted patterns
-are personal data too.  Everything is DataFrame operations.
+candidates.  Patterns and the values behind them form a graph, on which trust
+spreads from the seeds: a pattern is as good as the values behind it, and the
+values that it brings up lead to patterns that no seed has.  Values behind
+trusted patterns are personal data too.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -131,30 +131,38 @@ def _spans(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "row", "seeds", F.filter("tokens", apart).alias("others"))
 
 
-def trusted_patterns(spans: DataFrame, rounds: int = 3, least: float = 0.5, min_seeds: int = 3) -> DataFrame:
+def trusted_patterns(spans: DataFrame, rounds: int = 3, least: float = 0.5, min_values: int = 3) -> DataFrame:
     """The contexts (``context``, ``kind``) behind which values are personal data of a kind.
 
-    Starts from ``min_seeds`` different seeds of the kind behind a context.  In
-    each round a pattern's trust is the mean trust of the different values
-    behind it, and a value's is that of its best pattern; seeds keep theirs.
+    A pattern's trust in a kind is the sum of what the different values behind it are
+    trusted to be of that kind, shared among all values there.  It takes ``min_values``
+    trusted ones and a trust of ``least``.  At first only values of known form are
+    trusted.  In each round trusted patterns pass their trust on to the other values
+    behind them, which can then speak for further patterns, but never for the pattern
+    that brought them up.
     """
-    seeds = spans.select(F.explode("seeds").alias("s")).select("s.context", "s.value", "s.kind").where("context is not null")
+    seeds = spans.select(F.explode("seeds").alias("s")).select("s.context", "s.value", "s.kind")
     others = spans.select(F.explode("others").alias("s")).select("s.context", "s.value")
-    starts = seeds.groupBy("context", "kind").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= min_seeds)
-    starts = staged(starts.select("context", "kind"), "personal_data")
-    edges = seeds.join(starts, ["context", "kind"]).select("context", "kind", "value", F.lit(1.0).alias("seed"))
-    edges = edges.unionByName(others.join(starts, "context").select("context", "kind", "value", F.lit(0.0).alias("seed")))
-    edges = staged(edges.groupBy("context", "kind", "value").agg(F.max("seed").alias("seed")), "personal_data")
-    trust = edges.withColumn("trust", F.col("seed"))
-    patterns = trust.groupBy("context", "kind").agg(F.avg("trust").alias("pattern"))
-    for _ in range(rounds - 1):
-        patterns = staged(patterns, "personal_data")
-        values = edges.join(patterns, ["context", "kind"]).groupBy("kind", "value").agg(
-            F.greatest(F.max("seed"), F.max("pattern")).alias("trust")
-        )
-        patterns = edges.join(staged(values, "personal_data"), ["kind", "value"]).groupBy("context", "kind").agg(F.avg("trust").alias("pattern"))
-    ranked = patterns.where(F.col("pattern") >= least).groupBy("context")
-    return ranked.agg(F.max(F.struct("pattern", -F.col("kind"))).alias("best")).select("context", (-F.col("best")["col2"]).alias("kind"))
+    edges = seeds.select("context", "value").unionByName(others).where("context is not null").distinct()
+    edges = staged(edges, "personal_data")
+    trusted = seeds.groupBy("value", "kind").agg(F.lit(1.0).alias("trust"), F.lit(None).cast("string").alias("source"))
+    trusted = staged(trusted, "personal_data")
+    for last in [False] * (rounds - 1) + [True]:
+        speaks = F.col("source").isNull() | (F.col("source") != F.col("context"))
+        backed = edges.join(trusted, "value").where(speaks).groupBy("context", "kind").agg(F.count("*").alias("n"), F.sum("trust").alias("sum"))
+        backed = staged(backed.where(F.col("n") >= min_values), "personal_data")
+        behind = edges.join(backed.select("context").distinct(), "context").groupBy("context").agg(F.count("*").alias("all"))
+        patterns = backed.join(behind, "context").select("context", "kind", (F.col("sum") / F.col("all")).alias("trust"))
+        best = F.max(F.struct("trust", (-F.col("kind")).alias("first"))).alias("best")
+        patterns = patterns.where(F.col("trust") >= least).groupBy("context").agg(best)
+        patterns = staged(patterns.select("context", (-F.col("best.first")).alias("kind"), "best.trust"), "personal_data")
+        if not last:
+            found = edges.join(patterns, "context").join(trusted.select("value"), "value", "left_anti")
+            best = F.max(F.struct("trust", (-F.col("kind")).alias("first"), "context")).alias("best")
+            found = found.groupBy("value").agg(best)
+            found = found.select("value", (-F.col("best.first")).alias("kind"), "best.trust", F.col("best.context").alias("source"))
+            trusted = staged(trusted.unionByName(found), "personal_data")
+    return patterns.select("context", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

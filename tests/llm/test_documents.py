@@ -223,6 +223,16 @@ def test_labels_and_keys_reveal_grouped_numbers(spark):
     assert found[30] == [] and len(found[1]) == 2
 
 
+def test_found_values_reveal_further_contexts_but_do_not_prove_their_own(spark):
+    """Phone numbers among part numbers, and contexts without any number of known form; all made up for the test."""
+    made = [f"reach us at +1 (988) 555-24{i:02d} ok" for i in range(9)] + [f"reach us at 988/555/77{i:02d} ok" for i in range(5)]
+    made += [f"in emergency dial 988/555/77{i:02d} ok" for i in range(4)] + ["in emergency dial 988/555/9999 ok"]
+    made += [f"see order number +1 (988) 555-31{i:02d} ok" for i in range(5)] + [f"see order number 4455-66{i:02d}-x ok" for i in range(15)]
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(table).collect()}
+    assert [found[i] for i in range(len(made))] == [1] * 24 + [0] * 15
+
+
 def test_text_statistics(docs, texts):
     found = {r.doc_id: r for r in rules.text_statistics(docs).collect()}
     for i, text in texts.items():
