@@ -293,3 +293,12 @@ def test_empty_tables(docs, labelled):
     assert personal_data.find_personal_data(none).count() == 0
     assert score_quality(none, fit_quality_model(none, labelled[1])).count() == 0
     assert rules.judge_documents(rules.text_statistics(none), rules.learn_rules(rules.text_statistics(none), labelled[1])).count() == 0
+
+
+def test_mixing_stage_keeps_documents_without_an_id(spark):
+    from corpus_pipeline import mixed_sources
+
+    made = [(i, f"text {i} of many words", "big") for i in range(40)] + [(None, "no id", "small"), (None, "no id", "small"), (None, None, "small"), (50, "own", "small")]
+    found = Counter(tuple(r) for r in mixed_sources(spark, spark.createDataFrame(made, "doc_id long, text string, source string"), "").collect())
+    assert set(found) == set(made) and all(found[row] >= n for row, n in Counter(made).items())
+    assert found[made[0]] == 1 and found[made[40]] == 4  # the small source is shown up to twice
