@@ -40,9 +40,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources and put all in the order of the mix."""
-    order = mix_sources(docs).select(F.col("doc_id").alias("shown"), "position")
-    return docs.join(order, F.col("doc_id") == F.col("shown")).orderBy("position").select(docs.columns)
+    """Repeat documents of small sources.  Their order does not matter: packing deals them out anew."""
+    # Documents without an id are told apart by their text.
+    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    shown = mix_sources(docs.withColumn("doc_id", key)).select(F.col("doc_id").alias("shown"))
+    return docs.join(shown, key == F.col("shown")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
