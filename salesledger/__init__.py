@@ -13,7 +13,7 @@ Layout:
 * ``sources``   - readers and writers for tables and topic captures.
 * ``operators`` - DataFrame -> DataFrame building blocks.
 * ``plans``     - batch jobs composed from operators.
-* ``streaming`` - Structured Streaming jobs and the hourly sales table store.
+* ``streaming`` - Structured Streaming jobs and the tables they keep.
 """
 
 from salesledger.config import LedgerConfig
