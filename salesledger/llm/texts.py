@@ -13,17 +13,27 @@ from salesledger.sources.sinks import new_run_dir
 #: Java pattern of the characters that separate words: space, tab and the line breaks of ASCII.
 SPACES = r"[\x20\x09-\x0D]+"
 
+#: Spark's setting to remove a query's shuffle files when the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
     Later steps then read a table that survives the loss of an executor, and
     joins against it start from a plain scan, which lets adaptive execution
-    split hot keys.
+    split hot keys.  The table replaces the shuffle files that led to it, so
+    Spark removes them at once.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_batches(df: DataFrame) -> None:
