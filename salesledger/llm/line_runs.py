@@ -34,37 +34,34 @@ def _key(docs: DataFrame) -> list[Column]:
 
 
 def _words(docs: DataFrame) -> Column:
-    return F.array_remove(F.split(docs["text"].cast("string"), SPACES), "")
+    # Without white space at its ends a text splits into words only, but for a blank one.
+    return F.split(F.btrim(docs["text"].cast("string"), F.lit(" \t\n\x0b\f\r")), SPACES)
 
 
-def _anchors(words: Column, min_words: int) -> Column:
+def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
     """``start`` to ``at`` are the windows whose first anchor is the word ``at``; ``gram`` hashes the words from there.
 
     ``next`` is the anchor behind it.  A window without an anchor has its own first word as one (``own``).
     """
     held = min(ANCHOR_WORDS, min_words)
     reach = min_words - held + 1  # an anchor and the words behind it lie in the windows of so many starts
-    end = F.size(words) - held + 1
-    nothing = F.lit(None).cast("int")
-
-    def described(chosen: Column) -> Column:
-        def anchor(start: Column, at: Column, next: Column, own: bool) -> Column:
-            gram = F.xxhash64(F.slice(words, at + 1, held))
-            return F.struct(start.alias("start"), at.alias("at"), next.alias("next"), F.lit(own).alias("own"), gram.alias("gram"))
-
-        def own(at: Column, j: Column) -> Column:
-            after = F.coalesce(F.get(chosen, j + 1), end)
-            return F.when(after - at > reach, F.sequence(at + 1, after - reach)).otherwise(F.array().cast("array<int>"))
-
-        picked = F.transform(
-            F.slice(chosen, 2, F.size(chosen)),
-            lambda at, j: anchor(F.greatest(F.get(chosen, j) + 1, at - reach + 1), at, F.get(chosen, j + 2), False),
-        )
-        alone = F.transform(F.flatten(F.transform(chosen, own)), lambda at: anchor(at, at, nothing, True))
-        return F.concat(picked, alone)
-
-    marked = F.transform(words, lambda w, i: F.when((F.hash(w) % ANCHOR_EVERY == 0) & (i < end), i))
-    return let(F.concat(F.array(F.lit(-1)), F.array_compact(marked)), described)
+    end = F.size("words") - held + 1
+    marked = F.transform("words", lambda w, i: F.when(F.hash(w) % ANCHOR_EVERY == 0, i))
+    chosen = F.concat(F.array(F.lit(-1)), F.filter(F.array_compact(marked), lambda i: i < end))
+    rows = docs.select(*_key(docs), _words(docs).alias("words"))
+    rows = rows.select("*", F.when(F.size("words") >= min_words, chosen).alias("chosen"))
+    # Exploding, unlike functions over arrays, runs as compiled code.  The outer form keeps Spark from splitting the texts twice.
+    rows = rows.select("*", F.posexplode_outer("chosen").alias("k", "anchor"))
+    following = F.get("chosen", F.col("k") + 1)
+    behind = F.coalesce(following, end)
+    alone = F.when(behind - F.col("anchor") > reach, F.sequence(F.col("anchor") + 1, behind - reach)).otherwise(F.array().cast("array<int>"))
+    rows = rows.select("*", F.explode_outer(F.when(F.col("k") > 0, F.concat(F.array("anchor"), alone)).otherwise(alone)).alias("at"))
+    own = F.col("at") != F.col("anchor")
+    start = F.greatest(F.get("chosen", F.col("k") - 1) + 1, F.col("at") - reach + 1)
+    return rows.where("at is not null").select(
+        *DOC, F.when(own, F.col("at")).otherwise(start).alias("start"), "at", F.when(~own, following).alias("next"),
+        own.alias("own"), F.xxhash64(F.slice("words", F.col("at") + 1, held)).alias("gram"),
+    )
 
 
 def _names(words: Column, min_words: int) -> Column:
@@ -90,9 +87,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 
     Of documents with the same text only the first is looked at.
     """
-    anchors = F.when(F.size("words") >= min_words, let(F.col("words"), lambda w: _anchors(w, min_words)))
-    rows = docs.select(*_key(docs), _words(docs).alias("words")).select(*DOC, F.explode(anchors).alias("a"))
-    rows = staged(rows.select(*DOC, "a.*"), "line_runs")
+    rows = staged(_anchors(docs, min_words), "line_runs")
     differ = lambda c: F.min(c) != F.max(c)
     often = rows.groupBy("gram").agg((differ("version") | differ("at")).alias("often")).where("often")
     shared = rows.join(staged(often.select("gram"), "line_runs"), "gram")
