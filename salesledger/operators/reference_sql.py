@@ -535,6 +535,20 @@ SELECT window_start, product_id, rank() OVER (PARTITION BY window_start ORDER BY
 FROM ({SALES_QUANTITY_SQL}) QUALIFY rank() OVER (PARTITION BY window_start ORDER BY quantity DESC) <= 10
 """
 
+BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT partition, "offset", product_id FROM ({EXPLODED_ORDER_ITEMS_SQL})
+), own AS (
+  SELECT product_id, count(*) AS orders FROM held GROUP BY ALL
+), pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_orders
+  FROM held a JOIN held b ON a.partition = b.partition AND a."offset" = b."offset" AND a.product_id != b.product_id GROUP BY ALL
+)
+SELECT product_id, companion_id, row_number() OVER best::INTEGER AS rank, shared_orders, shared_orders / orders AS share
+FROM pairs JOIN own USING (product_id) WINDOW best AS (PARTITION BY product_id ORDER BY shared_orders DESC, companion_id)
+QUALIFY row_number() OVER best <= 10
+"""
+
 # Sessions end after 30 minutes without an order.
 BUYING_SESSIONS_SQL = f"""
 WITH paid AS (

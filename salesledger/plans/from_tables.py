@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger.config import DEFAULT
 from salesledger.operators import catalog as cat_ops
-from salesledger.operators import enrich, intake, items, lookup, prices, quality, sales, spend, summaries, topics, totals
+from salesledger.operators import baskets, enrich, intake, items, lookup, prices, quality, sales, spend, summaries, topics, totals
 from salesledger.plans import replay
 from salesledger.plans.topic_sales import staged_topic_hourly_sales
 from salesledger.sources.sinks import append_to_topic, new_run_dir, topic_dir, written
@@ -208,6 +208,11 @@ def hourly_best_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.hourly_best_sellers(_enriched(spark, base_dir))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten products that most often stand in the same orders as each product, to recommend them."""
+    return baskets.products_bought_together(_written(baskets.order_baskets(_enriched(spark, base_dir)), "order_baskets"))
+
+
 def buyers_and_prices_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Different buyers and typical prices for every requested period, from a written table of summaries."""
     kept = _written(summaries.sales_summaries(_enriched(spark, base_dir)), "sales_summaries")

@@ -42,6 +42,7 @@ CASES = {
     "enriched_vs_catalog_price_drift": (q.enriched_vs_catalog_price_drift, sql.PRICE_DRIFT_SQL),
     "product_price_history": (q.product_price_history, sql.PRICE_HISTORY_SQL),
     "order_replay_at_past_prices": (q.order_replay_at_past_prices, sql.PAST_PRICE_ORDERS_SQL),
+    "products_bought_together": (q.products_bought_together, sql.BOUGHT_TOGETHER_SQL),
     "audit_records": (q.audit_records, sql.AUDIT_RECORDS_SQL),
 }
 
