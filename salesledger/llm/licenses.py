@@ -5,7 +5,8 @@ places in it.  Rare is judged by the documents at hand: one pass counts how many
 hold each licence word.  A second pass looks up the entries of each text's
 words, turns every hit into the place where the notice would start, and keeps
 the places on which the entries agree.  What is left is compared word by word,
-and the phrases that a notice cannot lack must be there.
+and the phrases that a notice cannot lack must be there.  A notice may have a
+few words more or less than the known one: hits at neighbouring places add up.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ PHRASES = (
 )
 
 #: Notices with their labels, wording (in lower case, words only) and the phrases that must be in them word for word.
+#: Where a phrase has several forms, divided by a bar, one of them is enough.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-     " documentation files the software to deal in the software without restriction", ("permission is hereby granted free of charge",)),
+     " documentation files the software to deal in the software without restriction", ("permission is hereby granted | deal in the software",)),
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance"
      " with the license", ("apache license version 2",)),
     ("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
@@ -38,16 +40,29 @@ NOTICES = (
      " public license as published by the free software foundation either version 3 of the license or at your option any"
      " later version", ("gnu general public license", "version 3 of the license")),
     ("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
+     " public license as published by the free software foundation either version 2 of the license or at your option any"
+     " later version", ("gnu general public license", "version 2 of the license")),
     ("lgpl-3", "licensed under the gnu lesser general public license version 3", ("lesser general public license version 3",)),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
      ("mozilla public license v 2 0",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the"
-     " following conditions are met", ("redistribution and use in source and binary forms",)),
+     " following conditions are met", ("redistribution and use | source and binary forms",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     ("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
 )
 
+#: Identifiers as they stand behind "SPDX-License-Identifier:", with their labels.
+IDENTIFIERS = (
+    ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("lgpl-3", "lgpl 3 0"), ("mpl-2", "mpl 2 0"),
+    ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("cc-by", "cc by 4 0"), ("cc-by-sa", "cc by sa 4 0"), ("cc-by-nc", "cc by nc 4 0"),
+)
+NOTICES += tuple((label, f"spdx license identifier {name}", (f"spdx license identifier {name}",)) for label, name in IDENTIFIERS)
+
+#: By how many words a part of a notice may be out of its place.
+SLIP = 2
+
 #: Every byte that is no part of a word becomes a space; upper-case letters become lower-case ones.
 _FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -84,7 +99,7 @@ class NoticeIndex:
     def __init__(self, idf: dict[bytes, float], anchors: int = 3):
         self.idf = idf
         self.entries = [(label, text.encode().split(), ()) for label, text in PHRASES]
-        self.entries += [(label, text.encode().split(), [k.encode().split() for k in keys]) for label, text, keys in NOTICES]
+        self.entries += [(label, text.encode().split(), [[f.split() for f in k.encode().split(b"|")] for k in keys]) for label, text, keys in NOTICES]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
         for number, (_, text, keys) in enumerate(self.entries):
@@ -92,8 +107,8 @@ class NoticeIndex:
             places = [(w, i) for i, w in enumerate(text) if w in rarest]
             for word, i in places:
                 self.postings[word].append((number, i))
-            # All of a phrase must agree; a notice may have lost a word or two.
-            self.needed.append(len(places) if not keys else max(1, len(places) // 2))
+            # All of a phrase must agree; a notice may have lost a word or two, but one rare word alone tells nothing.
+            self.needed.append(len(places) if not keys else max(2, len(places) // 2))
 
     def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """Entries and the places where they would start, on which enough of their rare words agree."""
@@ -101,7 +116,11 @@ class NoticeIndex:
         for i, word in enumerate(words):
             if word in self.postings:
                 votes.update((number, i - at) for number, at in self.postings[word])
-        return (place for place, n in sorted(votes.items()) if n >= self.needed[place[0]])
+        for (number, start), n in sorted(votes.items()):
+            if self.entries[number][2]:
+                n = sum(votes.get((number, start + slip), 0) for slip in range(-SLIP, SLIP + 1))
+            if n >= self.needed[number]:
+                yield number, start
 
     def scan(self, text: bytes, least: float) -> tuple:
         """A row of ``FOUND`` without the id."""
@@ -115,10 +134,10 @@ class NoticeIndex:
                     base.add(label)
                     score = 1.0
                 continue
-            there = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(known)]
+            there = [w in words[max(0, start + i - SLIP) : max(0, start + i + SLIP + 1)] for i, w in enumerate(known)]
             share = sum(self.idf[w] for w, ok in zip(known, there, strict=True) if ok) / sum(self.idf[w] for w in known)
-            near = b" %s " % b" ".join(words[max(0, start) : max(0, start + len(known) + 2)])
-            if share >= least and all(b" %s " % b" ".join(k) in near for k in keys):
+            near = b" %s " % b" ".join(words[max(0, start - SLIP) : max(0, start + len(known) + SLIP)])
+            if share >= least and all(any(b" %s " % b" ".join(form) in near for form in k) for k in keys):
                 labels.add(label)
                 score = max(score, min(1.0, share))
         ends = (min(places), max(places)) if places else (None, None)
@@ -133,7 +152,8 @@ def scan_licenses(docs: DataFrame, least: float = 0.7) -> DataFrame:
     null); ``base_labels``, the phrases' labels; ``labels``, with those of the
     notices found too; and ``score``, the share of the best match's wording that
     is there, weighed by rarity (1 for a phrase, 0 for none).  A notice counts
-    from a share of ``least``.
+    from a share of ``least``, and words added or missing in it do not matter
+    outside the phrases that tell it from others.
 
     Case and punctuation do not matter.  Null and empty texts have no words and
     no labels.  Repeated rows are scanned each; other columns are ignored; an

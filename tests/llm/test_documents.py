@@ -11,7 +11,7 @@ import pytest
 
 from salesledger.llm import personal_data, rules
 from salesledger.llm.components import components
-from salesledger.llm.licenses import PHRASES, scan_licenses
+from salesledger.llm.licenses import NOTICES, PHRASES, scan_licenses
 from salesledger.llm.line_runs import drop_repeated_runs
 from salesledger.llm.mixing import find_exponent, mix_sources
 from salesledger.llm.packing import best_fit, encoder, pack_documents
@@ -182,6 +182,30 @@ def test_licenses(spark, docs, texts):
     assert scan_licenses(docs).count() == len(texts) and len(PHRASES) == 3
 
 
+def test_notices_with_a_word_more_or_less(spark):
+    """The notices' wording is the licences' own; the changes to it are made up for the test."""
+    mit, gpl = (next(text.split() for label, text, _ in NOTICES if label == name and len(text.split()) > 20) for name in ("mit", "gpl-2"))
+    made = [("mit", [*mit[:i], "really", *mit[i:]]) for i in range(len(mit) + 1)] + [("mit", mit[:i] + mit[i + 1 :]) for i in range(len(mit))]
+    made += [("gpl-2", gpl), ("gpl-2", [*gpl[:8], "also", *gpl[8:]]), ("mit", ["SPDX-License-Identifier: MIT"]), ("cc-by-sa", ["# SPDX-License-Identifier: CC-BY-SA-4.0"])]
+    made += [("", ["permission is hereby granted to park here free of charge"]), ("", ["the software and the documentation"])]
+    rows = [(i, " ".join(["own", "words", *words, "and", "more"])) for i, (_, words) in enumerate(made)]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(made))] == [label for label, _ in made]
+
+
+def test_phrases_are_found_wherever_they_stand(spark):
+    rnd = random.Random(9)
+    parts = sorted({w for _, phrase in PHRASES for w in phrase.split()}) + [phrase for _, phrase in PHRASES] * 2
+    texts = [rnd.choice([" ", "-", ", "]).join(rnd.choices(parts, k=rnd.randint(0, 40))) for _ in range(300)]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall("[a-z0-9]+", text)
+        places = [(at, label) for at in range(len(words)) for label, p in PHRASES if words[at : at + len(p.split())] == p.split()]
+        row = found[i]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
 def _spans(text):
     digits = lambda m: re.sub("[^0-9]", "", m)
     luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
