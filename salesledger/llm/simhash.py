@@ -105,7 +105,8 @@ def links(prints: DataFrame, bits: int = 3, crowded: int = 1000) -> DataFrame:
     a, b = entries.alias("a"), entries.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("bit", "key", "bit2", "key2")]
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= bits
-    pairs = a.join(b, [*same, F.col("a.id") < F.col("b.id"), near])
+    # Spark judges a side by the file it comes from, which holds a small part of these rows, and would broadcast it.
+    pairs = a.join(b.hint("merge"), [*same, F.col("a.id") < F.col("b.id"), near])
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
 
 

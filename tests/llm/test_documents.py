@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesledger.llm import personal_data, rules
 from salesledger.llm.components import components
@@ -17,6 +18,7 @@ from salesledger.llm.mixing import find_exponent, mix_sources
 from salesledger.llm.packing import best_fit, encoder, pack_documents
 from salesledger.llm.quality_model import fit_quality_model, score_quality
 from salesledger.llm.simhash import fingerprint, links, near_duplicates
+from salesledger.llm.texts import staged
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, row long, component_id string, n_chars long"
@@ -94,6 +96,12 @@ def test_simhash_links_are_complete(spark, bits, crowded):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_simhash_links_are_found_without_a_broadcast(spark):
+    prints = staged(spark.range(100).select("id", F.xxhash64("id").alias("fp")), "simhash")
+    plan = links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(docs, texts):
     prints = [fingerprint((t or "").encode(), 3) & (1 << 64) - 1 for t in texts.values()]
     pairs = [(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= 3]
