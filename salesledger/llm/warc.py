@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.llm.texts import staged
+from salesledger.llm.texts import brief_shuffles, staged
 
 END = "\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,6 +32,9 @@ _SHA1 = re.compile("[A-Z2-7]{32}")
 #: Bytes that are unpacked at a time, so that a member costs no more than its own length.
 BLOCK = 1 << 16
 
+#: Pages are archived in so many portions, so that only one portion's shuffle files are on disk beside the archives.
+PORTIONS = 4
+
 #: Archives hold one row of a task each, which Spark limits to two gigabytes.
 LONGEST = 1 << 30
 
@@ -209,6 +212,7 @@ def write_archives(
 
     A null html is empty, and a null url is replaced by the page's own id.
     Repeated rows give repeated records; an empty table gives no records.
+    The pages are read several times, so they should come from a stored table.
     """
     base32 = F.pandas_udf(_base32, "string")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -241,10 +245,13 @@ def write_archives(
         line("Content-Length", F.octet_length(block).cast("string")),
     )
     # A record ends in two line breaks, which the text writer puts behind each row.
-    records = both.select(F.concat(headers, F.lit(END), block).alias("value"))
+    record = F.concat(headers, F.lit(END), block).alias("value")
     head = 1000  # bytes of headers, about
     at_once = max(1, int(min(file_bytes // ((size or 0) + head), LONGEST // ((largest or 0) + head))))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", at_once).text(path)
+    with brief_shuffles(pages.sparkSession):
+        for i in range(PORTIONS):
+            portion = both.where(F.pmod(F.xxhash64("page_id"), F.lit(PORTIONS)) == i).select(record)
+            portion.write.option("lineSep", END).option("maxRecordsPerFile", at_once).text(f"{path}/{i}")
 
 
 def page_records(archives: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 
 from salesledger.llm.neighbours import nearest_neighbours
+from salesledger.llm.texts import staged
 from salesledger.llm.warc import digest, page_records, read_archives, read_records, write_archives
 
 
@@ -24,6 +25,24 @@ def test_round_trip(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def _shuffle_bytes(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_"))
+
+
+def test_archives_leave_no_shuffled_pages_behind(spark, tmp_path):
+    pages = staged(spark.range(300).selectExpr("id page_id", "'' url", "repeat(sha2(string(id % 200), 512), 50) html"), "pages")
+    before, limit = _shuffle_bytes(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        write_archives(pages, f"{tmp_path}/all")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert _shuffle_bytes(spark) <= before + 20_000
+    kinds = page_records(read_archives(spark, f"{tmp_path}/all")).groupBy("record_type").count().collect()
+    assert {tuple(k) for k in kinds} == {("response", 200), ("revisit", 100)}
+
+
 def _record(payload: bytes) -> bytes:
     head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:{digest(payload)}\r\nContent-Length: {len(payload)}\r\n\r\n"
     return head.encode() + payload + b"\r\n\r\n"
