@@ -127,6 +127,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
     roots = components(links(prints, bits), "id_a", "id_b")
     labels = prints.join(roots, F.col("id") == F.col("node"), "left")
     labels = staged(labels.select(F.col("fp").alias("print"), F.coalesce("root", "id").alias("component_id")), "simhash")
-    return found.join(labels, F.col("fp") == F.col("print")).select(
+    # Both tables grow with the documents, and small files can hold more rows than one process should build a join table of.
+    return found.join(labels.hint("merge"), F.col("fp") == F.col("print")).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

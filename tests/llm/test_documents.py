@@ -102,6 +102,11 @@ def test_simhash_links_are_found_without_a_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_get_their_groups_without_a_broadcast(docs):
+    plan = near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(docs, texts):
     prints = [fingerprint((t or "").encode(), 3) & (1 << 64) - 1 for t in texts.values()]
     pairs = [(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= 3]
