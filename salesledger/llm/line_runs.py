@@ -4,14 +4,14 @@ Prefix doubling names every place of a text by the 1, 2, 4, ... words from there
 up to ``min_words``.  Places with equal names hold the same passage, so all places in
 a longer copy have equal names too, wherever it starts in a line.  To spare naming and
 comparing every place, some words are anchors, chosen by their own content, so copies
-have the same anchors.  Only windows whose anchors all occur again, with the words
-behind them, can have a copy.  Words in windows that an earlier place holds are
+have the same anchors.  Only windows whose first anchor occurs again, with the words
+behind it, can have a copy.  Words in windows that an earlier place holds are
 deleted.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.texts import SPACES, let, staged
@@ -39,45 +39,45 @@ def _words(docs: DataFrame) -> Column:
 
 
 def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """``start`` to ``at`` are the windows whose first anchor is the word ``at``; ``gram`` hashes the words from there.
+    """``start`` to ``until`` are the windows with the same first anchor; ``gram`` hashes the words from there.
 
-    ``next`` is the anchor behind it.  A window without an anchor has its own first word as one (``own``).
+    A window without an anchor stands alone, and ``gram`` hashes all its words.
     """
     held = min(ANCHOR_WORDS, min_words)
     reach = min_words - held + 1  # an anchor and the words behind it lie in the windows of so many starts
     end = F.size("words") - held + 1
-    marked = F.transform("words", lambda w, i: F.when(F.hash(w) % ANCHOR_EVERY == 0, i))
-    chosen = F.concat(F.array(F.lit(-1)), F.filter(F.array_compact(marked), lambda i: i < end))
+    # Pairs of words choose more evenly than words, some of which are frequent.
+    pair = lambda w, i: F.hash(w, F.get("words", i + min(1, held - 1)))
+    marked = F.transform("words", lambda w, i: F.when(pair(w, i) % ANCHOR_EVERY == 0, i))
+    chosen = F.concat(F.array(F.lit(-1)), F.filter(marked, lambda i: i < end))
     rows = docs.select(*_key(docs), _words(docs).alias("words"))
     rows = rows.select("*", F.when(F.size("words") >= min_words, chosen).alias("chosen"))
     # Exploding, unlike functions over arrays, runs as compiled code.  The outer form keeps Spark from splitting the texts twice.
     rows = rows.select("*", F.posexplode_outer("chosen").alias("k", "anchor"))
-    following = F.get("chosen", F.col("k") + 1)
-    behind = F.coalesce(following, end)
+    behind = F.coalesce(F.get("chosen", F.col("k") + 1), end)
     alone = F.when(behind - F.col("anchor") > reach, F.sequence(F.col("anchor") + 1, behind - reach)).otherwise(F.array().cast("array<int>"))
     rows = rows.select("*", F.explode_outer(F.when(F.col("k") > 0, F.concat(F.array("anchor"), alone)).otherwise(alone)).alias("at"))
-    own = F.col("at") != F.col("anchor")
     start = F.greatest(F.get("chosen", F.col("k") - 1) + 1, F.col("at") - reach + 1)
-    return rows.where("at is not null").select(
-        *DOC, F.when(own, F.col("at")).otherwise(start).alias("start"), "at", F.when(~own, following).alias("next"),
-        own.alias("own"), F.xxhash64(F.slice("words", F.col("at") + 1, held)).alias("gram"),
+    own = F.col("at") != F.col("anchor")
+    rows = rows.select(
+        *DOC, F.when(own, F.col("at")).otherwise(start).alias("start"), F.least("at", F.size("words") - min_words).alias("until"),
+        F.slice("words", F.col("at") + 1, F.when(own, min_words).otherwise(held)).alias("held"),
     )
+    return rows.where("start <= until").select(*DOC, "start", "until", F.xxhash64("held").alias("gram"))
 
 
-def _names(words: Column, min_words: int) -> Column:
-    """A name for the ``min_words`` words from every place on, equal where these words are.
+def _names(words: Column, held: int) -> Column:
+    """A name for the ``held`` words from every place on, equal where these words are; ``held`` is a power of two.
 
     Prefix doubling: names for 2, 4, 8, ... words are made of two names for half as many.
-    The last ``min_words - 1`` names are of no use.
+    The last ``held - 1`` names are of no use.
     """
 
-    def both(names: Column, step: int) -> Column:
-        return F.zip_with(names, F.slice(names, step + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
-
-    def longer(names: Column, held: int) -> Column:
-        if 2 * held > min_words:
-            return both(names, min_words - held) if held < min_words else names
-        return let(both(names, held), lambda x: longer(x, 2 * held))
+    def longer(names: Column, n: int) -> Column:
+        if n == held:
+            return names
+        both = F.zip_with(names, F.slice(names, n + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
+        return let(both, lambda x: longer(x, 2 * n))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda x: longer(x, 1))
 
@@ -89,31 +89,20 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """
     rows = staged(_anchors(docs, min_words), "line_runs")
     differ = lambda c: F.min(c) != F.max(c)
-    often = rows.groupBy("gram").agg((differ("version") | differ("at")).alias("often")).where("often")
+    often = rows.groupBy("gram").agg((differ("version") | differ("start")).alias("often")).where("often")
     shared = rows.join(staged(often.select("gram"), "line_runs"), "gram")
-    shared = shared.groupBy("version", "own", "at", "start", "next").agg(F.min("doc").alias("doc"))
-    # A window with an anchor that occurs once has no copy: the next such anchor ends the starts before it.
-    reach = min_words - min(ANCHOR_WORDS, min_words) + 1
-    backwards = Window.partitionBy("version", "own").orderBy(F.desc("at"))
-    once = F.when(~F.lag("at").over(backwards).eqNullSafe(F.col("next")), F.col("next"))
-    shared = shared.repartition("version").withColumn("once", once)
-    until = F.least("at", F.last("once", ignorenulls=True).over(backwards) - reach)
-    starts = shared.withColumn("until", until).where("start <= until").groupBy("version").agg(
-        F.min("doc").alias("doc"), F.collect_list(F.struct("start", "until")).alias("starts")
-    )
+    starts = shared.groupBy("version").agg(F.min("doc").alias("doc"), F.collect_set(F.struct("start", "until")).alias("starts"))
     starts = staged(starts, "line_runs").hint("shuffle_hash")
     doc, version = _key(docs)
     both = docs.join(starts, (doc == starts["doc"]) & (version == starts["version"]))
-
-    def named(names: Column) -> Column:
-        last = F.size(names) - min_words
-        places = F.flatten(F.transform(
-            F.filter("starts", lambda s: s["start"] <= last), lambda s: F.sequence(s["start"], F.least(s["until"], last))
-        ))
-        return F.transform(places, lambda i: F.struct(i.alias("i"), F.get(names, i).alias("window")))
-
-    found = both.select(starts["doc"], starts["version"], F.explode(let(_names(_words(docs), min_words), named)).alias("w"))
-    return staged(found.select(*DOC, "w.*"), "line_runs")
+    # The last doublings are only made where they are needed, all at once: a window's name joins those of the words in it.
+    held = 1 << max(min_words.bit_length() - 3, 0)
+    parts = [*range(0, min_words - held, held), min_words - held]
+    named = both.select(starts["doc"], starts["version"], "starts", _names(_words(docs), held).alias("names"))
+    named = named.select(*DOC, "names", F.explode("starts").alias("s"))
+    named = named.select(*DOC, "names", F.explode(F.sequence("s.start", "s.until")).alias("i"))
+    window = F.xxhash64(*[F.get("names", F.col("i") + n) for n in parts])
+    return staged(named.select(*DOC, "i", window.alias("window")), "line_runs")
 
 
 def _whole_copies(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesledger.llm import personal_data, rules
+from salesledger.llm import line_runs, personal_data, rules
 from salesledger.llm.components import components
 from salesledger.llm.licenses import NOTICES, PHRASES, scan_licenses
 from salesledger.llm.line_runs import drop_repeated_runs
@@ -159,6 +159,14 @@ def test_repeated_passages_inside_lines(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in short} == {1: (rows[0][1], 0), 2: ("x y", 1), 3: ("v\nw\nz", 2)}
 
 
+def test_frequent_words_do_not_add_places_to_compare(spark):
+    """Every other word of a text is the same one, another in each text; all words are made up."""
+    rnd = random.Random(9)
+    rows = [(i, " ".join(f"often{i} {rnd.randrange(5000)}" for _ in range(1000))) for i in range(60)]
+    found = line_runs._anchors(spark.createDataFrame(rows, "doc_id long, text string"), 50).groupBy("doc").count().collect()
+    assert len(found) == 60 and max(r["count"] for r in found) < 2000 / 5
+
+
 def test_mixing_meets_the_repetition_limit(spark):
     rows = [(i, "w " * (1 + i % 5), "big" if i < 800 else "small" if i < 900 else None) for i in range(910)]
     found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=2.5, block_docs=50).toPandas()
